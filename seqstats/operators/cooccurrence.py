@@ -97,14 +97,39 @@ def occurrence_stripes(seqs: DataFrame, items: str = "items") -> DataFrame:
     """
     occ = occurrences(seqs, items)
     k = _keep(occ, "file", "offset")
-    tail = _tail()
-    stripe = F.map_from_entries(
-        F.transform(
-            F.array_distinct(tail),
-            lambda x: F.struct(x.alias("key"), F.size(F.filter(tail, lambda y: y == x)).cast("bigint").alias("value")),
+    return occ.select(*k, "pos", "item", histogram(_tail()).alias("stripe"))
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda inside a lambda would recompute it)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def histogram(values: Column) -> Column:
+    """Map of each distinct array element to its number of occurrences (bigint).
+
+    Sorts the array and measures the runs of equal elements, so the cost is
+    ``O(n log n)`` per array rather than one scan per distinct element.
+    """
+
+    def runs(ordered: Column) -> Column:
+        n = F.size(ordered)
+
+        def measure(starts: Column) -> Column:
+            keys = F.transform(starts, lambda i: F.element_at(ordered, i))
+            counts = F.transform(
+                starts, lambda start, idx: (F.coalesce(F.get(starts, idx + 1), n + 1) - start).cast("bigint")
+            )
+            return F.map_from_arrays(keys, counts)
+
+        boundaries = F.filter(
+            F.sequence(F.lit(1), n),
+            lambda i: (i == 1) | (F.element_at(ordered, i) != F.element_at(ordered, F.greatest(i - 1, F.lit(1)))),
         )
-    )
-    return occ.select(*k, "pos", "item", stripe.alias("stripe"))
+        return _let(boundaries, measure)
+
+    empty = F.create_map().cast("map<string,bigint>")
+    return F.when(F.size(values) == 0, empty).otherwise(_let(F.array_sort(values), runs))
 
 
 def pair_rows(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:

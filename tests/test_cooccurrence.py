@@ -114,3 +114,18 @@ def test_counts_match_brute_force(spark, lines):
     got = {(w, u): v for r in co.hybrid_relative_freq(text.clean_sequences(df)).collect() for u, v in r.stripe.items() for w in [r.item]}
     assert got.keys() == want.keys()
     assert all(np.float32(got[k]) == np.float32(want[k]) for k in want)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line(), max_size=6))
+def test_occurrence_stripes_match_brute_force(spark, lines):
+    from collections import Counter
+
+    rows = co.occurrence_stripes(text.split_sequences(lines_df(spark, lines))).collect()
+    got = {(r.offset, r.pos): (r.item, r.stripe) for r in rows}
+    want = {}
+    for k, x in enumerate(lines):
+        items = brute.fields(x)
+        for i, item in enumerate(items):
+            want[(k, i)] = (item, dict(Counter(items[i + 1 :])))
+    assert got == want
