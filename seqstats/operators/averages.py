@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqstats.functions.dates import log_day
 from seqstats.functions.numbers import strict_int
 from seqstats.functions.tokens import fields, is_blank
 
@@ -18,21 +19,23 @@ def _keep(df: DataFrame, *names: str) -> list[str]:
     return [n for n in names if n in df.columns]
 
 
-def _log_fields(lines: DataFrame, line: str) -> DataFrame:
+def _log_fields(lines: DataFrame, line: str, with_day: bool = False) -> DataFrame:
     keep = _keep(lines, "file", "offset")
-    return lines.select(*keep, fields(line).alias("_f")).filter(F.size("_f") > 0)
+    day = [log_day(line).alias("day")] if with_day else []
+    return lines.select(*keep, *day, fields(line).alias("_f")).filter(F.size("_f") > 0)
 
 
-def access_log_table(lines: DataFrame, line: str = "line") -> DataFrame:
+def access_log_table(lines: DataFrame, line: str = "line", with_day: bool = False) -> DataFrame:
     """Parse web access log lines into (file, offset, host, bytes).
 
     The host is the first whitespace-separated field and the response size the
     last one.  A size that is not a strict 32-bit integer (``-``, ``512.0``,
-    overflow) is 0 and still counts.  Whitespace-only lines have no fields and
+    overflow) is 0 and still counts.  ``with_day`` adds the UTC ``day`` of the
+    bracketed time (NULL when a line has none).  Whitespace-only lines have no fields and
     give no row; an empty line is host ``""`` with 0 bytes.
     """
-    f = _log_fields(lines, line)
-    keep = _keep(f, "file", "offset")
+    f = _log_fields(lines, line, with_day)
+    keep = _keep(f, "file", "offset", "day")
     return f.select(
         *keep,
         F.get("_f", 0).alias("host"),
@@ -57,6 +60,14 @@ def avg_bytes_by_host(log: DataFrame) -> DataFrame:
     )
 
 
+def avg_bytes_by_host_day(log: DataFrame) -> DataFrame:
+    """Lines and mean response size per host and day: (host, day, n, avg_bytes double)."""
+    return log.groupBy("host", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.sum(F.col("bytes").cast("bigint")) / F.count(F.lit(1))).alias("avg_bytes"),
+    )
+
+
 def bytes_partials(log: DataFrame, shard: str = "file") -> DataFrame:
     """Mergeable per-(shard, host) summaries: (shard, host, total bigint, n bigint)."""
     return log.groupBy(shard, "host").agg(

@@ -108,6 +108,12 @@ def host_avg_from_partials(spark: SparkSession, folder: str, partials: str | Non
     return averages.merge_partials(stored, "host")
 
 
+def host_avg_bytes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and mean response bytes per host and UTC day of the request time."""
+    log = averages.access_log_table(_lines(spark, folder, "access_log"), with_day=True)
+    return averages.avg_bytes_by_host_day(log)
+
+
 # Co-occurrence over text lines -------------------------------------------------
 
 
@@ -203,6 +209,15 @@ def order_part_followers(spark: SparkSession, folder: str) -> DataFrame:
     return cooccurrence.share_stripes(counts, parts)
 
 
+def order_part_followers_until_repeat(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each part among the later lines of an order before the part repeats, as pairs."""
+    li = table(spark, folder, "lineitem").filter(
+        F.col("l_partkey").isNotNull() & F.col("l_linenumber").isNotNull()
+    )
+    counts = ordered.ordered_pair_counts_until_repeat(li, "l_orderkey", ORDER_LINE_ORDER, "l_partkey")
+    return cooccurrence.relative_pairs(counts)
+
+
 # Exports -----------------------------------------------------------------------
 
 
