@@ -132,16 +132,27 @@ def histogram(values: Column) -> Column:
     return F.when(F.size(values) == 0, empty).otherwise(_let(F.array_sort(values), runs))
 
 
-def pair_rows(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
-    """Directed pairs as bare (item, neighbor) rows, generated per sequence."""
+def pair_rows(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", with_items: bool = False) -> DataFrame:
+    """Directed pairs as bare (item, neighbor) rows, generated per sequence.
+
+    With ``with_items`` an occurrence whose window is empty also yields a row
+    with a NULL neighbor, so every item of the sequences is represented.
+    """
     _check_window(window)
     occ = occurrences(seqs, items, keep=())
-    return occ.select("item", F.explode(_window_items(window)).alias("neighbor"))
+    explode = F.explode_outer if with_items else F.explode
+    return occ.select("item", explode(_window_items(window)).alias("neighbor"))
 
 
-def pair_counts(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
-    """Co-occurrence count matrix N(w,u): (item, neighbor, n)."""
-    return pair_rows(seqs, window, items).groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+def pair_counts(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", with_items: bool = False) -> DataFrame:
+    """Co-occurrence count matrix N(w,u): (item, neighbor, n).
+
+    With ``with_items`` the result also holds (item, NULL) rows for items with
+    an empty window somewhere; ``count_stripes`` and ``share_stripes`` ignore
+    their counts and use them only to keep such items.
+    """
+    rows = pair_rows(seqs, window, items, with_items)
+    return rows.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
 
 
 def item_marginals(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
@@ -199,10 +210,11 @@ def count_stripes(counts: DataFrame, items: DataFrame | None = None) -> DataFram
     without pairs with an empty map and total 0.
     """
     rows = _with_all_items(counts, items)
-    entry = F.when(F.col("neighbor").isNotNull(), F.struct(F.col("neighbor").alias("key"), F.col("n").alias("value")))
+    real = F.col("neighbor").isNotNull()
+    entry = F.when(real, F.struct(F.col("neighbor").alias("key"), F.col("n").alias("value")))
     return rows.groupBy("item").agg(
         F.map_from_entries(F.coalesce(F.sort_array(F.collect_list(entry)), F.array())).alias("stripe"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.sum(F.when(real, F.col("n"))), F.lit(0)).cast("bigint").alias("total"),
     )
 
 
@@ -233,7 +245,7 @@ def merge_stripes(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "ite
 
     Equal to collecting ``pair_counts`` per item; every item is present.
     """
-    return count_stripes(pair_counts(seqs, window, items), distinct_items(seqs, items))
+    return count_stripes(pair_counts(seqs, window, items, with_items=True))
 
 
 def pair_relative_freq(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
@@ -243,7 +255,7 @@ def pair_relative_freq(seqs: DataFrame, window: str = REST_OF_LINE, items: str =
 
 def stripe_relative_freq(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
     """Directed co-occurrence shares as one double map per item; every item present."""
-    return share_stripes(pair_counts(seqs, window, items), distinct_items(seqs, items))
+    return share_stripes(pair_counts(seqs, window, items, with_items=True))
 
 
 def hybrid_relative_freq(seqs: DataFrame, items: str = "items") -> DataFrame:
