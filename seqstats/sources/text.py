@@ -19,6 +19,7 @@ def scan_text_lines(spark: SparkSession, path: str, with_file: bool = True) -> D
     if not with_file:
         return df.select(F.col("value").alias("line"))
     root = qualify(spark, path).rstrip("/") + "/"
-    full = F.url_decode(F.col("_metadata.file_path"))
+    # The path is percent-encoded; a literal "+" must not turn into a space.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.when(full.startswith(root), F.substring(full, len(root) + 1, 1 << 30)).otherwise(full)
     return df.select(rel.alias("file"), F.col("value").alias("line"))

@@ -29,12 +29,13 @@ def read_output(path):
 
 
 def test_scan_reads_nested_files_and_keeps_blank_lines(spark, scratch):
-    root = write_files(os.path.join(scratch, "in"), {"a/x.txt": ["one", "", " \t", "v\x0bt\xa0é"], "b.txt": ["two"], "_skip.txt": ["no"], ".hidden": ["no"]})
+    root = write_files(os.path.join(scratch, "in"), {"a/x.txt": ["one", "", " \t", "v\x0bt\xa0é"], "b.txt": ["two"], "_skip.txt": ["no"], ".hidden": ["no"],
+                                                    "d 1/é+%.txt": ["three"]})
     with open(os.path.join(root, "crlf.txt"), "w", newline="") as fh:
         fh.write("p\r\nq\rr\n")
     got = sorted((r.file, r.line) for r in scan_text_lines(spark, root).collect())
     assert got == sorted([("a/x.txt", "one"), ("a/x.txt", ""), ("a/x.txt", " \t"), ("a/x.txt", "v\x0bt\xa0é"), ("b.txt", "two"),
-                          ("crlf.txt", "p"), ("crlf.txt", "q"), ("crlf.txt", "r")])
+                          ("d 1/é+%.txt", "three"), ("crlf.txt", "p"), ("crlf.txt", "q"), ("crlf.txt", "r")])
 
 
 def test_word_count_job_writes_sorted_lines_and_refuses_existing_output(spark, scratch):
