@@ -66,13 +66,22 @@ def write_pair_text(
     _write_lines(df, line, ["item", "neighbor"], path, replace, inputs)
 
 
-def stripe_text(stripe: Column, kind: str = "double") -> Column:
-    """``[k v,k v]`` with entries ascending by key; an empty stripe is ``[]``."""
-    entries = F.transform(
-        F.sort_array(F.map_entries(stripe)),
-        lambda e: F.concat(e["key"], F.lit(" "), value_text(e["value"], kind)),
-    )
-    return F.concat(F.lit("["), F.array_join(entries, ","), F.lit("]"))
+def stripe_lines(stripes: DataFrame, kind: str = "double") -> DataFrame:
+    """``item<TAB>[k v,k v]`` per item, entries ascending by key; an empty stripe is ``[]``: (item, line).
+
+    Entries are exploded so that their numbers are formatted by generated code
+    (outside any conditional, where Spark shares the formatter's common
+    subexpressions) and regrouped per item; empty stripes take a separate branch.
+    """
+    entries = stripes.select("item", F.explode("stripe").alias("k", "v"))
+    texts = entries.select("item", "k", F.concat(F.col("k"), F.lit(" "), value_text(F.col("v"), kind)).alias("t"))
+    # Repartitioning by item is the shuffle the grouping needs anyway; it keeps the
+    # formatting in its own stage rather than inside the collecting aggregate.
+    grouped = texts.repartition("item").groupBy("item").agg(F.sort_array(F.collect_list(F.struct("k", "t"))).alias("es"))
+    body = F.array_join(F.transform("es", lambda e: e["t"]), ",")
+    full = grouped.select("item", F.concat(F.col("item"), F.lit("\t["), body, F.lit("]")).alias("line"))
+    empty = stripes.filter(F.size("stripe") == 0).select("item", F.concat(F.col("item"), F.lit("\t[]")).alias("line"))
+    return full.unionByName(empty)
 
 
 def write_stripe_text(
@@ -83,8 +92,7 @@ def write_stripe_text(
     inputs: list[str] | None = None,
 ) -> None:
     """Write ``item<TAB>[neighbor value,...]`` lines ascending by item."""
-    line = F.concat(F.col("item"), F.lit("\t"), stripe_text(F.col("stripe"), kind))
-    _write_lines(df, line, ["item"], path, replace, inputs)
+    _write_lines(stripe_lines(df, kind), F.col("line"), ["item"], path, replace, inputs)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
