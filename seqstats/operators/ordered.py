@@ -32,9 +32,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block of the in-partition pass; pairs inside a block are
-# enumerated (at most BLOCK*(BLOCK-1)/2), earlier rows enter as count vectors.
-BLOCK = 256
+# Rows per chunk of the in-partition pass: pairs inside a chunk are enumerated
+# (fewer than CHUNK per row); a longer group enters later chunks as count vectors.
+CHUNK = 256
 
 
 def ordered_base(events: DataFrame, group: str, order: Sequence[str], item: str) -> DataFrame:
@@ -51,26 +51,50 @@ def sequence_items(base: DataFrame) -> DataFrame:
     return base.select(F.col("_t").alias("item")).distinct()
 
 
-def _block_keys(codes: np.ndarray, gid: np.ndarray, n_vocab: int) -> np.ndarray:
-    """(w, u) code pairs i < j inside one block with equal group ids, as w*V+u keys."""
-    m = len(codes)
-    if m < 2:
-        return np.empty(0, dtype=np.int64)
-    ii, jj = np.triu_indices(m, 1)
-    same = gid[ii] == gid[jj]
-    return codes[ii[same]].astype(np.int64) * n_vocab + codes[jj[same]]
-
-
 def _as_dict(vec: np.ndarray, vocab: list[str]) -> dict[str, int]:
     return {vocab[i]: int(vec[i]) for i in np.nonzero(vec)[0]}
 
 
+def _outer_keys(left: np.ndarray, right: np.ndarray, n_vocab: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pair keys and weights for every (w, u) with counts left[w] > 0 and right[u] > 0."""
+    w_idx, u_idx = np.nonzero(left)[0], np.nonzero(right)[0]
+    keys = (w_idx[:, None] * n_vocab + u_idx[None, :]).ravel()
+    return keys, (left[w_idx][:, None] * right[u_idx][None, :]).ravel()
+
+
+def _batch_keys(codes: np.ndarray, change: np.ndarray, n_vocab: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Pair keys (w*V+u) and weights for all pairs i < j of equal group inside one batch."""
+    n = len(codes)
+    group_start = np.flatnonzero(change)
+    gid = np.cumsum(change) - 1
+    rank = np.arange(n) - group_start[gid]
+    chunk_start = rank % CHUNK == 0
+    cid = np.cumsum(chunk_start) - 1
+    chunk_bounds = np.append(np.flatnonzero(chunk_start), n)
+    later = chunk_bounds[cid + 1] - np.arange(n) - 1
+    first = np.repeat(np.arange(n), later)
+    offset = np.arange(len(first)) - np.repeat(np.cumsum(later) - later, later)
+    keys = [codes[first].astype(np.int64) * n_vocab + codes[first + 1 + offset]]
+    weights = [np.ones(len(first), dtype=np.int64)]
+    sizes = np.diff(np.append(group_start, n))
+    for g in np.flatnonzero(sizes > CHUNK):
+        lo, hi = group_start[g], group_start[g] + sizes[g]
+        running = np.bincount(codes[lo : lo + CHUNK], minlength=n_vocab)
+        for c in range(lo + CHUNK, hi, CHUNK):
+            counts = np.bincount(codes[c : min(c + CHUNK, hi)], minlength=n_vocab)
+            k, w = _outer_keys(running, counts, n_vocab)
+            keys.append(k)
+            weights.append(w)
+            running += counts
+    return keys, weights
+
+
 def _partition_counter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Count rest-of-sequence pairs inside one partition sorted by (group, order).
 
     Emits kind 0 rows (item, neighbor, n) for pairs inside the partition and
     kind 1 rows (g, seg, item, n) with the item counts of the first and the
-    last group of the partition.
+    last group of the partition, the only groups that can continue elsewhere.
     """
     seg = None
     first_g = None
@@ -93,40 +117,28 @@ def _partition_counter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         n_vocab = len(vocab)
         if not seen:
             first_g, seen = g[0], True
-        in_first = g == first_g
-        if in_first.any():
-            for key, cnt in _as_dict(np.bincount(inv[in_first], minlength=n_vocab), vocab).items():
-                first_counts[key] = first_counts.get(key, 0) + cnt
         change = np.empty(len(g), dtype=bool)
         change[0] = True
         change[1:] = g[1:] != g[:-1]
-        gid = np.cumsum(change) - 1
-        running = np.zeros(n_vocab, dtype=np.int64)
-        running_gid = -1
+        keys, weights = _batch_keys(inv, change, n_vocab)
+        head_end = np.flatnonzero(change)[1] if change.sum() > 1 else len(g)
+        head = np.bincount(inv[:head_end], minlength=n_vocab)
+        if g[0] == first_g:
+            for key, cnt in _as_dict(head, vocab).items():
+                first_counts[key] = first_counts.get(key, 0) + cnt
+        carried = np.zeros(n_vocab, dtype=np.int64)
         if cur_g is not None and g[0] == cur_g:
-            running_gid = 0
             for key, cnt in cur_counts.items():
-                running[index[key]] = cnt
-        keys: list[np.ndarray] = []
-        weights: list[np.ndarray] = []
-        for a in range(0, len(g), BLOCK):
-            bc, bg = inv[a : a + BLOCK], gid[a : a + BLOCK]
-            inner = _block_keys(bc, bg, n_vocab)
-            keys.append(inner)
-            weights.append(np.ones(len(inner), dtype=np.int64))
-            head = bg == running_gid
-            if head.any() and running.any():
-                later = np.bincount(bc[head], minlength=n_vocab)
-                w_idx, u_idx = np.nonzero(running)[0], np.nonzero(later)[0]
-                keys.append((w_idx[:, None] * n_vocab + u_idx[None, :]).ravel())
-                weights.append((running[w_idx][:, None] * later[u_idx][None, :]).ravel())
-            last = bg[-1]
-            if last != running_gid:
-                running = np.zeros(n_vocab, dtype=np.int64)
-                running_gid = last
-            running += np.bincount(bc[bg == last], minlength=n_vocab)
+                carried[index[key]] = cnt
+            k, w = _outer_keys(carried, head, n_vocab)
+            keys.append(k)
+            weights.append(w)
+        tail_start = np.flatnonzero(change)[-1]
+        tail = np.bincount(inv[tail_start:], minlength=n_vocab)
+        if tail_start == 0 and cur_g is not None and g[0] == cur_g:
+            tail = tail + carried
         cur_g = g[-1]
-        cur_counts = _as_dict(running, vocab)
+        cur_counts = _as_dict(tail, vocab)
         k = np.concatenate(keys)
         if len(k):
             uk, pos = np.unique(k, return_inverse=True)
@@ -184,6 +196,8 @@ def ordered_pair_counts(
     inner = out.filter(F.col("kind") == 0).select("item", "neighbor", "n")
     bounds = out.filter(F.col("kind") == 1).select("g", "seg", "item", "n")
     spanning = bounds.groupBy("g").agg(F.countDistinct("seg").alias("_s")).filter(F.col("_s") > 1).select("g")
+    if spanning.isEmpty():
+        return inner.groupBy("item", "neighbor").agg(F.sum("n").alias("n"))
     b = bounds.join(spanning, "g")
     grid = b.select("g", "seg").distinct().join(b.select("g", F.col("item").alias("w")).distinct(), "g")
     counted = grid.join(

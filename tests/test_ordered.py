@@ -51,3 +51,15 @@ def test_until_repeat_counts(spark, seed):
     df = spark.createDataFrame(rows, "g long, ts long, eid long, t string")
     got = ordered.ordered_pair_counts_until_repeat(df, "g", ["ts", "eid", "t"], "t")
     assert {(r.item, r.neighbor): r.n for r in got.collect()} == brute_counts(rows, "until_repeat")
+
+
+def test_counts_carry_groups_across_arrow_batches(spark):
+    rows = make_events(11, 6, 0.5) + [(3, i, 0, "z" if i % 3 else "y") for i in range(300)]
+    df = spark.createDataFrame(rows, "g long, ts long, eid long, t string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = ordered.ordered_pair_counts(df, "g", ["ts", "eid", "t"], "t", partitions=3)
+        result = {(r.item, r.neighbor): r.n for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert result == brute_counts(rows, "rest_of_line")
