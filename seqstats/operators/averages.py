@@ -1,7 +1,7 @@
 """Typed log and reading tables and keyed means.
 
 A mean is carried as a mergeable (total, n) pair: Spark's ``avg`` buffer does
-this for a single pass, and ``bytes_partials``/``merge_partials`` make it
+this for a single pass, and ``bytes_partials``/``avg_from_partials`` make it
 explicit so stored summaries combine without rescanning the logs.
 """
 
@@ -75,7 +75,7 @@ def bytes_partials(log: DataFrame, shard: str = "file") -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame, key: str = "host") -> DataFrame:
+def avg_from_partials(partials: DataFrame, key: str = "host") -> DataFrame:
     """Merge (total, n) summaries into a weighted mean: (key, total, n, mean double).
 
     Any grouping of the summaries (per file, day or server) gives the same

@@ -50,7 +50,7 @@ def host_avg_bytes_combined_job(spark: SparkSession, input_path: str, output_pat
     """The same means, merged from per-(file, host) (total, n) summaries."""
     check_output_path(spark, output_path, [input_path])
     log = averages.access_log_table(_lines(spark, input_path, with_file=True))
-    merged = averages.merge_partials(averages.bytes_partials(log, "file"), "host")
+    merged = averages.avg_from_partials(averages.bytes_partials(log, "file"), "host")
     result = merged.select("host", F.col("mean").alias("avg_bytes")).checkpoint()
     sinks.write_key_value_text(result, output_path, "host", "avg_bytes", "double", replace=True, inputs=[input_path])
     return result

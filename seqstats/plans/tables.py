@@ -105,7 +105,7 @@ def host_bytes_partials(spark: SparkSession, folder: str, output: str | None = N
 def host_avg_from_partials(spark: SparkSession, folder: str, partials: str | None = None) -> DataFrame:
     """Weighted means merged from stored per-file summaries."""
     stored = host_bytes_partials(spark, folder, partials)
-    return averages.merge_partials(stored, "host")
+    return averages.avg_from_partials(stored, "host")
 
 
 def host_avg_bytes_by_day(spark: SparkSession, folder: str) -> DataFrame:

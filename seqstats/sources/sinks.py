@@ -24,14 +24,36 @@ def value_text(c: Column, kind: str) -> Column:
     return c.cast("string")
 
 
+def sort_by_key(df: DataFrame, *keys: str, single_file: bool = False) -> DataFrame:
+    """Ascending global order by ``keys`` in byte order.
+
+    The default range-partitions the rows so that part files concatenate in
+    order.  ``single_file`` sorts everything in one task and is meant only for
+    results known to be small.
+    """
+    if single_file:
+        return df.repartition(1).sortWithinPartitions(*keys)
+    return df.orderBy(*keys)
+
+
+def replace_output(lines: DataFrame, path: str, inputs: list[str]) -> None:
+    """Write a one-column text table to ``path``, replacing a previous output.
+
+    Refuses a ``path`` that equals or contains one of ``inputs``: overwriting
+    it would delete the input before it is read.
+    """
+    check_output_path(lines.sparkSession, path, inputs)
+    lines.write.mode("overwrite").text(path)
+
+
 def _write_lines(
     df: DataFrame, line: Column, keys: list[str], path: str, replace: bool, inputs: list[str] | None
 ) -> None:
-    spark = df.sparkSession
+    ordered = sort_by_key(df, *keys).select(line.alias("value"))
     if replace:
-        check_output_path(spark, path, inputs or [])
-    mode = "overwrite" if replace else "errorifexists"
-    df.orderBy(*keys).select(line.alias("value")).write.mode(mode).text(path)
+        replace_output(ordered, path, inputs or [])
+    else:
+        ordered.write.mode("errorifexists").text(path)
 
 
 def write_key_value_text(

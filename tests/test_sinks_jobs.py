@@ -128,3 +128,16 @@ def test_byte_order_and_text_years(spark, scratch):
     out = os.path.join(scratch, "o")
     sinks.write_key_value_text(df, out, "k", "v")
     assert [line.split("\t")[0] for line in read_output(out)] == ["10", "9", "B", "a", "z", "é"]
+
+
+def test_sort_by_key_single_file_and_replace_output(spark, scratch):
+    df = spark.createDataFrame([("b", 1), ("B", 2), ("a", 3)], "k string, v long").repartition(3)
+    one = sinks.sort_by_key(df, "k", single_file=True)
+    assert one.rdd.getNumPartitions() == 1 and [r.k for r in one.collect()] == ["B", "a", "b"]
+    out = os.path.join(scratch, "o")
+    lines = one.selectExpr("concat(k, '\\t', v) AS value")
+    sinks.replace_output(lines, out, [os.path.join(scratch, "in")])
+    sinks.replace_output(lines, out, [os.path.join(scratch, "in")])
+    assert read_output(out) == ["B\t2", "a\t3", "b\t1"]
+    with pytest.raises(ValueError):
+        sinks.replace_output(lines, scratch, [os.path.join(scratch, "in")])

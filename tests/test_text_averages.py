@@ -77,7 +77,7 @@ def test_partials_merge_to_the_plain_mean(spark, shards):
     df = spark.createDataFrame(rows, "file string, offset bigint, line string")
     log = averages.access_log_table(df)
     plain = {r.host: r.avg_bytes for r in averages.avg_bytes_by_host(log).collect()}
-    merged = {r.host: r.mean for r in averages.merge_partials(averages.bytes_partials(log, "file")).collect()}
+    merged = {r.host: r.mean for r in averages.avg_from_partials(averages.bytes_partials(log, "file")).collect()}
     assert plain == merged
 
 
