@@ -43,6 +43,32 @@ def access_log_table(lines: DataFrame, line: str = "line", with_day: bool = Fals
     )
 
 
+def access_log_status(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Parse log lines into (file, offset, host, status, bytes).
+
+    ``status`` is the second-to-last field as a strict integer (NULL when it is
+    not one, or when a line has a single field); host and bytes as in
+    ``access_log_table``.
+    """
+    f = _log_fields(lines, line)
+    keep = _keep(f, "file", "offset")
+    status = F.when(F.size("_f") >= 2, strict_int(F.element_at("_f", -2)))
+    return f.select(
+        *keep,
+        F.get("_f", 0).alias("host"),
+        status.alias("status"),
+        F.coalesce(strict_int(F.element_at("_f", -1)), F.lit(0)).alias("bytes"),
+    )
+
+
+def avg_bytes_by_host_status(log: DataFrame) -> DataFrame:
+    """Responses and mean bytes per host and status code: (host, status, n, avg_bytes double)."""
+    return log.groupBy("host", "status").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.sum(F.col("bytes").cast("bigint")) / F.count(F.lit(1))).alias("avg_bytes"),
+    )
+
+
 def access_log_invalid_bytes(lines: DataFrame, line: str = "line") -> DataFrame:
     """Log lines whose size field is not a valid integer: (file, offset, host, field)."""
     f = _log_fields(lines, line)

@@ -114,6 +114,12 @@ def host_avg_bytes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return averages.avg_bytes_by_host_day(log)
 
 
+def host_status_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses and mean response bytes per host and status code."""
+    log = averages.access_log_status(_lines(spark, folder, "access_log"))
+    return averages.avg_bytes_by_host_status(log)
+
+
 # Co-occurrence over text lines -------------------------------------------------
 
 

@@ -120,3 +120,12 @@ def test_mean_is_exact_for_large_sums(spark):
     big = [f"h - - x {2147483647}"] * 5 + ["h - - x 1"]
     got = averages.avg_bytes_by_host(averages.access_log_table(lines_df(spark, big))).first().avg_bytes
     assert got == (5 * 2147483647 + 1) / 6
+
+
+def test_status_parsing(spark):
+    df = lines_df(spark, LOG + ["42", "", "h x abc 9"])
+    got = sorted(((r.host, r.status, r.bytes) for r in averages.access_log_status(df).collect()), key=str)
+    assert ("192.0.2.1", 304, 0) in got and ("a.example.com", 408, 0) in got
+    assert ("42", None, 42) in got and ("", None, 0) in got and ("h", None, 9) in got
+    means = {(r.host, r.status): (r.n, r.avg_bytes) for r in averages.avg_bytes_by_host_status(averages.access_log_status(df)).collect()}
+    assert means[("192.0.2.1", 200)] == (1, 100.0) and means[("192.0.2.1", 304)] == (1, 0.0)
