@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqstats.functions.numbers import double_text, float_text
-from seqstats.sources.paths import check_output_path
+from seqstats.sources.paths import check_output_path, exists
 
 
 def value_text(c: Column, kind: str) -> Column:
@@ -36,14 +36,26 @@ def sort_by_key(df: DataFrame, *keys: str, single_file: bool = False) -> DataFra
     return df.orderBy(*keys)
 
 
+# Folder written inside every replaceable output; readers skip names starting with "_".
+OUTPUT_MARK = "_seqstats_output"
+
+
 def replace_output(lines: DataFrame, path: str, inputs: list[str]) -> None:
     """Write a one-column text table to ``path``, replacing a previous output.
 
-    Refuses a ``path`` that equals or contains one of ``inputs``: overwriting
-    it would delete the input before it is read.
+    Refuses a ``path`` that equals or contains one of ``inputs`` (overwriting it
+    would delete the input before it is read) and an existing ``path`` that is
+    not an earlier output of these writers (it carries no output mark), so
+    nothing but an earlier result is ever replaced.
     """
-    check_output_path(lines.sparkSession, path, inputs)
+    spark = lines.sparkSession
+    check_output_path(spark, path, inputs)
+    if exists(spark, path) and not exists(spark, f"{path.rstrip('/')}/{OUTPUT_MARK}"):
+        raise ValueError(f"refusing to replace {path!r}: it holds no earlier output of these jobs")
     lines.write.mode("overwrite").text(path)
+    spark.createDataFrame([("seqstats output",)], "value string").write.mode("errorifexists").text(
+        f"{path.rstrip('/')}/{OUTPUT_MARK}"
+    )
 
 
 def _write_lines(

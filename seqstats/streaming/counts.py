@@ -3,10 +3,10 @@
 A stream reads line rows (``file``, ``offset``, ``line``) from a folder of
 Parquet files as they arrive.  Spark's stateful aggregation keeps the running
 totals in its checkpointed state store; every micro-batch emits the keys it
-changed (update mode) and ``foreachBatch`` writes them under ``batch=<id>`` in
-the result folder.  Rewriting a batch id replaces the same rows, so a replay
-after a restart neither loses nor double-counts input: the checkpoint records
-which source files each batch consumed.  The current result is the latest
+changed (update mode) and ``foreachBatch`` appends them under ``batch=<id>`` in
+the result folder.  A replay after a restart appends the same rows for the
+same batch id, and the result is the latest value per key, so nothing is lost
+or counted twice: the checkpoint records which source files each batch consumed.  The current result is the latest
 value of each key (``read_latest``); derived values such as means and shares
 are computed when reading, since one new row can change the share of every
 neighbor of an item.
@@ -48,7 +48,9 @@ def run_to_store(aggregated: DataFrame, store: str, checkpoint: str, available_n
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        # Appending keeps earlier files: a replayed batch adds identical rows,
+        # which the latest-value read below does not count twice.
+        batch.write.mode("append").parquet(f"{store}/batch={batch_id}")
 
     writer = (
         aggregated.writeStream.outputMode("update")

@@ -1,8 +1,10 @@
 """Fold new input files into stored summary tables by upsert.
 
-A store is a folder of versions.  Version ``v`` holds the summary table
-(``data/v=<v>``), the ledger of every input file merged so far
-(``files/v=<v>``) and, written last, a commit marker (``commits/v=<v>``).
+A store is a folder of versions.  Version ``v`` written by run ``r`` holds the
+summary table (``data/v=<v>/run=<r>``), the ledger of every input file merged
+so far (``files/v=<v>/run=<r>``) and, written last, a commit record
+(``commits/v=<v>``) naming the run.  Nothing is ever overwritten or removed:
+an interrupted run leaves an uncommitted folder that readers ignore.
 Folding a batch of rows reads the latest committed version, drops rows of
 files already in the ledger, summarizes the rest, merges the two summaries by
 key and writes version ``v+1``.  A rerun, or a restart after a failure before
@@ -13,6 +15,7 @@ the store's owner.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,24 +28,28 @@ Summarize = Callable[[DataFrame], DataFrame]
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def _latest(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    if not exists(spark, f"{store}/commits"):
+        return -1, None
+    row = spark.read.parquet(f"{store}/commits").orderBy(F.col("v").desc(), F.col("run")).first()
+    return (-1, None) if row is None else (int(row["v"]), row["run"])
+
+
 def latest_version(spark: SparkSession, store: str) -> int:
     """Latest committed version of ``store``, -1 when nothing is committed."""
-    if not exists(spark, f"{store}/commits"):
-        return -1
-    row = spark.read.parquet(f"{store}/commits").agg(F.max("v").alias("v")).first()
-    return -1 if row is None or row["v"] is None else int(row["v"])
+    return _latest(spark, store)[0]
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     """The summary table of the latest committed version, or None."""
-    v = latest_version(spark, store)
-    return None if v < 0 else spark.read.parquet(f"{store}/data/v={v}")
+    v, run = _latest(spark, store)
+    return None if v < 0 else spark.read.parquet(f"{store}/data/v={v}/run={run}")
 
 
 def merged_files(spark: SparkSession, store: str) -> DataFrame | None:
     """Ledger of the files merged into the latest committed version: (file)."""
-    v = latest_version(spark, store)
-    return None if v < 0 else spark.read.parquet(f"{store}/files/v={v}")
+    v, run = _latest(spark, store)
+    return None if v < 0 else spark.read.parquet(f"{store}/files/v={v}/run={run}")
 
 
 def fold_files(spark: SparkSession, rows: DataFrame, store: str, summarize: Summarize, merge: Merge) -> int:
@@ -51,23 +58,23 @@ def fold_files(spark: SparkSession, rows: DataFrame, store: str, summarize: Summ
     ``rows`` must carry a ``file`` column.  ``summarize`` turns rows into a
     keyed summary and ``merge`` combines a union of summaries by key.
     """
-    v = latest_version(spark, store)
+    v, run = _latest(spark, store)
     incoming = rows.select("file").distinct()
     if v >= 0:
-        incoming = incoming.join(spark.read.parquet(f"{store}/files/v={v}"), "file", "left_anti")
+        incoming = incoming.join(spark.read.parquet(f"{store}/files/v={v}/run={run}"), "file", "left_anti")
     new_files = incoming.checkpoint()
     if new_files.isEmpty():
         return v
     batch = summarize(rows.join(new_files, "file", "left_semi"))
     if v >= 0:
-        batch = spark.read.parquet(f"{store}/data/v={v}").unionByName(batch)
-        ledger = spark.read.parquet(f"{store}/files/v={v}").unionByName(new_files)
+        batch = spark.read.parquet(f"{store}/data/v={v}/run={run}").unionByName(batch)
+        ledger = spark.read.parquet(f"{store}/files/v={v}/run={run}").unionByName(new_files)
     else:
         ledger = new_files
-    nv = v + 1
-    merge(batch).write.mode("overwrite").parquet(f"{store}/data/v={nv}")
-    ledger.write.mode("overwrite").parquet(f"{store}/files/v={nv}")
-    spark.range(1).select(F.lit(nv).alias("marker")).write.mode("overwrite").parquet(f"{store}/commits/v={nv}")
+    nv, new_run = v + 1, uuid.uuid4().hex
+    merge(batch).write.mode("errorifexists").parquet(f"{store}/data/v={nv}/run={new_run}")
+    ledger.write.mode("errorifexists").parquet(f"{store}/files/v={nv}/run={new_run}")
+    spark.createDataFrame([(new_run,)], "run string").write.mode("append").parquet(f"{store}/commits/v={nv}")
     return nv
 
 

@@ -141,3 +141,11 @@ def test_sort_by_key_single_file_and_replace_output(spark, scratch):
     assert read_output(out) == ["B\t2", "a\t3", "b\t1"]
     with pytest.raises(ValueError):
         sinks.replace_output(lines, scratch, [os.path.join(scratch, "in")])
+
+
+def test_replacing_job_refuses_a_folder_it_did_not_write(spark, scratch):
+    src = write_files(os.path.join(scratch, "in"), {"log": LOG})
+    foreign = write_files(os.path.join(scratch, "foreign"), {"keep.txt": ["precious"]})
+    with pytest.raises(ValueError, match="no earlier output"):
+        jobs.host_avg_bytes_job(spark, src, foreign)
+    assert open(os.path.join(foreign, "keep.txt")).read() == "precious\n"
