@@ -1,4 +1,4 @@
-"""Brute-force reference implementations in plain Python."""
+"""Brute-force versions in plain Python, for comparison."""
 
 import re
 from collections import Counter
