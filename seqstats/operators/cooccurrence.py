@@ -144,15 +144,52 @@ def pair_rows(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items",
     return occ.select("item", explode(_window_items(window)).alias("neighbor"))
 
 
-def pair_counts(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", with_items: bool = False) -> DataFrame:
+# Sequences longer than this are counted by the range-partitioned ordered
+# counter instead of being expanded inside one row, so a giant line is split
+# over many tasks rather than generating n(n-1)/2 pairs in one.
+LONG_SEQUENCE = 4096
+
+
+def pair_counts(
+    seqs: DataFrame,
+    window: str = REST_OF_LINE,
+    items: str = "items",
+    with_items: bool = False,
+    long_sequence: int = LONG_SEQUENCE,
+) -> DataFrame:
     """Co-occurrence count matrix N(w,u): (item, neighbor, n).
 
     With ``with_items`` the result also holds (item, NULL) rows for items with
     an empty window somewhere; ``count_stripes`` and ``share_stripes`` ignore
-    their counts and use them only to keep such items.
+    their counts and use them only to keep such items.  Sequences with more
+    than ``long_sequence`` items are exploded to one row per item and counted
+    as ordered groups (see ``seqstats.operators.ordered``).
     """
-    rows = pair_rows(seqs, window, items, with_items)
-    return rows.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    from seqstats.operators import ordered
+
+    length = F.size(F.col(items))
+    short = seqs.filter(length <= long_sequence)
+    rows = pair_rows(short, window, items, with_items)
+    counts = rows.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    long_occ = (
+        seqs.filter(length > long_sequence)
+        .select(F.monotonically_increasing_id().alias("_line"), F.col(items).alias("_items"))
+        .select("_line", F.posexplode("_items").alias("_pos", "item"))
+    )
+    if window == REST_OF_LINE:
+        long_counts = ordered.ordered_pair_counts(long_occ, "_line", ["_pos"], "item")
+    else:
+        long_counts = ordered.ordered_pair_counts_until_repeat(long_occ, "_line", ["_pos"], "item")
+    parts = [counts, long_counts.select("item", "neighbor", "n")]
+    if with_items:
+        parts.append(
+            long_occ.select("item", F.lit(None).cast("string").alias("neighbor"), F.lit(0).cast("bigint").alias("n"))
+            .distinct()
+        )
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return merged.groupBy("item", "neighbor").agg(F.sum("n").alias("n"))
 
 
 def item_marginals(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
@@ -253,9 +290,11 @@ def pair_relative_freq(seqs: DataFrame, window: str = REST_OF_LINE, items: str =
     return relative_pairs(pair_counts(seqs, window, items))
 
 
-def stripe_relative_freq(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
+def stripe_relative_freq(
+    seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", long_sequence: int = LONG_SEQUENCE
+) -> DataFrame:
     """Directed co-occurrence shares as one double map per item; every item present."""
-    return share_stripes(pair_counts(seqs, window, items, with_items=True))
+    return share_stripes(pair_counts(seqs, window, items, with_items=True, long_sequence=long_sequence))
 
 
 def hybrid_relative_freq(seqs: DataFrame, items: str = "items") -> DataFrame:

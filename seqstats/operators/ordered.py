@@ -29,6 +29,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,8 +178,7 @@ def ordered_pair_counts(
     """Rest-of-sequence count matrix N(w,u) of per-group ordered sequences: (item, neighbor, n).
 
     ``order`` must make the order total up to rows that are interchangeable
-    (equal order values and equal item).  The in-partition pass writes its
-    small result through a reliable checkpoint so that it runs once.
+    (equal order values and equal item).
     """
     spark = events.sparkSession
     base = ordered_base(events, group, order, item)
@@ -192,12 +192,14 @@ def ordered_pair_counts(
     out = ranged.mapInPandas(
         _partition_counter,
         schema=f"kind int, g {gtype}, seg int, item string, neighbor string, n bigint",
-    ).checkpoint(eager=True)
+    )
+    # The pass output (pairs per partition, boundary counts) is small and is read
+    # by several joins below; keeping it lets the pass run once.  A lost block is
+    # recomputed from the same range bounds and gives the same rows.
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     inner = out.filter(F.col("kind") == 0).select("item", "neighbor", "n")
     bounds = out.filter(F.col("kind") == 1).select("g", "seg", "item", "n")
     spanning = bounds.groupBy("g").agg(F.countDistinct("seg").alias("_s")).filter(F.col("_s") > 1).select("g")
-    if spanning.isEmpty():
-        return inner.groupBy("item", "neighbor").agg(F.sum("n").alias("n"))
     b = bounds.join(spanning, "g")
     grid = b.select("g", "seg").distinct().join(b.select("g", F.col("item").alias("w")).distinct(), "g")
     counted = grid.join(

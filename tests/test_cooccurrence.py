@@ -129,3 +129,16 @@ def test_occurrence_stripes_match_brute_force(spark, lines):
         for i, item in enumerate(items):
             want[(k, i)] = (item, dict(Counter(items[i + 1 :])))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line(), min_size=1, max_size=6))
+def test_long_lines_take_the_ordered_path(spark, lines):
+    lines = lines + [" ".join(["a", "b", "a", "c", "", "b"] * 7), "x y x"]
+    seqs = text.split_sequences(lines_df(spark, lines))
+    parsed = [brute.fields(x) for x in lines]
+    for window in co.WINDOWS:
+        got = {(r.item, r.neighbor): r.n for r in co.pair_counts(seqs, window, long_sequence=3).collect()}
+        assert got == brute.pair_counts(parsed, window)
+    stripes = {r.item: r.stripe for r in co.stripe_relative_freq(seqs, long_sequence=3).collect()}
+    assert set(stripes) == {i for items in parsed for i in items}
