@@ -272,11 +272,6 @@ def share_stripes(counts: DataFrame, items: DataFrame | None = None, precision:
     return stripes.select("item", F.transform_values("stripe", share).alias("stripe"))
 
 
-def distinct_items(seqs: DataFrame, items: str = "items") -> DataFrame:
-    """Every item occurring in any sequence: (item)."""
-    return seqs.select(F.explode(items).alias("item")).distinct()
-
-
 def merge_stripes(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
     """Element-wise sum of per-occurrence neighbor histograms: (item, stripe, total).
 
