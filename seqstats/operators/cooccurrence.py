@@ -59,9 +59,13 @@ def _window_items(window: str) -> Column:
 
 
 def occurrences(seqs: DataFrame, items: str = "items", keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
-    """One row per item occurrence: (keep..., _items, pos, item)."""
+    """One row per item occurrence: (keep..., _items, pos, item).
+
+    NULL items are dropped first (positions count the remaining items) and a
+    NULL sequence has no occurrences.
+    """
     k = _keep(seqs, *keep)
-    return seqs.select(*k, F.col(items).alias("_items")).select(
+    return seqs.select(*k, F.array_compact(F.col(items)).alias("_items")).select(
         *k, "_items", F.posexplode("_items").alias("pos", "item")
     )
 
@@ -173,7 +177,7 @@ def pair_counts(
     counts = rows.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
     long_occ = (
         seqs.filter(length > long_sequence)
-        .select(F.monotonically_increasing_id().alias("_line"), F.col(items).alias("_items"))
+        .select(F.monotonically_increasing_id().alias("_line"), F.array_compact(F.col(items)).alias("_items"))
         .select("_line", F.posexplode("_items").alias("_pos", "item"))
     )
     if window == REST_OF_LINE:

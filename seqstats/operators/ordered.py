@@ -39,8 +39,8 @@ CHUNK = 256
 
 
 def ordered_base(events: DataFrame, group: str, order: Sequence[str], item: str) -> DataFrame:
-    """Project an event table to (_g group, _k order struct, _t item text)."""
-    return events.select(
+    """Project an event table to (_g group, _k order struct, _t item text); rows without an item are dropped."""
+    return events.filter(F.col(item).isNotNull()).select(
         F.col(group).alias("_g"),
         F.struct(*[F.col(c) for c in order]).alias("_k"),
         F.col(item).cast("string").alias("_t"),

@@ -142,3 +142,13 @@ def test_long_lines_take_the_ordered_path(spark, lines):
         assert got == brute.pair_counts(parsed, window)
     stripes = {r.item: r.stripe for r in co.stripe_relative_freq(seqs, long_sequence=3).collect()}
     assert set(stripes) == {i for items in parsed for i in items}
+
+
+def test_null_lines_and_items_contribute_nothing(spark):
+    df = spark.createDataFrame([(["a", None, "b"],), (None,), ([None],), (["b", "a"],)], "items array<string>")
+    got = {(r.item, r.neighbor): r.n for r in co.pair_counts(df).collect()}
+    assert got == {("a", "b"): 1, ("b", "a"): 1}
+    stripes = {r.item: r.stripe for r in co.stripe_relative_freq(df).collect()}
+    assert stripes == {"a": {"b": 1.0}, "b": {"a": 1.0}}
+    nulls = lines_df(spark, ["a b"]).unionAll(spark.createDataFrame([("f", 9, None)], "file string, offset bigint, line string"))
+    assert {r.word: r.n for r in text.word_count(nulls).collect()} == {"a": 1, "b": 1}

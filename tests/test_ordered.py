@@ -63,3 +63,10 @@ def test_counts_carry_groups_across_arrow_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert result == brute_counts(rows, "rest_of_line")
+
+
+def test_rows_without_item_are_ignored(spark):
+    rows = [(1, 0, 0, "a"), (1, 1, 0, None), (1, 2, 0, "b"), (2, 0, 0, None)]
+    df = spark.createDataFrame(rows, "g long, ts long, eid long, t string")
+    got = {(r.item, r.neighbor): r.n for r in ordered.ordered_pair_counts(df, "g", ["ts", "eid", "t"], "t").collect()}
+    assert got == {("a", "b"): 1}
