@@ -299,9 +299,14 @@ def stripe_relative_freq(
 def hybrid_relative_freq(seqs: DataFrame, items: str = "items") -> DataFrame:
     """Until-repeat shares as single-precision maps, items with a pair only.
 
-    Apply it to ``clean_sequences`` output to get the comma-stripped variant.
-    No pairs at all gives an empty table.
+    Given a line table (a ``line`` column and no ``items``), the lines are
+    first read as comma-stripped items (``clean_sequences``).  No pairs at all
+    gives an empty table.
     """
+    if items not in seqs.columns and "line" in seqs.columns:
+        from seqstats.operators.text import clean_sequences
+
+        seqs = clean_sequences(seqs)
     return share_stripes(pair_counts(seqs, UNTIL_REPEAT, items), None, precision="float")
 
 

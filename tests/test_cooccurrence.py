@@ -152,3 +152,9 @@ def test_null_lines_and_items_contribute_nothing(spark):
     assert stripes == {"a": {"b": 1.0}, "b": {"a": 1.0}}
     nulls = lines_df(spark, ["a b"]).unionAll(spark.createDataFrame([("f", 9, None)], "file string, offset bigint, line string"))
     assert {r.word: r.n for r in text.word_count(nulls).collect()} == {"a": 1, "b": 1}
+
+
+def test_hybrid_accepts_lines(spark):
+    lines = lines_df(spark, ["a, b a,c", "z"])
+    got = {r.item: r.stripe for r in co.hybrid_relative_freq(lines).collect()}
+    assert got == {"a": {"b": 0.5, "ac": 0.5}, "b": {"ac": 1.0}}
