@@ -154,6 +154,25 @@ def pair_rows(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items",
 LONG_SEQUENCE = 4096
 
 
+def _long_occurrences(seqs: DataFrame, items: str, long_sequence: int) -> DataFrame:
+    """One row per item of the sequences longer than ``long_sequence``: (_line, _pos, item)."""
+    return (
+        seqs.filter(F.size(F.col(items)) > long_sequence)
+        .select(F.monotonically_increasing_id().alias("_line"), F.array_compact(F.col(items)).alias("_items"))
+        .select("_line", F.posexplode("_items").alias("_pos", "item"))
+    )
+
+
+def _long_pair_counts(seqs: DataFrame, window: str, items: str, long_sequence: int) -> DataFrame:
+    """Pair counts of the long sequences, each counted as an ordered group: (item, neighbor, n)."""
+    from seqstats.operators import ordered
+
+    occ = _long_occurrences(seqs, items, long_sequence)
+    if window == REST_OF_LINE:
+        return ordered.ordered_pair_counts(occ, "_line", ["_pos"], "item")
+    return ordered.ordered_pair_counts_until_repeat(occ, "_line", ["_pos"], "item")
+
+
 def pair_counts(
     seqs: DataFrame,
     window: str = REST_OF_LINE,
@@ -169,25 +188,15 @@ def pair_counts(
     than ``long_sequence`` items are exploded to one row per item and counted
     as ordered groups (see ``seqstats.operators.ordered``).
     """
-    from seqstats.operators import ordered
-
-    length = F.size(F.col(items))
-    short = seqs.filter(length <= long_sequence)
+    short = seqs.filter(F.size(F.col(items)) <= long_sequence)
     rows = pair_rows(short, window, items, with_items)
     counts = rows.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
-    long_occ = (
-        seqs.filter(length > long_sequence)
-        .select(F.monotonically_increasing_id().alias("_line"), F.array_compact(F.col(items)).alias("_items"))
-        .select("_line", F.posexplode("_items").alias("_pos", "item"))
-    )
-    if window == REST_OF_LINE:
-        long_counts = ordered.ordered_pair_counts(long_occ, "_line", ["_pos"], "item")
-    else:
-        long_counts = ordered.ordered_pair_counts_until_repeat(long_occ, "_line", ["_pos"], "item")
+    long_counts = _long_pair_counts(seqs, window, items, long_sequence)
     parts = [counts, long_counts.select("item", "neighbor", "n")]
     if with_items:
         parts.append(
-            long_occ.select("item", F.lit(None).cast("string").alias("neighbor"), F.lit(0).cast("bigint").alias("n"))
+            _long_occurrences(seqs, items, long_sequence)
+            .select("item", F.lit(None).cast("string").alias("neighbor"), F.lit(0).cast("bigint").alias("n"))
             .distinct()
         )
     merged = parts[0]
@@ -196,24 +205,28 @@ def pair_counts(
     return merged.groupBy("item", "neighbor").agg(F.sum("n").alias("n"))
 
 
-def item_marginals(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
+def item_marginals(
+    seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", long_sequence: int = LONG_SEQUENCE
+) -> DataFrame:
     """Row totals N(w,*): (item, total), items with at least one pair only.
 
     Computed from window lengths, without generating the pairs: under
-    ``rest_of_line`` an item at position ``i`` of a ``k``-item line adds ``k-1-i``.
+    ``rest_of_line`` an item at position ``i`` of a ``k``-item line adds
+    ``k-1-i``.  Under ``until_repeat`` a line longer than ``long_sequence`` is
+    counted as an ordered group instead, since finding each window's end is
+    quadratic in the line length.
     """
     _check_window(window)
-    occ = occurrences(seqs, items, keep=())
     if window == REST_OF_LINE:
-        width = F.size("_items") - 1 - F.col("pos")
+        occ = occurrences(seqs, items, keep=())
+        widths = occ.select("item", (F.size("_items") - 1 - F.col("pos")).cast("bigint").alias("_w"))
     else:
-        width = F.size(_window_items(window))
-    return (
-        occ.select("item", width.cast("bigint").alias("_w"))
-        .groupBy("item")
-        .agg(F.sum("_w").alias("total"))
-        .filter(F.col("total") > 0)
-    )
+        short = seqs.filter(F.size(F.col(items)) <= long_sequence)
+        occ = occurrences(short, items, keep=())
+        widths = occ.select("item", F.size(_window_items(window)).cast("bigint").alias("_w"))
+        long_counts = _long_pair_counts(seqs, window, items, long_sequence)
+        widths = widths.unionByName(long_counts.select("item", F.col("n").alias("_w")))
+    return widths.groupBy("item").agg(F.sum("_w").alias("total")).filter(F.col("total") > 0)
 
 
 def marginals_from_counts(counts: DataFrame) -> DataFrame:

@@ -139,7 +139,13 @@ def test_long_lines_take_the_ordered_path(spark, lines):
     parsed = [brute.fields(x) for x in lines]
     for window in co.WINDOWS:
         got = {(r.item, r.neighbor): r.n for r in co.pair_counts(seqs, window, long_sequence=3).collect()}
-        assert got == brute.pair_counts(parsed, window)
+        want = brute.pair_counts(parsed, window)
+        assert got == want
+        marg = {r.item: r.total for r in co.item_marginals(seqs, window, long_sequence=3).collect()}
+        totals = {}
+        for (w, _), n in want.items():
+            totals[w] = totals.get(w, 0) + n
+        assert marg == totals
     stripes = {r.item: r.stripe for r in co.stripe_relative_freq(seqs, long_sequence=3).collect()}
     assert set(stripes) == {i for items in parsed for i in items}
 
