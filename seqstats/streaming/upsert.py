@@ -109,7 +109,10 @@ def stripe_counts_merge(summaries: DataFrame) -> DataFrame:
 def _folded(spark: SparkSession, rows: DataFrame, store: str, summarize: Summarize, merge: Merge) -> DataFrame:
     fold_files(spark, rows, store, summarize, merge)
     stored = read_store(spark, store)
-    return stored if stored is not None else merge(summarize(rows.limit(0)))
+    if stored is not None:
+        return stored
+    # Nothing merged yet: an empty table with the summary's schema (resolving it runs no job).
+    return spark.createDataFrame([], merge(summarize(rows)).schema)
 
 
 def word_count_upsert(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
