@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from seqstats.operators import averages, cooccurrence, text
 from seqstats.sources import sinks
-from seqstats.sources.paths import check_output_path
+from seqstats.sources.paths import check_output_path, scratch_root
 from seqstats.sources.text import scan_text_lines
 
 
 def _lines(spark: SparkSession, input_path: str, with_file: bool = False) -> DataFrame:
+    scratch_root(spark)
     return scan_text_lines(spark, input_path, with_file=with_file)
 
 

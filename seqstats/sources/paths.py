@@ -49,10 +49,17 @@ def check_output_path(spark: SparkSession, output: str, inputs: list[str]) -> st
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the session's warehouse
+    directory (shared storage on a cluster) becomes the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_seqstats_checkpoints"
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

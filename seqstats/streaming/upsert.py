@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqstats.operators import averages, cooccurrence, text
-from seqstats.sources.paths import exists
+from seqstats.sources.paths import exists, scratch_root
 
 Summarize = Callable[[DataFrame], DataFrame]
 Merge = Callable[[DataFrame], DataFrame]
@@ -58,6 +58,7 @@ def fold_files(spark: SparkSession, rows: DataFrame, store: str, summarize: Summ
     ``rows`` must carry a ``file`` column.  ``summarize`` turns rows into a
     keyed summary and ``merge`` combines a union of summaries by key.
     """
+    scratch_root(spark)
     v, run = _latest(spark, store)
     incoming = rows.select("file").distinct()
     if v >= 0:
