@@ -34,6 +34,11 @@ REST_OF_LINE = "rest_of_line"
 UNTIL_REPEAT = "until_repeat"
 WINDOWS = (REST_OF_LINE, UNTIL_REPEAT)
 
+# Sequences longer than this are not expanded inside one row: they are counted
+# by the range-partitioned ordered counter (or joined to themselves, for the
+# pair listings), so a giant line is split over many tasks.
+LONG_SEQUENCE = 4096
+
 
 def _check_window(window: str) -> None:
     if window not in WINDOWS:
@@ -70,28 +75,52 @@ def occurrences(seqs: DataFrame, items: str = "items", keep: tuple[str, ...] = (
     )
 
 
-def pairs(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
+def pairs(
+    seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", long_sequence: int | None = None
+) -> DataFrame:
     """Expand sequences into directed pairs: (file, offset, pos, npos, item, neighbor).
 
     Nothing is capped or sampled; a line of ``n`` items gives ``n(n-1)/2`` rows
-    under ``rest_of_line``.
+    under ``rest_of_line``.  Lines longer than ``long_sequence`` items are not
+    expanded inside one row: their items become rows that are joined to the
+    later items of the same line, a join that adaptive execution can split
+    when one line is huge.
     """
     _check_window(window)
-    occ = occurrences(seqs, items)
+    limit = LONG_SEQUENCE if long_sequence is None else long_sequence
+    short = seqs.filter(F.size(F.col(items)) <= limit)
+    occ = occurrences(short, items)
     k = _keep(occ, "file", "offset")
-    return occ.select(
+    inline = occ.select(
         *k, "pos", "item", F.posexplode(_window_items(window)).alias("_k", "neighbor")
     ).select(*k, "pos", (F.col("pos") + 1 + F.col("_k")).alias("npos"), "item", "neighbor")
+    long_occ = occurrences(
+        seqs.filter(F.size(F.col(items)) > limit).withColumn("_line", F.monotonically_increasing_id()),
+        items,
+        keep=("file", "offset", "_line"),
+    ).drop("_items")
+    if window == UNTIL_REPEAT:
+        nxt = Window.partitionBy("_line", "item").orderBy("pos")
+        long_occ = long_occ.withColumn("_next", F.lead("pos").over(nxt))
+    a = long_occ.alias("a")
+    b = long_occ.select(F.col("_line"), F.col("pos").alias("npos"), F.col("item").alias("neighbor")).alias("b")
+    cond = (F.col("a._line") == F.col("b._line")) & (F.col("b.npos") > F.col("a.pos"))
+    if window == UNTIL_REPEAT:
+        cond = cond & (F.col("a._next").isNull() | (F.col("b.npos") < F.col("a._next")))
+    joined = a.join(b, cond).select(
+        *[F.col(f"a.{c}") for c in k], F.col("a.pos"), F.col("b.npos"), F.col("a.item"), F.col("b.neighbor")
+    )
+    return inline.unionByName(joined)
 
 
-def pairs_rest_of_line(seqs: DataFrame, items: str = "items") -> DataFrame:
+def pairs_rest_of_line(seqs: DataFrame, items: str = "items", long_sequence: int | None = None) -> DataFrame:
     """All directed pairs of later items on the same line, self-pairs included."""
-    return pairs(seqs, REST_OF_LINE, items)
+    return pairs(seqs, REST_OF_LINE, items, long_sequence)
 
 
-def pairs_until_repeat(seqs: DataFrame, items: str = "items") -> DataFrame:
+def pairs_until_repeat(seqs: DataFrame, items: str = "items", long_sequence: int | None = None) -> DataFrame:
     """Directed pairs whose window ends before the next occurrence of the item."""
-    return pairs(seqs, UNTIL_REPEAT, items)
+    return pairs(seqs, UNTIL_REPEAT, items, long_sequence)
 
 
 def occurrence_stripes(seqs: DataFrame, items: str = "items") -> DataFrame:
@@ -148,12 +177,6 @@ def pair_rows(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items",
     return occ.select("item", explode(_window_items(window)).alias("neighbor"))
 
 
-# Sequences longer than this are counted by the range-partitioned ordered
-# counter instead of being expanded inside one row, so a giant line is split
-# over many tasks rather than generating n(n-1)/2 pairs in one.
-LONG_SEQUENCE = 4096
-
-
 def _long_occurrences(seqs: DataFrame, items: str, long_sequence: int) -> DataFrame:
     """One row per item of the sequences longer than ``long_sequence``: (_line, _pos, item)."""
     return (

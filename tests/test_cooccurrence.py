@@ -141,6 +141,8 @@ def test_long_lines_take_the_ordered_path(spark, lines):
         got = {(r.item, r.neighbor): r.n for r in co.pair_counts(seqs, window, long_sequence=3).collect()}
         want = brute.pair_counts(parsed, window)
         assert got == want
+        rows = sorted((r.offset, r.pos, r.npos, r.item, r.neighbor) for r in co.pairs(seqs, window, long_sequence=3).collect())
+        assert rows == sorted((k, *p) for k, items in enumerate(parsed) for p in brute.pairs(items, window))
         marg = {r.item: r.total for r in co.item_marginals(seqs, window, long_sequence=3).collect()}
         totals = {}
         for (w, _), n in want.items():
