@@ -25,14 +25,19 @@ quadratically, so neither count below builds a per-group array or pair list:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The per-partition pass runs in executor Python workers; shipping this module's
+# code by value means executors need numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Rows per chunk of the in-partition pass: pairs inside a chunk are enumerated
 # (fewer than CHUNK per row); a longer group enters later chunks as count vectors.
 CHUNK = 256
