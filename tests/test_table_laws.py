@@ -71,3 +71,14 @@ def test_hybrid_action_stripes_round_shares_once(spark, folder):
     got = exploded(t.user_action_hybrid_stripes(spark, path))
     assert got.keys() == shares.keys()
     assert all(np.float32(got[k]) == np.float32(v) for k, v in shares.items())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pair_listings_sizes_and_sub_bag(spark, folder):
+    path = data_dir(folder)
+    lengths = [len(r.items) for r in t.split_sequences(spark, path).collect() if r.items is not None]
+    rest = Counter(tuple(r) for r in t.pairs_rest_of_line(spark, path).collect())
+    until = Counter(tuple(r) for r in t.pairs_until_repeat(spark, path).collect())
+    assert sum(rest.values()) == sum(n * (n - 1) // 2 for n in lengths)
+    assert not (until - rest)
+    assert all(r[4] != r[5] for r in until)
