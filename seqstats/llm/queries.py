@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqstats.llm import decontaminate
+from seqstats.llm import decontaminate, jaccard_join, language_id, quality
 from seqstats.plans.tables import table
 
 
+def in_fold(doc_id: str, folds: int, fold: int) -> Column:
+    """Whether a document is held out from learning: the checksum of its id falls into this fold."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in benchmark passages, and in which items."""
     found = decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -18,3 +23,26 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same word 5-grams, named by their smallest id."""
+    found = jaccard_join.near_duplicates(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of two thirds of them."""
+    docs = table(spark, folder, "documents").withColumn("held_out", in_fold("doc_id", 3, 1))
+    model = language_id.train(docs.filter("not held_out").select(F.col("doc_id").alias("id"), "text", "lang"))
+    found = language_id.identify(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "known_share")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of three quarters of them."""
+    docs = table(spark, folder, "documents").withColumn("held_out", in_fold("doc_id", 4, 2))
+    labels = table(spark, folder, "labels").filter(~in_fold("doc_id", 4, 2)).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    weights = quality.train(docs.select(F.col("doc_id").alias("id"), "text"), labels)
+    found = quality.rate(docs.select("doc_id", "held_out", "text"), weights)
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
