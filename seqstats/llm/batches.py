@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 from pyspark.sql.types import StructType
 
 from seqstats.sources.paths import new_scratch
@@ -38,6 +39,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, rows: int, most: int = 1_000_000) -> DataFrame:
+    """Send a table of narrow rows to every executor if its row count allows, else leave the join to a shuffle."""
+    return broadcast(df) if rows <= most else df
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", keep_null: bool = False) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``BATCH_BYTES`` of text; NULL texts become empty unless kept."""
     for batch in batches:

@@ -26,13 +26,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqstats.llm.batches import small
 from seqstats.sources.paths import scratch_root
 
 WINDOW = 13
 GRAM = 4
 SPAN = WINDOW - GRAM + 1
-#: Most benchmark grams or anchor words (about 100 bytes each) sent whole to every executor; more are joined by a shuffle.
-BROADCAST_GRAMS = 500_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything but ASCII letters, digits and characters beyond ASCII separates words.
@@ -75,10 +74,6 @@ def _at(kept: Column) -> Column:
     return kept.bitwiseAND(F.lit(_AT)).cast("int")
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_GRAMS else df
-
-
 def _items(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
     """Distinct items with words: (item, item_words, window)."""
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), words(F.col(text)).alias("item_words")).distinct()
@@ -139,7 +134,7 @@ def contamination(
     known = grams.select("gram", F.lit(True).alias("known")).distinct()
     # The first row of every document and every row whose gram is in the benchmark: narrow, and computed once.
     found = (
-        kept.withColumn("gram", _gram(F.col("kept"))).join(_small(known, grams.count()), "gram", "left")
+        kept.withColumn("gram", _gram(F.col("kept"))).join(small(known, grams.count()), "gram", "left")
         .filter((F.coalesce(F.col("nth"), F.lit(0)) == 0) | F.col("known"))
         .select("doc", "n_words", "nth", "known", "gram", _at(F.col("kept")).alias("at"))
         .checkpoint()
@@ -153,7 +148,7 @@ def contamination(
     n_anchors = anchors.count()
     if n_anchors:
         anchors = anchors.withColumn("item_at", (F.array_position("item_words", F.col("word")) - 1).cast("int")).drop("item_words")
-        placed = tokens.select("doc", F.posexplode_outer("ws").alias("at", "word")).join(_small(anchors, n_anchors), "word")
+        placed = tokens.select("doc", F.posexplode_outer("ws").alias("at", "word")).join(small(anchors, n_anchors), "word")
         seeds = seeds.unionByName(placed.select("doc", "item", "item_key", (F.col("at") - F.col("item_at")).alias("shift")))
 
     seeds = seeds.distinct()

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqstats.llm.batches import blank_separated, mixed, saved, ship, slices, string_hashes
+from seqstats.llm.batches import blank_separated, mixed, saved, ship, slices, small, string_hashes
 from seqstats.llm.components import connected
 from seqstats.sources.paths import scratch_root
 
@@ -42,6 +42,8 @@ GRAM = 5
 SHARED, WHOLE = 4, 5
 FRAGMENTS = 8
 STAR_TURNS = 2
+#: A hub is tried if it shares at least one in WEAK of a document's grams within the prefixes.
+WEAK = 50
 #: Counters of gram frequency: 4 MB, whatever the size of the corpus.
 COUNTERS, PARTS = 1 << 20, 64
 
@@ -131,22 +133,62 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([ids, pa.array(np.tile(np.arange(FRAGMENTS), batch.num_rows), pa.int32()), lists], names=["id", "fragment", "grams"])
 
 
-def _links(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b, n_a, n_b) that are similar enough: overlaps are counted per fragment and summed per pair."""
-    one = fragments.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    two = fragments.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    parts = pairs.join(one, "a").join(two, ["b", "fragment"])
-    overlap = parts.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"))
-    sums = overlap.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("both"))
+    n = pairs.count()
+    hubs = pairs.select(F.col("a").alias("id")).distinct()
+    shape = texts.schema["id"].dataType.simpleString()
+    one = texts.join(small(hubs, n), "id").mapInArrow(_fragments, f"id {shape}, fragment int, grams array<bigint>")
+    one = one.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+    # A document can have many partners: its pairs are joined after its grams are made.
+    two = texts.join(small(pairs.select(F.col("b").alias("id")).distinct(), n), "id").mapInArrow(_fragments, f"id {shape}, fragment int, grams array<bigint>")
+    two = two.join(small(pairs.withColumnRenamed("b", "id"), n), "id").select("a", F.col("id").alias("b"), "n_a", "n_b", "fragment", "grams")
+    parts = two.join(one, ["a", "fragment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams", "grams_a")).alias("part"))
+    sums = parts.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("both"))
     return sums.filter(WHOLE * F.col("both") >= SHARED * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
+def _prefix(n):
+    """Length of the prefix of a set of ``n`` grams: of any ``SHARED / WHOLE`` of them, one lies in it."""
+    return n - F.ceil(n * SHARED / WHOLE) + 1
+
+
 def _possible(n_a, at_a, n_b, at_b):
     """Whether two sets can be similar enough if the gram at these positions is the first they share."""
     most = F.least(n_a - at_a, n_b - at_b)
     return (SHARED + WHOLE) * most >= SHARED * (n_a + n_b)
 
 
+def _hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """For each document the hub it shares most grams with; the hub of a gram is its document with the smallest hash.
+
+    Weak candidates are left to the last turn, which misses none.
+    """
+    row = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "group", "n")
+    hubs = placed.groupBy("gram").agg(F.min(row).alias("hub"))
+    near = placed.join(hubs, "gram").filter(F.col("group") != F.col("hub.group"))
+    votes = near.groupBy(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")).count()
+    best = Window.partitionBy("b").orderBy(F.desc("count"), "a")
+    strong = votes.filter((WEAK * F.col("count") >= F.col("n_b")) & _possible(F.col("n_a"), F.lit(0), F.col("n_b"), F.lit(0)))
+    return strong.withColumn("nth", F.row_number().over(best)).filter("nth = 1").drop("nth", "count")
+
+
+def _remaining_pairs(placed: DataFrame) -> DataFrame:
+    """All pairs in different groups that can still be similar enough.
+
+    Of two prefixes, the one that ends first in the global order lies wholly within the
+    range of the other, so its grams that are not shared here are not shared at all.
+    """
+    x, y = placed.alias("x"), placed.alias("y")
+    sizes = _possible(F.col("x.n"), F.lit(0), F.col("y.n"), F.lit(0))
+    apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group")) & sizes
+    first = _possible(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))
+    shared = x.join(y, apart).groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
+    pairs = shared.agg(F.count("*").alias("shared"), F.max(first).alias("first")).filter("first")
+    beyond = F.greatest(*[F.col(n) - _prefix(F.col(n)) for n in ("n_a", "n_b")])
+    return pairs.filter((SHARED + WHOLE) * (F.col("shared") + beyond) >= SHARED * (F.col("n_a") + F.col("n_b"))).drop("shared", "first")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: (id, n_shingles, component), component being the smallest id of its group."""
     scratch_root(docs.sparkSession)
@@ -159,30 +201,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     grams = heads.select("id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("docs")).filter("docs > 1").select("gram")
     grams = saved(grams.join(shared, "gram"), "shared-grams")
-    wanted = grams.select("id").distinct()
-    fragments = saved(texts.join(wanted, "id", "left_semi").mapInArrow(_fragments, f"id {texts.schema['id'].dataType.simpleString()}, fragment int, grams array<bigint>"), "gram-fragments")
-
-    groups = wanted.select("id", F.col("id").alias("group")).checkpoint()
+    groups = grams.select("id", F.col("id").alias("group")).distinct().checkpoint()
     links = None
     for turn in range(STAR_TURNS + 1):
         placed = grams.join(groups, "id")
-        if turn < STAR_TURNS:
-            # The hub of a gram is the document with the smallest hash; each document keeps the hub it shares most grams with.
-            row = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "group", "n", "at")
-            hubs = placed.groupBy("gram").agg(F.min(row).alias("hub"))
-            near = placed.join(hubs, "gram").filter((F.col("group") != F.col("hub.group")) & _possible(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
-            votes = near.groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b")).count()
-            best = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-            pairs = votes.withColumn("nth", F.row_number().over(best)).filter("nth = 1").drop("nth", "count")
-        else:
-            x, y = placed.alias("x"), placed.alias("y")
-            apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group"))
-            able = _possible(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))
-            pairs = x.join(y, apart & able).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
-        found = _links(pairs, fragments).checkpoint()
+        pairs = (_hub_pairs(placed, turn) if turn < STAR_TURNS else _remaining_pairs(placed)).checkpoint()
+        if pairs.isEmpty():
+            continue
+        found = _links(pairs, texts).checkpoint()
         links = found if links is None else links.union(found)
         merged = connected(links)
-        groups = wanted.join(merged, wanted["id"] == merged["node"], "left").select("id", F.coalesce("component", "id").alias("group")).checkpoint()
+        groups = groups.select("id").join(merged, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("group")).checkpoint()
 
     ends = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("id", F.coalesce("group", "rep").alias("component"))
     return sets.join(ends, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqstats.llm import decontaminate, jaccard_join, language_id, quality
+from seqstats.llm import decontaminate, jaccard_join, language_id, pieces, quality, sharding, top_k
 from seqstats.plans.tables import table
+from seqstats.sources.paths import new_scratch
+
+
+def tokenizer_file(name: str) -> bytes:
+    """Contents of a vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
@@ -46,3 +55,28 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     weights = quality.train(docs.select(F.col("doc_id").alias("id"), "text"), labels)
     found = quality.rate(docs.select("doc_id", "held_out", "text"), weights)
     return found.select("doc_id", "held_out", "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, with a check that they decode to its text."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = pieces.encode(docs, tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "round_trip")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding among all others."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = top_k.search(vectors.filter("id % 100 = 0"), vectors)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt into 24 shuffled shards, with what each would do if there were one more."""
+    shards = 24
+    written = sharding.write_shards(table(spark, folder, "documents"), new_scratch(spark, "shards"), shards)
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    return written.select(
+        F.col("row.doc_id").alias("doc_id"), sharding.text_size("row.text").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", sharding.shard_of("row.doc_id", shards + 1).alias("grown_shard"),
+    )
