@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqstats.llm import decontaminate, jaccard_join, language_id, pieces, quality, sharding, top_k
+from seqstats.llm import decontaminate, jaccard_join, language_id, language_model, main_text, pieces, quality, sharding, token_files, top_k
+from seqstats.llm.batches import saved
 from seqstats.plans.tables import table
 from seqstats.sources.paths import new_scratch
 
@@ -80,3 +81,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.col("row.doc_id").alias("doc_id"), sharding.text_size("row.text").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", sharding.shard_of("row.doc_id", shards + 1).alias("grown_shard"),
     )
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 chance of every document under a language model learned from six sevenths of them, and under token counts alone."""
+    docs = table(spark, folder, "documents").select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "text")
+    learned = docs.filter("not held_out")
+    counts = saved(language_model.token_counts(learned), "token-counts")
+    model = language_model.train(learned, counts)
+    found = language_model.score(docs, counts, model)
+    return found.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in token-id files of the whole table, read back from the files."""
+    docs = table(spark, folder, "documents")
+    tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
+    return token_files.index(token_files.write(docs, new_scratch(spark, "token-ids"), tokenizer, end_id=0))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
