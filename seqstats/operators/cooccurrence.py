@@ -14,9 +14,12 @@ windows are supported:
 total, and the relative frequency ``N(w,u) / N(w,*)``.  Results come as pair
 tables or as one map per item (a stripe).
 
-Scale notes: pairs are generated per row and counted with a partial (map-side)
-aggregation, so the shuffle carries at most one row per distinct pair and
-task, whatever the skew of items.  Row totals are aggregated from the counted
+Scale notes: a sequence is cut into blocks of ``BLOCK`` items, every ordered
+pair of blocks becomes one row, and these rows are spread over the tasks, which
+expand them into pairs.  An ordinary line is one block; a giant one is shared by
+many tasks.  Pairs are counted with a partial (map-side) aggregation, so the
+shuffle carries at most one row per distinct pair and task, whatever the skew
+of items.  Row totals are aggregated from the counted
 pairs and joined back; Spark's adaptive execution broadcasts them only when
 their measured size is below its threshold and uses a sort-merge join
 otherwise.  A stripe holds one item's distinct neighbors, so it is bounded by
@@ -34,10 +37,8 @@ REST_OF_LINE = "rest_of_line"
 UNTIL_REPEAT = "until_repeat"
 WINDOWS = (REST_OF_LINE, UNTIL_REPEAT)
 
-# Sequences longer than this are not expanded inside one row: they are counted
-# by the range-partitioned ordered counter (or joined to themselves, for the
-# pair listings), so a giant line is split over many tasks.
-LONG_SEQUENCE = 4096
+# Items per block.  One row of work expands into at most BLOCK * BLOCK pairs.
+BLOCK = 1024
 
 
 def _check_window(window: str) -> None:
@@ -49,88 +50,99 @@ def _keep(df: DataFrame, *names: str) -> list[str]:
     return [n for n in names if n in df.columns]
 
 
-def _tail() -> Column:
-    """Items after 0-based position ``pos`` (``slice`` is 1-based)."""
-    return F.slice("_items", F.col("pos") + 2, F.greatest(F.size("_items"), F.lit(1)))
+def _window_ends() -> Column:
+    """For every item of ``_all`` the position of its next occurrence, or the line length.
 
+    Sorting (item, position) puts the occurrences of an item side by side.
+    """
+    ordered = F.array_sort(F.transform("_all", lambda x, i: F.struct(x.alias("item"), i.alias("pos"))))
 
-def _window_items(window: str) -> Column:
-    tail = _tail()
-    if window == REST_OF_LINE:
-        return tail
-    stop = F.array_position(tail, F.col("item"))
-    length = F.when(stop > 0, stop - 1).otherwise(F.size(tail))
-    return F.slice(tail, 1, length.cast("int"))
+    def with_next(s: Column) -> Column:
+        def end(x: Column, k: Column) -> Column:
+            later = F.get(s, k + 1)
+            return F.struct(x["pos"].alias("pos"), F.when(later["item"] == x["item"], later["pos"]).otherwise(F.size("_all")).alias("end"))
 
+        return F.transform(F.array_sort(F.transform(s, end)), lambda x: x["end"])
 
-def occurrences(seqs: DataFrame, items: str = "items", keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
-    """One row per item occurrence: (keep..., _items, pos, item).
+    return _let(ordered, with_next)
 
-    NULL items are dropped first (positions count the remaining items) and a
-    NULL sequence has no occurrences.
-    """
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions; a fixed number, since few bytes here can mean much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _lines(seqs: DataFrame, items: str, keep: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
+    """(keep..., _all): the items without NULLs; a NULL sequence has none."""
     k = _keep(seqs, *keep)
-    return seqs.select(*k, F.array_compact(F.col(items)).alias("_items")).select(
-        *k, "_items", F.posexplode("_items").alias("pos", "item")
+    return seqs.select(*k, F.array_compact(F.col(items)).alias("_all")), k
+
+
+def _block_starts(first: Column | int = 0) -> Column:
+    start = F.lit(first) if isinstance(first, int) else first
+    return F.when(F.size("_all") > start, F.sequence(start, F.size("_all") - 1, F.lit(BLOCK)))
+
+
+def _windows(seqs: DataFrame, window: str, items: str, keep: tuple[str, ...]) -> DataFrame:
+    """(keep..., pos, item, _at, _part): per occurrence and block, the part of its window in that block.
+
+    ``_at`` is the position of the first item of ``_part``; parts may be empty.
+    """
+    _check_window(window)
+    lines, k = _lines(seqs, items, keep)
+    lines = lines.withColumn("_ends", _window_ends() if window == UNTIL_REPEAT else F.lit(None).cast("array<int>"))
+    firsts = lines.select(*k, "_all", "_ends", F.explode(_block_starts()).alias("_a"))
+    firsts = firsts.select(
+        *k, "_a", "_all", F.slice("_all", F.col("_a") + 1, F.lit(BLOCK)).alias("_first"),
+        F.slice("_ends", F.col("_a") + 1, F.lit(BLOCK)).alias("_ends"),
+    )
+    later = F.transform(_block_starts(F.col("_a")), lambda b: F.struct(b.alias("start"), F.slice("_all", b + 1, F.lit(BLOCK)).alias("items")))
+    blocks = _spread(firsts.select(*k, "_a", "_first", "_ends", F.explode(later).alias("_b")), "_a", "_b", "_first")
+    occ = blocks.select(*k, "_a", "_ends", "_b", F.posexplode("_first").alias("_i", "item"))
+    occ = occ.select(*k, (F.col("_a") + F.col("_i")).alias("pos"), "item", "_b", F.get("_ends", F.col("_i")).alias("_end"))
+    skip = F.greatest(F.col("pos") + 1 - F.col("_b.start"), F.lit(0))
+    stop = F.least(F.size("_b.items"), F.coalesce(F.col("_end") - F.col("_b.start"), F.lit(BLOCK)))
+    return occ.select(
+        *k, "pos", "item", (F.col("_b.start") + skip).alias("_at"),
+        F.slice("_b.items", skip + 1, F.greatest(stop - skip, F.lit(0))).alias("_part"),
     )
 
 
-def pairs(
-    seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", long_sequence: int | None = None
-) -> DataFrame:
+def pairs(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
     """Expand sequences into directed pairs: (file, offset, pos, npos, item, neighbor).
 
     Nothing is capped or sampled; a line of ``n`` items gives ``n(n-1)/2`` rows
-    under ``rest_of_line``.  Lines longer than ``long_sequence`` items are not
-    expanded inside one row: their items become rows that are joined to the
-    later items of the same line, a join that adaptive execution can split
-    when one line is huge.
+    under ``rest_of_line``.  NULL items are dropped first (positions count the
+    remaining items) and a NULL sequence has no pairs.
     """
-    _check_window(window)
-    limit = LONG_SEQUENCE if long_sequence is None else long_sequence
-    short = seqs.filter(F.size(F.col(items)) <= limit)
-    occ = occurrences(short, items)
-    k = _keep(occ, "file", "offset")
-    inline = occ.select(
-        *k, "pos", "item", F.posexplode(_window_items(window)).alias("_k", "neighbor")
-    ).select(*k, "pos", (F.col("pos") + 1 + F.col("_k")).alias("npos"), "item", "neighbor")
-    long_occ = occurrences(
-        seqs.filter(F.size(F.col(items)) > limit).withColumn("_line", F.monotonically_increasing_id()),
-        items,
-        keep=("file", "offset", "_line"),
-    ).drop("_items")
-    if window == UNTIL_REPEAT:
-        nxt = Window.partitionBy("_line", "item").orderBy("pos")
-        long_occ = long_occ.withColumn("_next", F.lead("pos").over(nxt))
-    a = long_occ.alias("a")
-    b = long_occ.select(F.col("_line"), F.col("pos").alias("npos"), F.col("item").alias("neighbor")).alias("b")
-    cond = (F.col("a._line") == F.col("b._line")) & (F.col("b.npos") > F.col("a.pos"))
-    if window == UNTIL_REPEAT:
-        cond = cond & (F.col("a._next").isNull() | (F.col("b.npos") < F.col("a._next")))
-    joined = a.join(b, cond).select(
-        *[F.col(f"a.{c}") for c in k], F.col("a.pos"), F.col("b.npos"), F.col("a.item"), F.col("b.neighbor")
-    )
-    return inline.unionByName(joined)
+    parts = _windows(seqs, window, items, ("file", "offset"))
+    k = _keep(parts, "file", "offset")
+    rows = parts.select(*k, "pos", "item", "_at", F.posexplode("_part").alias("_k", "neighbor"))
+    return rows.select(*k, "pos", (F.col("_at") + F.col("_k")).alias("npos"), "item", "neighbor")
 
 
-def pairs_rest_of_line(seqs: DataFrame, items: str = "items", long_sequence: int | None = None) -> DataFrame:
+def pairs_rest_of_line(seqs: DataFrame, items: str = "items") -> DataFrame:
     """All directed pairs of later items on the same line, self-pairs included."""
-    return pairs(seqs, REST_OF_LINE, items, long_sequence)
+    return pairs(seqs, REST_OF_LINE, items)
 
 
-def pairs_until_repeat(seqs: DataFrame, items: str = "items", long_sequence: int | None = None) -> DataFrame:
+def pairs_until_repeat(seqs: DataFrame, items: str = "items") -> DataFrame:
     """Directed pairs whose window ends before the next occurrence of the item."""
-    return pairs(seqs, UNTIL_REPEAT, items, long_sequence)
+    return pairs(seqs, UNTIL_REPEAT, items)
 
 
 def occurrence_stripes(seqs: DataFrame, items: str = "items") -> DataFrame:
     """Per occurrence, the histogram of later items on the line: (file, offset, pos, item, stripe).
 
-    The last item of a line gets an empty map.
+    The last item of a line gets an empty map.  Each block of occurrences
+    travels with the rest of its line, so a giant line is shared by many tasks.
     """
-    occ = occurrences(seqs, items)
-    k = _keep(occ, "file", "offset")
-    return occ.select(*k, "pos", "item", histogram(_tail()).alias("stripe"))
+    lines, k = _lines(seqs, items, ("file", "offset"))
+    blocks = lines.select(*k, "_all", F.explode(_block_starts()).alias("_a"))
+    rest = _spread(blocks.select(*k, "_a", F.slice("_all", F.col("_a") + 1, F.size("_all")).alias("_rest")), "_a", "_rest")
+    occ = rest.select(*k, "_a", "_rest", F.posexplode(F.slice("_rest", 1, BLOCK)).alias("_i", "item"))
+    tail = F.slice("_rest", F.col("_i") + 2, F.size("_rest"))
+    return occ.select(*k, (F.col("_a") + F.col("_i")).alias("pos"), "item", histogram(tail).alias("stripe"))
 
 
 def _let(value: Column, body) -> Column:
@@ -171,84 +183,30 @@ def pair_rows(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items",
     With ``with_items`` an occurrence whose window is empty also yields a row
     with a NULL neighbor, so every item of the sequences is represented.
     """
-    _check_window(window)
-    occ = occurrences(seqs, items, keep=())
     explode = F.explode_outer if with_items else F.explode
-    return occ.select("item", explode(_window_items(window)).alias("neighbor"))
-
-
-def _long_occurrences(seqs: DataFrame, items: str, long_sequence: int) -> DataFrame:
-    """One row per item of the sequences longer than ``long_sequence``: (_line, _pos, item)."""
-    return (
-        seqs.filter(F.size(F.col(items)) > long_sequence)
-        .select(F.monotonically_increasing_id().alias("_line"), F.array_compact(F.col(items)).alias("_items"))
-        .select("_line", F.posexplode("_items").alias("_pos", "item"))
-    )
-
+    return _windows(seqs, window, items, ()).select("item", explode("_part").alias("neighbor"))
 
-def _long_pair_counts(seqs: DataFrame, window: str, items: str, long_sequence: int) -> DataFrame:
-    """Pair counts of the long sequences, each counted as an ordered group: (item, neighbor, n)."""
-    from seqstats.operators import ordered
 
-    occ = _long_occurrences(seqs, items, long_sequence)
-    if window == REST_OF_LINE:
-        return ordered.ordered_pair_counts(occ, "_line", ["_pos"], "item")
-    return ordered.ordered_pair_counts_until_repeat(occ, "_line", ["_pos"], "item")
-
-
-def pair_counts(
-    seqs: DataFrame,
-    window: str = REST_OF_LINE,
-    items: str = "items",
-    with_items: bool = False,
-    long_sequence: int = LONG_SEQUENCE,
-) -> DataFrame:
+def pair_counts(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", with_items: bool = False) -> DataFrame:
     """Co-occurrence count matrix N(w,u): (item, neighbor, n).
 
     With ``with_items`` the result also holds (item, NULL) rows for items with
     an empty window somewhere; ``count_stripes`` and ``share_stripes`` ignore
-    their counts and use them only to keep such items.  Sequences with more
-    than ``long_sequence`` items are exploded to one row per item and counted
-    as ordered groups (see ``seqstats.operators.ordered``).
+    their counts and use them only to keep such items.
     """
-    short = seqs.filter(F.size(F.col(items)) <= long_sequence)
-    rows = pair_rows(short, window, items, with_items)
-    counts = rows.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
-    long_counts = _long_pair_counts(seqs, window, items, long_sequence)
-    parts = [counts, long_counts.select("item", "neighbor", "n")]
-    if with_items:
-        parts.append(
-            _long_occurrences(seqs, items, long_sequence)
-            .select("item", F.lit(None).cast("string").alias("neighbor"), F.lit(0).cast("bigint").alias("n"))
-            .distinct()
-        )
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return merged.groupBy("item", "neighbor").agg(F.sum("n").alias("n"))
+    return pair_rows(seqs, window, items, with_items).groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
 
 
-def item_marginals(
-    seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", long_sequence: int = LONG_SEQUENCE
-) -> DataFrame:
+def item_marginals(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
     """Row totals N(w,*): (item, total), items with at least one pair only.
 
-    Computed from window lengths, without generating the pairs: under
-    ``rest_of_line`` an item at position ``i`` of a ``k``-item line adds
-    ``k-1-i``.  Under ``until_repeat`` a line longer than ``long_sequence`` is
-    counted as an ordered group instead, since finding each window's end is
-    quadratic in the line length.
+    Computed from window lengths, without generating the pairs.
     """
     _check_window(window)
-    if window == REST_OF_LINE:
-        occ = occurrences(seqs, items, keep=())
-        widths = occ.select("item", (F.size("_items") - 1 - F.col("pos")).cast("bigint").alias("_w"))
-    else:
-        short = seqs.filter(F.size(F.col(items)) <= long_sequence)
-        occ = occurrences(short, items, keep=())
-        widths = occ.select("item", F.size(_window_items(window)).cast("bigint").alias("_w"))
-        long_counts = _long_pair_counts(seqs, window, items, long_sequence)
-        widths = widths.unionByName(long_counts.select("item", F.col("n").alias("_w")))
+    lines, _ = _lines(seqs, items, ())
+    ends = _window_ends() if window == UNTIL_REPEAT else F.array_repeat(F.size("_all"), F.size("_all"))
+    occ = lines.select("_all", ends.alias("_ends")).select(F.posexplode(F.arrays_zip("_all", "_ends")).alias("pos", "_x"))
+    widths = occ.select(F.col("_x._all").alias("item"), (F.col("_x._ends") - 1 - F.col("pos")).cast("bigint").alias("_w"))
     return widths.groupBy("item").agg(F.sum("_w").alias("total")).filter(F.col("total") > 0)
 
 
@@ -325,11 +283,9 @@ def pair_relative_freq(seqs: DataFrame, window: str = REST_OF_LINE, items: str =
     return relative_pairs(pair_counts(seqs, window, items))
 
 
-def stripe_relative_freq(
-    seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", long_sequence: int = LONG_SEQUENCE
-) -> DataFrame:
+def stripe_relative_freq(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
     """Directed co-occurrence shares as one double map per item; every item present."""
-    return share_stripes(pair_counts(seqs, window, items, with_items=True, long_sequence=long_sequence))
+    return share_stripes(pair_counts(seqs, window, items, with_items=True))
 
 
 def hybrid_relative_freq(seqs: DataFrame, items: str = "items") -> DataFrame:

@@ -27,13 +27,16 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqstats.sources.paths import scratch_root
+
 # The per-partition pass runs in executor Python workers; shipping this module's
 # code by value means executors need numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,6 +44,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rows per chunk of the in-partition pass: pairs inside a chunk are enumerated
 # (fewer than CHUNK per row); a longer group enters later chunks as count vectors.
 CHUNK = 256
+# Item combinations held at once, whatever the number of distinct items.
+SLICE = 1 << 20
+# Ways in which the pairs of one group and partition boundary are shared out.
+SALTS = 32
 
 
 def ordered_base(events: DataFrame, group: str, order: Sequence[str], item: str) -> DataFrame:
@@ -61,15 +68,22 @@ def _as_dict(vec: np.ndarray, vocab: list[str]) -> dict[str, int]:
     return {vocab[i]: int(vec[i]) for i in np.nonzero(vec)[0]}
 
 
-def _outer_keys(left: np.ndarray, right: np.ndarray, n_vocab: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pair keys and weights for every (w, u) with counts left[w] > 0 and right[u] > 0."""
+PairSlices = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+def _combinations(left: np.ndarray, right: np.ndarray, n_vocab: int) -> PairSlices:
+    """Pair keys (w*V+u) and weights for every (w, u) with counts left[w] > 0 and right[u] > 0, in slices."""
     w_idx, u_idx = np.nonzero(left)[0], np.nonzero(right)[0]
-    keys = (w_idx[:, None] * n_vocab + u_idx[None, :]).ravel()
-    return keys, (left[w_idx][:, None] * right[u_idx][None, :]).ravel()
+    if not len(u_idx):
+        return
+    rows = max(SLICE // len(u_idx), 1)
+    for start in range(0, len(w_idx), rows):
+        w = w_idx[start : start + rows]
+        yield (w[:, None] * n_vocab + u_idx[None, :]).ravel(), (left[w][:, None] * right[u_idx][None, :]).ravel()
 
 
-def _batch_keys(codes: np.ndarray, change: np.ndarray, n_vocab: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Pair keys (w*V+u) and weights for all pairs i < j of equal group inside one batch."""
+def _batch_pairs(codes: np.ndarray, change: np.ndarray, n_vocab: int) -> PairSlices:
+    """Pair keys and weights for all pairs i < j of equal group inside one batch, in slices."""
     n = len(codes)
     group_start = np.flatnonzero(change)
     gid = np.cumsum(change) - 1
@@ -78,21 +92,41 @@ def _batch_keys(codes: np.ndarray, change: np.ndarray, n_vocab: int) -> tuple[li
     cid = np.cumsum(chunk_start) - 1
     chunk_bounds = np.append(np.flatnonzero(chunk_start), n)
     later = chunk_bounds[cid + 1] - np.arange(n) - 1
-    first = np.repeat(np.arange(n), later)
-    offset = np.arange(len(first)) - np.repeat(np.cumsum(later) - later, later)
-    keys = [codes[first].astype(np.int64) * n_vocab + codes[first + 1 + offset]]
-    weights = [np.ones(len(first), dtype=np.int64)]
+    for lo in range(0, n, SLICE // CHUNK):
+        part = later[lo : lo + SLICE // CHUNK]
+        first = np.repeat(np.arange(lo, lo + len(part)), part)
+        offset = np.arange(len(first)) - np.repeat(np.cumsum(part) - part, part)
+        yield codes[first].astype(np.int64) * n_vocab + codes[first + 1 + offset], np.ones(len(first), dtype=np.int64)
     sizes = np.diff(np.append(group_start, n))
     for g in np.flatnonzero(sizes > CHUNK):
         lo, hi = group_start[g], group_start[g] + sizes[g]
         running = np.bincount(codes[lo : lo + CHUNK], minlength=n_vocab)
         for c in range(lo + CHUNK, hi, CHUNK):
             counts = np.bincount(codes[c : min(c + CHUNK, hi)], minlength=n_vocab)
-            k, w = _outer_keys(running, counts, n_vocab)
-            keys.append(k)
-            weights.append(w)
+            yield from _combinations(running, counts, n_vocab)
             running += counts
-    return keys, weights
+
+
+def _summed(slices: PairSlices) -> PairSlices:
+    """Add up equal keys over as many slices as fit in SLICE combinations."""
+    keys: list[np.ndarray] = []
+    weights: list[np.ndarray] = []
+    for k, w in slices:
+        keys.append(k)
+        weights.append(w)
+        if sum(map(len, keys)) >= SLICE:
+            found, pos = np.unique(np.concatenate(keys), return_inverse=True)
+            total = np.zeros(len(found), dtype=np.int64)
+            np.add.at(total, pos, np.concatenate(weights))
+            keys, weights = [found], [total]
+            if len(found) > SLICE // 2:
+                yield found, total
+                keys, weights = [], []
+    if keys:
+        found, pos = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.zeros(len(found), dtype=np.int64)
+        np.add.at(total, pos, np.concatenate(weights))
+        yield found, total
 
 
 def _partition_counter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,8 +147,8 @@ def _partition_counter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             continue
         seg = int(pdf["_seg"].iloc[0])
         g = pdf["_g"].to_numpy()
-        uniq, inv = np.unique(pdf["_t"].to_numpy(dtype=object).astype(str), return_inverse=True)
-        vocab = [str(v) for v in uniq]
+        inv, uniq = pd.factorize(pdf["_t"].to_numpy(dtype=object))
+        vocab = list(uniq)
         index = {v: i for i, v in enumerate(vocab)}
         for key in cur_counts:
             if key not in index:
@@ -126,7 +160,7 @@ def _partition_counter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         change = np.empty(len(g), dtype=bool)
         change[0] = True
         change[1:] = g[1:] != g[:-1]
-        keys, weights = _batch_keys(inv, change, n_vocab)
+        found = [_batch_pairs(inv, change, n_vocab)]
         head_end = np.flatnonzero(change)[1] if change.sum() > 1 else len(g)
         head = np.bincount(inv[:head_end], minlength=n_vocab)
         if g[0] == first_g:
@@ -136,28 +170,23 @@ def _partition_counter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         if cur_g is not None and g[0] == cur_g:
             for key, cnt in cur_counts.items():
                 carried[index[key]] = cnt
-            k, w = _outer_keys(carried, head, n_vocab)
-            keys.append(k)
-            weights.append(w)
+            found.append(_combinations(carried, head, n_vocab))
         tail_start = np.flatnonzero(change)[-1]
         tail = np.bincount(inv[tail_start:], minlength=n_vocab)
         if tail_start == 0 and cur_g is not None and g[0] == cur_g:
             tail = tail + carried
         cur_g = g[-1]
         cur_counts = _as_dict(tail, vocab)
-        k = np.concatenate(keys)
-        if len(k):
-            uk, pos = np.unique(k, return_inverse=True)
-            tot = np.bincount(pos, weights=np.concatenate(weights)).astype(np.int64)
-            names = np.array(vocab, dtype=object)
+        names = np.array(vocab, dtype=object)
+        for keys, totals in _summed(chain.from_iterable(found)):
             yield pd.DataFrame(
                 {
-                    "kind": np.zeros(len(uk), dtype=np.int32),
-                    "g": pd.Series([None] * len(uk), dtype=object),
-                    "seg": np.full(len(uk), seg, dtype=np.int32),
-                    "item": names[uk // n_vocab],
-                    "neighbor": names[uk % n_vocab],
-                    "n": tot,
+                    "kind": np.zeros(len(keys), dtype=np.int32),
+                    "g": pd.Series([None] * len(keys), dtype=object),
+                    "seg": np.full(len(keys), seg, dtype=np.int32),
+                    "item": names[keys // n_vocab],
+                    "neighbor": names[keys % n_vocab],
+                    "n": totals,
                 }
             )
     if not seen:
@@ -198,10 +227,10 @@ def ordered_pair_counts(
         _partition_counter,
         schema=f"kind int, g {gtype}, seg int, item string, neighbor string, n bigint",
     )
-    # The pass output (pairs per partition, boundary counts) is small and is read
-    # by several joins below; keeping it lets the pass run once.  A lost block is
-    # recomputed from the same range bounds and gives the same rows.
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    # Several joins below read this, so it is summed and kept in the shared checkpoint folder.
+    scratch_root(spark)
+    whole = F.when(F.col("kind") == 1, F.col("seg"))
+    out = out.groupBy("kind", "g", whole.alias("seg"), "item", "neighbor").agg(F.sum("n").alias("n")).checkpoint()
     inner = out.filter(F.col("kind") == 0).select("item", "neighbor", "n")
     bounds = out.filter(F.col("kind") == 1).select("g", "seg", "item", "n")
     spanning = bounds.groupBy("g").agg(F.countDistinct("seg").alias("_s")).filter(F.col("_s") > 1).select("g")
@@ -212,9 +241,13 @@ def ordered_pair_counts(
     )
     before = Window.partitionBy("g", "w").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
     prefix = counted.select("g", "seg", "w", F.coalesce(F.sum("c").over(before), F.lit(0)).alias("p"))
+    # Few rows can make very many pairs here, so both sides are cut by the later item.
+    salt = F.pmod(F.xxhash64("u"), F.lit(SALTS)).cast("int").alias("salt")
+    later = b.select("g", "seg", F.col("item").alias("u"), F.col("n").alias("c")).select("*", salt)
     cross = (
         prefix.filter(F.col("p") > 0)
-        .join(b.select("g", "seg", F.col("item").alias("u"), F.col("n").alias("c")), ["g", "seg"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .join(later, ["g", "seg", "salt"])
         .select(F.col("w").alias("item"), F.col("u").alias("neighbor"), (F.col("p") * F.col("c")).alias("n"))
     )
     return inner.unionByName(cross).groupBy("item", "neighbor").agg(F.sum("n").alias("n"))

@@ -1,3 +1,7 @@
+import shutil
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -119,8 +123,6 @@ def test_counts_match_brute_force(spark, lines):
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(line(), max_size=6))
 def test_occurrence_stripes_match_brute_force(spark, lines):
-    from collections import Counter
-
     rows = co.occurrence_stripes(text.split_sequences(lines_df(spark, lines))).collect()
     got = {(r.offset, r.pos): (r.item, r.stripe) for r in rows}
     want = {}
@@ -131,25 +133,40 @@ def test_occurrence_stripes_match_brute_force(spark, lines):
     assert got == want
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(line(), min_size=1, max_size=6))
-def test_long_lines_take_the_ordered_path(spark, lines):
-    lines = lines + [" ".join(["a", "b", "a", "c", "", "b"] * 7), "x y x"]
+def test_lines_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(co, "BLOCK", 3)
+    lines = ["", " ", "x y x", "a", "a b c", "a b c d", "a b a b a b a", " ".join(["a", "b", "a", "c", "", "b"] * 7)]
     seqs = text.split_sequences(lines_df(spark, lines))
     parsed = [brute.fields(x) for x in lines]
     for window in co.WINDOWS:
-        got = {(r.item, r.neighbor): r.n for r in co.pair_counts(seqs, window, long_sequence=3).collect()}
+        got = {(r.item, r.neighbor): r.n for r in co.pair_counts(seqs, window).collect()}
         want = brute.pair_counts(parsed, window)
         assert got == want
-        rows = sorted((r.offset, r.pos, r.npos, r.item, r.neighbor) for r in co.pairs(seqs, window, long_sequence=3).collect())
+        rows = sorted((r.offset, r.pos, r.npos, r.item, r.neighbor) for r in co.pairs(seqs, window).collect())
         assert rows == sorted((k, *p) for k, items in enumerate(parsed) for p in brute.pairs(items, window))
-        marg = {r.item: r.total for r in co.item_marginals(seqs, window, long_sequence=3).collect()}
-        totals = {}
+        totals = Counter()
         for (w, _), n in want.items():
-            totals[w] = totals.get(w, 0) + n
-        assert marg == totals
-    stripes = {r.item: r.stripe for r in co.stripe_relative_freq(seqs, long_sequence=3).collect()}
-    assert set(stripes) == {i for items in parsed for i in items}
+            totals[w] += n
+        assert {r.item: r.total for r in co.item_marginals(seqs, window).collect()} == dict(totals)
+    assert {r.item for r in co.stripe_relative_freq(seqs).collect()} == {i for items in parsed for i in items}
+    stripes = {(r.offset, r.pos): r.stripe for r in co.occurrence_stripes(seqs).collect()}
+    assert stripes == {(k, i): dict(Counter(items[i + 1 :])) for k, items in enumerate(parsed) for i in range(len(items))}
+
+
+def test_one_scan_and_current_files(spark, scratch):
+    long_line = " ".join(f"i{k % 70}" for k in range(4500))
+    lines_df(spark, ["a b", long_line]).write.parquet(f"{scratch}/lines")
+
+    def counts():
+        return co.pair_counts(text.split_sequences(spark.read.parquet(f"{scratch}/lines")))
+
+    assert counts()._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    before = {(r.item, r.neighbor): r.n for r in counts().collect()}
+    lines_df(spark, [long_line]).write.parquet(f"{scratch}/more")
+    for part in Path(scratch, "more").glob("*.parquet"):  # a file that arrives from elsewhere
+        shutil.copy(part, Path(scratch, "lines", f"new-{part.name}"))
+    after = {(r.item, r.neighbor): r.n for r in counts().collect()}
+    assert after == {p: n if p == ("a", "b") else 2 * n for p, n in before.items()}
 
 
 def test_null_lines_and_items_contribute_nothing(spark):

@@ -1,6 +1,9 @@
 import random
+import shutil
 from collections import Counter
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from seqstats.operators import ordered
@@ -70,3 +73,32 @@ def test_rows_without_item_are_ignored(spark):
     df = spark.createDataFrame(rows, "g long, ts long, eid long, t string")
     got = {(r.item, r.neighbor): r.n for r in ordered.ordered_pair_counts(df, "g", ["ts", "eid", "t"], "t").collect()}
     assert got == {("a", "b"): 1}
+
+
+def test_items_compare_byte_for_byte(spark):
+    rows = [(1, 0, 0, "a"), (1, 1, 0, "a\0"), (1, 2, 0, "a")]
+    df = spark.createDataFrame(rows, "g long, ts long, eid long, t string")
+    got = {(r.item, r.neighbor): r.n for r in ordered.ordered_pair_counts(df, "g", ["ts"], "t").collect()}
+    assert got == {("a", "a\0"): 1, ("a", "a"): 1, ("a\0", "a"): 1}
+
+
+def test_many_distinct_items_come_in_slices():
+    n = 6000
+    batch = pd.DataFrame({"_g": [1] * n, "_t": [f"i{k}" for k in range(n)], "_seg": [0] * n})
+    sizes = [len(part) for part in ordered._partition_counter(iter([batch]))]
+    assert sum(sizes) == n * (n - 1) // 2 + n
+    assert max(sizes) <= 3 * ordered.SLICE
+
+
+def test_reads_files_that_arrived_since(spark, scratch):
+    kind = "g long, ts long, t string"
+    spark.createDataFrame([(1, 0, "a"), (1, 1, "b")], kind).write.parquet(f"{scratch}/events")
+
+    def counts():
+        return {(r.item, r.neighbor): r.n for r in ordered.ordered_pair_counts(spark.read.parquet(f"{scratch}/events"), "g", ["ts"], "t").collect()}
+
+    assert counts() == {("a", "b"): 1}
+    spark.createDataFrame([(2, 0, "a"), (2, 1, "b")], kind).write.parquet(f"{scratch}/more")
+    for part in Path(scratch, "more").glob("*.parquet"):  # a file that arrives from elsewhere
+        shutil.copy(part, Path(scratch, "events", f"new-{part.name}"))
+    assert counts() == {("a", "b"): 2}
