@@ -126,13 +126,14 @@ def readings_table(lines: DataFrame, line: str = "line") -> DataFrame:
 
     Blank lines are skipped.  The year is the first comma piece, unchanged;
     the temperature is the second piece as a strict integer and further pieces
-    are ignored.  Any other line makes the query fail, quoting the line.
+    are ignored.  Any other line makes every action fail, quoting the line: the
+    check is a filter, which Spark keeps even when ``temp`` is not used.
     """
     p = _reading_pieces(lines, line)
     keep = _keep(p, "file", "offset")
     temp = strict_int(F.get("_p", 1))
-    bad = F.raise_error(F.concat(F.lit("malformed reading line: "), F.to_json(F.array(F.col("line")))))
-    return p.select(*keep, F.get("_p", 0).alias("year"), F.coalesce(temp, bad).alias("temp"))
+    bad = F.raise_error(F.concat(F.lit("malformed reading line: "), F.col("line")))
+    return p.filter(F.coalesce(temp, bad).isNotNull()).select(*keep, F.get("_p", 0).alias("year"), temp.alias("temp"))
 
 
 def readings_validate(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -150,14 +151,19 @@ def valid_readings(lines: DataFrame, line: str = "line") -> DataFrame:
     return p.filter(temp.isNotNull()).select(*keep, F.get("_p", 0).alias("year"), temp.alias("temp"))
 
 
-def exact_float_ratio(num, den):
-    """num / den rounded once to the nearest float.
+def exact_float_ratio(num: Column, den: Column) -> Column:
+    """num / den of two bigints, rounded once to the nearest float whatever their size.
 
-    Dividing as decimals keeps 18 fractional digits, so the only rounding that
-    matters is the final one to single precision (a double quotient would be
-    rounded twice).
+    The numerator is scaled so that the whole quotient has at least 17 digits.
+    One more digit tells whether a remainder is left, so that a quotient just
+    above the middle of two floats is not taken for the middle.
     """
-    return (num.cast("decimal(20,0)") / den.cast("decimal(20,0)")).cast("float")
+    zeros = F.greatest(17 + F.length(den.cast("string")) - F.length(num.cast("string")), F.lit(0))
+    scaled = F.concat(num.cast("string"), F.repeat(F.lit("0"), zeros)).cast("decimal(38,0)")
+    whole = den.cast("decimal(38,0)")
+    rest = scaled % whole
+    digits = ((scaled - rest) / whole).cast("decimal(38,0)").cast("string")
+    return F.concat(digits, F.when(rest == 0, "0").otherwise("1"), F.lit("E-"), (zeros + 1).cast("string")).cast("float")
 
 
 def avg_temp_by_year(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each job reads every file under ``input_path`` (``scan_text_lines``), computes
 its result with the operators, cuts the lineage with a reliable checkpoint so
 the result is computed once, writes sorted text to ``output_path`` and
 returns the typed result.  All jobs except the plain word count replace a
-previous output and refuse an output path that equals or contains the input.
+previous output; all refuse an output path that overlaps the input.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ def _lines(spark: SparkSession, input_path: str, with_file: bool = False) -> Dat
 
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Token counts, ``word<TAB>n``; fails without writing when the output exists."""
+    check_output_path(spark, output_path, [input_path])
     result = text.word_count(_lines(spark, input_path)).checkpoint()
-    sinks.write_key_value_text(result, output_path, "word", "n", "int", replace=False)
+    sinks.write_key_value_text(result, output_path, "word", "n", "int", replace=False, inputs=[input_path])
     return result
 
 

@@ -35,30 +35,43 @@ def contains(outer: str, inner: str) -> bool:
 
 
 def check_output_path(spark: SparkSession, output: str, inputs: list[str]) -> str:
-    """Refuse an output path that equals or contains one of the inputs.
+    """Refuse an output path that equals, contains or lies inside one of the inputs.
 
-    Overwriting such a path would delete the input before it is read.
-    Returns the qualified output path.
+    Replacing such a path would take the input away before it is read, or
+    leave an output that the next run reads as input.  Returns the qualified
+    output path.
     """
     out = qualify(spark, output)
     for path in inputs:
         src = qualify(spark, path)
         if contains(out, src):
             raise ValueError(f"output path {output!r} equals or contains input path {path!r}")
+        if contains(src, out):
+            raise ValueError(f"output path {output!r} lies inside input path {path!r}")
     return out
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a folder another name on the same file system."""
+    fs, source = _hadoop_path(spark, old)
+    if not fs.rename(source, _hadoop_path(spark, new)[1]):
+        raise OSError(f"could not rename {old!r} to {new!r}")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the session's warehouse
-    directory (shared storage on a cluster) becomes the checkpoint folder.
+    A session on one machine that names none uses a folder under its warehouse
+    directory.  On a cluster that folder could be local to each machine, so
+    the setting is required there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_seqstats_checkpoints"
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_seqstats_checkpoints"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -8,11 +8,13 @@ output folder concatenate in that order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqstats.functions.numbers import double_text, float_text
-from seqstats.sources.paths import check_output_path, exists
+from seqstats.sources.paths import check_output_path, exists, rename
 
 
 def value_text(c: Column, kind: str) -> Column:
@@ -36,36 +38,44 @@ def sort_by_key(df: DataFrame, *keys: str, single_file: bool = False) -> DataFra
     return df.orderBy(*keys)
 
 
-# Folder written inside every replaceable output; readers skip names starting with "_".
+# Folder written inside every output; readers skip names starting with "_".
 OUTPUT_MARK = "_seqstats_output"
 
 
-def replace_output(lines: DataFrame, path: str, inputs: list[str]) -> None:
-    """Write a one-column text table to ``path``, replacing a previous output.
+def publish(lines: DataFrame, path: str, inputs: list[str], replace: bool) -> None:
+    """Write a one-column text table and its mark beside ``path``, then rename the finished folder to ``path``.
 
-    Refuses a ``path`` that equals or contains one of ``inputs`` (overwriting it
-    would delete the input before it is read) and an existing ``path`` that is
-    not an earlier output of these writers (it carries no output mark), so
-    nothing but an earlier result is ever replaced.
+    Readers see the previous output until the new one is complete, and a run
+    that stops early leaves ``path`` as it was.  A previous output is kept beside
+    ``path`` under a name ending in ``.replaced-<id>``; removing it is left to
+    the owner.  Refuses a ``path`` that overlaps one of ``inputs`` and an existing
+    ``path`` that is no earlier output of these writers or is not to be replaced.
     """
     spark = lines.sparkSession
     check_output_path(spark, path, inputs)
-    if exists(spark, path) and not exists(spark, f"{path.rstrip('/')}/{OUTPUT_MARK}"):
-        raise ValueError(f"refusing to replace {path!r}: it holds no earlier output of these jobs")
-    lines.write.mode("overwrite").text(path)
-    spark.createDataFrame([("seqstats output",)], "value string").write.mode("errorifexists").text(
-        f"{path.rstrip('/')}/{OUTPUT_MARK}"
-    )
+    path, run = path.rstrip("/"), uuid.uuid4().hex
+    if exists(spark, path):
+        if not replace:
+            raise FileExistsError(f"output path {path!r} already exists")
+        if not exists(spark, f"{path}/{OUTPUT_MARK}"):
+            raise ValueError(f"refusing to replace {path!r}: it holds no earlier output of these jobs")
+    fresh = f"{path}.new-{run}"
+    lines.write.mode("errorifexists").text(fresh)
+    spark.createDataFrame([("seqstats output",)], "value string").write.text(f"{fresh}/{OUTPUT_MARK}")
+    if replace and exists(spark, path):
+        rename(spark, path, f"{path}.replaced-{run}")
+    rename(spark, fresh, path)
+
+
+def replace_output(lines: DataFrame, path: str, inputs: list[str]) -> None:
+    """Write a one-column text table to ``path`` in place of a previous output."""
+    publish(lines, path, inputs, replace=True)
 
 
 def _write_lines(
     df: DataFrame, line: Column, keys: list[str], path: str, replace: bool, inputs: list[str] | None
 ) -> None:
-    ordered = sort_by_key(df, *keys).select(line.alias("value"))
-    if replace:
-        replace_output(ordered, path, inputs or [])
-    else:
-        ordered.write.mode("errorifexists").text(path)
+    publish(sort_by_key(df, *keys).select(line.alias("value")), path, inputs or [], replace)
 
 
 def write_key_value_text(
@@ -148,6 +158,6 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.select(
         "_file", "_start", "_first", F.coalesce(F.sum("_rows").over(ordered), F.lit(0)).alias("_before")
     )
-    return raw.join(F.broadcast(splits), ["_file", "_start"]).select(
+    return raw.join(splits, ["_file", "_start"]).select(
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"
     )

@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seqstats.functions.tokens import words
 from seqstats.operators import averages, cooccurrence, text
+from seqstats.sources.paths import exists
 
 LINE_SCHEMA = StructType(
     [
@@ -65,7 +66,9 @@ def run_to_store(aggregated: DataFrame, store: str, checkpoint: str, available_n
 
 
 def read_latest(spark: SparkSession, store: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Latest value of every key over all batches written by ``run_to_store``."""
+    """Latest value of every key over all batches written by ``run_to_store``; no rows before the first batch."""
+    if not exists(spark, store):
+        return spark.createDataFrame([], ", ".join([f"{k} string" for k in keys] + [f"{v} bigint" for v in values]))
     log = spark.read.parquet(store)
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch")).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

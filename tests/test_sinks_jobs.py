@@ -149,3 +149,26 @@ def test_replacing_job_refuses_a_folder_it_did_not_write(spark, scratch):
     with pytest.raises(ValueError, match="no earlier output"):
         jobs.host_avg_bytes_job(spark, src, foreign)
     assert open(os.path.join(foreign, "keep.txt")).read() == "precious\n"
+
+
+def test_rerun_with_other_input_replaces_the_output(spark, scratch):
+    first = write_files(os.path.join(scratch, "one"), {"x": ["a b", "a"]})
+    second = write_files(os.path.join(scratch, "two"), {"x": ["c"]})
+    out = os.path.join(scratch, "out")
+    jobs.word_count_job(spark, first, out)
+    with pytest.raises(FileExistsError):
+        jobs.word_count_job(spark, second, out)
+    assert read_output(out) == ["a\t2", "b\t1"]
+    # Left behind by a run that was stopped before it renamed its folder.
+    write_files(f"{out}.new-0", {"part-0": ["half"]})
+    jobs.word_count_split_job(spark, second, out)
+    assert read_output(out) == ["c\t1"]
+    jobs.word_count_split_job(spark, first, out)
+    assert read_output(out) == ["a\t2", "b\t1"]
+
+
+def test_refuses_an_output_inside_the_input(spark, scratch):
+    src = write_files(os.path.join(scratch, "in"), {"x": ["a b"]})
+    for job in (jobs.word_count_job, jobs.word_count_split_job):
+        with pytest.raises(ValueError, match="inside"):
+            job(spark, src, os.path.join(src, "out"))

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from seqstats.operators import averages, cooccurrence, text
@@ -61,3 +62,29 @@ def test_stripe_and_host_upserts_equal_full_results(spark, scratch):
     upsert.host_partials_upsert(spark, log.filter(F.col("file") == "b"), hstore)
     got = {r.host: r.mean for r in upsert.host_partials_upsert(spark, log, hstore).collect()}
     assert got == {"192.0.2.1": 50.0, "a.example.com": 0.0, "b.example.com": 7.0}
+
+
+def test_streams_without_files_give_empty_tables(spark, scratch):
+    os.makedirs(os.path.join(scratch, "src"))
+    for name, columns in (("word_count_stream", ["word", "n"]), ("pair_relative_freq_stream", ["item", "neighbor", "rel_freq"])):
+        got = getattr(counts, name)(spark, os.path.join(scratch, "src"), os.path.join(scratch, name), os.path.join(scratch, f"{name}-c"))
+        assert got.columns == columns and got.count() == 0
+
+
+def test_upsert_stopped_before_its_commit_is_repeated(spark, scratch, monkeypatch):
+    rows = lines_df(spark, ["a b"], "f1").unionAll(lines_df(spark, ["b"], "f2"))
+    store = os.path.join(scratch, "wc")
+    upsert.word_count_upsert(spark, rows.filter("file = 'f1'"), store)
+    real = type(spark).createDataFrame
+
+    def stop(self, data, schema=None, **kwargs):
+        if schema == "run string":  # the commit record
+            raise KeyboardInterrupt
+        return real(self, data, schema, **kwargs)
+
+    monkeypatch.setattr(type(spark), "createDataFrame", stop)
+    with pytest.raises(KeyboardInterrupt):
+        upsert.word_count_upsert(spark, rows, store)
+    monkeypatch.undo()
+    assert {r.word: r.n for r in upsert.read_store(spark, store).collect()} == {"a": 1, "b": 1}
+    assert {r.word: r.n for r in upsert.word_count_upsert(spark, rows, store).collect()} == {"a": 1, "b": 2}

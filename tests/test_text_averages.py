@@ -1,4 +1,8 @@
+from fractions import Fraction
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seqstats.operators import averages, text
 from tests.conftest import lines_df
@@ -129,3 +133,23 @@ def test_status_parsing(spark):
     assert ("42", None, 42) in got and ("", None, 0) in got and ("h", None, 9) in got
     means = {(r.host, r.status): (r.n, r.avg_bytes) for r in averages.avg_bytes_by_host_status(averages.access_log_status(df)).collect()}
     assert means[("192.0.2.1", 200)] == (1, 100.0) and means[("192.0.2.1", 304)] == (1, 0.0)
+
+
+def test_every_action_fails_on_a_malformed_reading(spark):
+    readings = averages.readings_table(lines_df(spark, ["1990,1", '19"90,\tx']))
+    for action in (readings.count, readings.select("year").collect):
+        with pytest.raises(Exception, match='malformed reading line: 19"90,\tx'):
+            action()
+
+
+def test_ratios_are_the_nearest_float(spark):
+    cases = [(1, 3), (1, 3 * 10**12), (1, 3 * 10**18), (2**63 - 1, 1), (2**63 - 1, 3), (0, 7), (-58, 3), (1, 1), (16777217 * 10**9 + 1, 10**9), (16777217, 1), (10**18, 7)]
+    df = spark.createDataFrame(cases, "a bigint, b bigint")
+    got = [r[0] for r in df.select(averages.exact_float_ratio(F.col("a"), F.col("b"))).collect()]
+
+    def nearest(a, b):
+        guess = np.float32(a / b)
+        near = [np.nextafter(guess, np.float32(s)) for s in (-np.inf, np.inf)] + [guess]
+        return min(near, key=lambda x: (abs(Fraction(float(x)) - Fraction(a, b)), int(x.view(np.int32)) & 1))
+
+    assert got == [float(nearest(a, b)) for a, b in cases]
