@@ -160,12 +160,15 @@ def _possible(n_a, at_a, n_b, at_b):
 
 
 def _hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
-    """For each document the hub it shares most grams with; the hub of a gram is its document with the smallest hash.
+    """For each document the hub it shares most grams with.
 
-    Weak candidates are left to the last turn, which misses none.
+    The hub of a gram is first its most central document, the one with the
+    fewest grams of its own: edited copies differ less from their original than
+    from each other.  Later turns try others, by hash.  Weak candidates are left
+    to the last turn, which misses none.
     """
-    row = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "group", "n")
-    hubs = placed.groupBy("gram").agg(F.min(row).alias("hub"))
+    order = F.xxhash64("id", F.lit(turn)).cast("double") if turn else F.col("central")
+    hubs = placed.groupBy("gram").agg(F.max(F.struct(order.alias("order"), "id", "group", "n")).alias("hub"))
     near = placed.join(hubs, "gram").filter(F.col("group") != F.col("hub.group"))
     votes = near.groupBy(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")).count()
     best = Window.partitionBy("b").orderBy(F.desc("count"), "a")
@@ -201,7 +204,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     grams = heads.select("id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("docs")).filter("docs > 1").select("gram")
     grams = saved(grams.join(shared, "gram"), "shared-grams")
-    groups = grams.select("id", F.col("id").alias("group")).distinct().checkpoint()
+    central = (F.count("*") / _prefix(F.first("n"))).alias("central")
+    groups = grams.groupBy("id").agg(central).withColumn("group", F.col("id")).checkpoint()
     links = None
     for turn in range(STAR_TURNS + 1):
         placed = grams.join(groups, "id")
@@ -211,7 +215,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         found = _links(pairs, texts).checkpoint()
         links = found if links is None else links.union(found)
         merged = connected(links)
-        groups = groups.select("id").join(merged, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("group")).checkpoint()
+        groups = groups.drop("group").join(merged, F.col("id") == F.col("node"), "left").select("id", "central", F.coalesce("component", "id").alias("group")).checkpoint()
 
-    ends = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("id", F.coalesce("group", "rep").alias("component"))
+    ends = members.join(groups.select(F.col("id").alias("rep"), "group"), "rep", "left").select("id", F.coalesce("group", "rep").alias("component"))
     return sets.join(ends, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
