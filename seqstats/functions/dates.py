@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 CLF_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
+def log_time(line: Column | str) -> Column:
+    """Instant of a log line's bracketed time; NULL when there is none."""
+    c = F.col(line) if isinstance(line, str) else line
+    return F.try_to_timestamp(F.regexp_extract(c, r"\[([^\]]*)\]", 1), F.lit(CLF_TIME))
+
+
 def log_day(line: Column | str) -> Column:
     """UTC calendar date of a log line's bracketed time; NULL when there is none.
 
     The date is derived from the instant (epoch seconds), so it does not depend
     on the session time zone.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    stamp = F.try_to_timestamp(F.regexp_extract(c, r"\[([^\]]*)\]", 1), F.lit(CLF_TIME))
-    return F.date_from_unix_date(F.floor(F.unix_seconds(stamp) / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(log_time(line)) / 86400).cast("int"))

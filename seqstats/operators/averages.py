@@ -19,25 +19,24 @@ def _keep(df: DataFrame, *names: str) -> list[str]:
     return [n for n in names if n in df.columns]
 
 
-def _log_fields(lines: DataFrame, line: str, with_day: bool = False) -> DataFrame:
-    keep = _keep(lines, "file", "offset")
+def _log_fields(lines: DataFrame, line: str, with_day: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
+    keep = _keep(lines, "file", "offset", *also)
     day = [log_day(line).alias("day")] if with_day else []
     return lines.select(*keep, *day, fields(line).alias("_f")).filter(F.size("_f") > 0)
 
 
-def access_log_table(lines: DataFrame, line: str = "line", with_day: bool = False) -> DataFrame:
+def access_log_table(lines: DataFrame, line: str = "line", with_day: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse web access log lines into (file, offset, host, bytes).
 
     The host is the first whitespace-separated field and the response size the
     last one.  A size that is not a strict 32-bit integer (``-``, ``512.0``,
     overflow) is 0 and still counts.  ``with_day`` adds the UTC ``day`` of the
-    bracketed time (NULL when a line has none).  Whitespace-only lines have no fields and
+    bracketed time (NULL when a line has none) and ``keep`` names further columns to pass on.  Whitespace-only lines have no fields and
     give no row; an empty line is host ``""`` with 0 bytes.
     """
-    f = _log_fields(lines, line, with_day)
-    keep = _keep(f, "file", "offset", "day")
+    f = _log_fields(lines, line, with_day, keep)
     return f.select(
-        *keep,
+        *_keep(f, "file", "offset", "day", *keep),
         F.get("_f", 0).alias("host"),
         F.coalesce(strict_int(F.element_at("_f", -1)), F.lit(0)).alias("bytes"),
     )

@@ -177,14 +177,16 @@ def histogram(values: Column) -> Column:
     return F.when(F.size(values) == 0, empty).otherwise(_let(F.array_sort(values), runs))
 
 
-def pair_rows(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", with_items: bool = False) -> DataFrame:
-    """Directed pairs as bare (item, neighbor) rows, generated per sequence.
+def pair_rows(
+    seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", with_items: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Directed pairs as bare (keep..., item, neighbor) rows.
 
     With ``with_items`` an occurrence whose window is empty also yields a row
     with a NULL neighbor, so every item of the sequences is represented.
     """
     explode = F.explode_outer if with_items else F.explode
-    return _windows(seqs, window, items, ()).select("item", explode("_part").alias("neighbor"))
+    return _windows(seqs, window, items, keep).select(*keep, "item", explode("_part").alias("neighbor"))
 
 
 def pair_counts(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items", with_items: bool = False) -> DataFrame:

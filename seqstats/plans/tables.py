@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqstats.functions.tokens import words
-from seqstats.operators import approx, averages, cooccurrence, ordered, text
+from seqstats.operators import approx, averages, cooccurrence, insights, ordered, text
 from seqstats.sources import sinks
-from seqstats.sources.paths import new_scratch
+from seqstats.sources.paths import new_scratch, scratch_root
 
 USER_ORDER = ("ts", "event_id", "event_type")
 ORDER_LINE_ORDER = ("l_linenumber", "l_partkey")
@@ -269,3 +269,37 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
     seqs = _seqs(spark, folder)
     return approx.frequent_items(cooccurrence.pair_rows(seqs), ["item", "neighbor"], report=0.0001, floor=0.00005)
+
+
+# Reports -----------------------------------------------------------------------
+
+
+def pair_top_share_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The pair with the largest share in each file of baskets, to compare batches."""
+    return insights.top_share_by_file(_seqs(spark, folder))
+
+
+def host_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of every client host, separated by more than 30 minutes without a request."""
+    return insights.host_visits(_lines(spark, folder, "access_log"))
+
+
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each text file apart."""
+    return insights.file_keywords(_lines(spark, folder, "corpus"))
+
+
+def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean temperature of each year relative to each station's own mean."""
+    return insights.temperature_anomalies(_lines(spark, folder, "readings"))
+
+
+def basket_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which items in a basket make another item likely."""
+    scratch_root(spark)
+    return insights.association_rules(text.clean_sequences(_lines(spark, folder, "sequences")))
+
+
+def customer_part_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten parts for every customer that share orders with the parts they bought."""
+    return insights.part_recommendations(table(spark, folder, "orders"), table(spark, folder, "lineitem"))
