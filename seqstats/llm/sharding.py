@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from seqstats.llm.batches import ship
+from seqstats.llm.batches import ship, small
 
 ship(__name__)
 
@@ -68,4 +68,4 @@ def write_shards(docs: DataFrame, path: str, shards: int, doc_id: str = "doc_id"
     sizes = written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = sizes.select("shard", "bucket", before.alias("start"))
-    return written.join(starts, ["shard", "bucket"]).select("row", "shard", (F.col("start") + F.col("place")).alias("slot"))
+    return written.join(small(starts, shards * buckets), ["shard", "bucket"]).select("row", "shard", (F.col("start") + F.col("place")).alias("slot"))
