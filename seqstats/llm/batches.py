@@ -44,8 +44,8 @@ def small(df: DataFrame, rows: int, most: int = 1_000_000) -> DataFrame:
     return broadcast(df) if rows <= most else df
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", keep_null: bool = False) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``BATCH_BYTES`` of text; NULL texts become empty unless kept."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", keep_null: bool = False, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``most`` bytes of text or one row; NULL texts become empty unless kept."""
     for batch in batches:
         at = batch.schema.get_field_index(text)
         filled = pc.fill_null(batch.column(at), "")
@@ -55,7 +55,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", keep_null: boo
         start = 0
         while start < len(ends):
             done = ends[start - 1] if start else 0
-            stop = max(int(np.searchsorted(ends, done + BATCH_BYTES, side="right")), start + 1)
+            stop = max(int(np.searchsorted(ends, done + most, side="right")), start + 1)
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -46,6 +46,10 @@ CONTEXT, ENDINGS = 2048, 512
 CELLS, FEATURES = 1 << 14, 5
 #: Text bytes that one run of gradient updates reads, its tokens per update, and its step size.
 PART_BYTES, STEP_TOKENS, RATE = 32 << 20, 1024, 0.1
+#: Times that a cell is met in an update before its slopes are summed by a matrix product.
+OFTEN = 8
+#: Text bytes handled at once; a token takes a few hundred bytes while its features are made.
+SLICE_BYTES = 1 << 20
 CHUNKS = 16
 
 
@@ -93,12 +97,13 @@ def _cells(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (mixed(np.stack(keys, 1)) % np.uint64(CELLS)).astype(np.int64)
 
 
-def _class_log_shares(bias: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def _class_scores(bias: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Scores of all classes for each token, the highest being 0."""
     scores = bias + weights[cells[:, 0]]
     for k in range(1, FEATURES):
         scores += weights[cells[:, k]]
     scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return scores
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,23 +119,41 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(_count, "token string, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _slopes_by_cell(cells: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct cells, sum of the slopes of the tokens that met each)."""
+    flat = cells.reshape(-1)
+    order = np.argsort(flat, kind="stable")
+    first = np.flatnonzero(np.diff(flat[order], prepend=-1))
+    times = np.diff(np.append(first, len(flat)))
+    token = order // FEATURES
+    sums = slope[token[first]]
+    for nth in range(1, OFTEN):
+        again = np.flatnonzero((times > nth) & (times <= OFTEN))
+        sums[again] += slope[token[first[again] + nth]]
+    # The few cells met more often: one product of their counts per token and all slopes.
+    often = np.flatnonzero(times > OFTEN)
+    at = np.repeat(np.arange(len(often)), times[often]) * len(cells) + token[np.repeat(times > OFTEN, times)]
+    counts = np.bincount(at, minlength=len(often) * len(cells)).reshape(len(often), len(cells))
+    sums[often] = counts.astype(slope.dtype) @ slope
+    return flat[order][first], sums
+
+
 def _updates(bias: np.ndarray, known: dict[str, int], texts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Weights after one pass of gradient updates, and how often each cell was met."""
     weights, steps = np.zeros((CELLS, CLASSES), np.float32), np.full(CELLS, 1e-3, np.float32)
     met = np.zeros(CELLS, np.int64)
-    for batch in slices(texts):
+    for batch in slices(texts, most=SLICE_BYTES):
         tokens = _with_ends(blank_separated(batch.column("text")))
         _, symbol, group = _symbols(known, tokens.words)
         cells, groups = _cells(symbol[tokens.codes], tokens.starts), group[tokens.codes]
         met += np.bincount(cells.reshape(-1), minlength=CELLS)
         for start in range(0, len(groups), STEP_TOKENS):
             at = cells[start : start + STEP_TOKENS]
-            slope = np.exp(_class_log_shares(bias, weights, at))
+            slope = _class_scores(bias, weights, at)
+            np.exp(slope, out=slope)
+            slope /= slope.sum(1, keepdims=True)
             slope[np.arange(len(at)), groups[start : start + STEP_TOKENS]] -= 1
-            flat = at.reshape(-1)
-            order = np.argsort(flat, kind="stable")
-            first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            sums, used = np.add.reduceat(slope[order // FEATURES], first, axis=0), flat[order][first]
+            used, sums = _slopes_by_cell(at, slope)
             steps[used] += np.einsum("ij,ij->i", sums, sums) / CLASSES
             weights[used] -= RATE * sums / np.sqrt(steps[used])[:, None]
     return weights, met
@@ -198,10 +221,11 @@ def _score(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
     count = np.where(rank >= 0, model.counts[rank], 0)
     cells, groups = _cells(symbol[tokens.codes], tokens.starts), group[tokens.codes]
     shares = np.empty(len(groups))
-    for start in range(0, len(groups), 4 * STEP_TOKENS):
-        part = slice(start, start + 4 * STEP_TOKENS)
-        logs = _class_log_shares(model.bias, model.weights, cells[part])
-        shares[part] = logs[np.arange(len(logs)), groups[part]]
+    for start in range(0, len(groups), STEP_TOKENS):
+        part = slice(start, start + STEP_TOKENS)
+        scores = _class_scores(model.bias, model.weights, cells[part])
+        own = scores[np.arange(len(scores)), groups[part]]
+        shares[part] = own - np.log(np.exp(scores, out=scores).sum(1))
     shares = shares / np.log(10) - model.within[groups]
     sums = np.diff(np.concatenate([[0], np.cumsum(shares)])[tokens.starts])
     # A token with a class of its own is certain within it: its count cancels out.
@@ -216,7 +240,7 @@ def score(docs: DataFrame, counts: DataFrame, model: Model, text: str = "text")
     names = ["n_tokens", "head_known", "head_logs", "class_logs", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
+        for batch in slices(batches, "_text", most=SLICE_BYTES):
             *sums, tokens, rare = _score(shared.value, batch.column("_text"))
             looked_up = rare[tokens.codes]
             ends = np.concatenate([[0], np.cumsum(looked_up)])[tokens.starts]
