@@ -54,9 +54,13 @@ MAIN = frozenset(["article", "main"])
 CONTAINERS = frozenset("div section ul ol dl table figure details center".split())
 #: An opening tag closes an open element of the first kind unless one of the second kind lies between.
 CLOSES = {
-    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select"),
-    "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"),
+    tag: (frozenset(kinds.split()), frozenset(bounds.split()))
+    for tag, kinds, bounds in (
+        ("li", "li", "ul ol menu"), ("dt", "dt dd", "dl"), ("dd", "dt dd", "dl"), ("option", "option", "select"),
+        ("tr", "tr td th", "table"), ("td", "td th", "tr table"), ("th", "td th", "tr table"),
+    )
 }
+_PARAGRAPH, _KEEPS_PARAGRAPH = frozenset(["p"]), frozenset(["table", "button", "object"]) | MAIN
 _NAME = re.compile(r"[A-Za-z]+")
 _BREAK = "\n\n"
 
@@ -85,17 +89,21 @@ class PageText(HTMLParser):
         self.parts: list[tuple[str, bool]] = []
         self.stack = [_Open("", 0, False, False, "")]
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed, so lines are not counted."""
+        return j
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in EMPTY:
             if tag not in INLINE:
                 self.parts.append((" " if tag == "br" else _BREAK, self.stack[-1].main))
             return
-        kinds, bounds = CLOSES.get(tag, ("", ""))
-        self._close_open(kinds.split(), bounds.split())
+        if tag in CLOSES:
+            self._close_open(*CLOSES[tag])
         if tag not in INLINE:
-            self._close_open(["p"], ["table", "button", "object", *MAIN])
+            self._close_open(_PARAGRAPH, _KEEPS_PARAGRAPH)
         given = {k: v or "" for k, v in attrs}
-        names = _names(f"{given.get('class', '')} {given.get('id', '')}")
+        names = _names(f"{given.get('class', '')} {given.get('id', '')}") if "class" in given or "id" in given else set()
         above = self.stack[-1]
         drop = (
             tag in DROPPED or (tag == "header" and not above.main) or given.get("role", "").lower() in DROPPED_ROLES
@@ -106,7 +114,7 @@ class PageText(HTMLParser):
         if tag not in INLINE:
             self.parts.append((_BREAK, self.stack[-1].main))
 
-    def _close_open(self, kinds: list[str], bounds: list[str]) -> None:
+    def _close_open(self, kinds: frozenset[str], bounds: frozenset[str]) -> None:
         for at in range(len(self.stack) - 1, 0, -1):
             if self.stack[at].tag in kinds:
                 self._close(at)
