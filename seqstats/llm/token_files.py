@@ -44,6 +44,8 @@ LENGTH, SEQUENCES = 2048, 256
 FILE_BYTES = 64 << 20
 #: Encoded words that a worker remembers between batches (about 150 bytes each).
 REMEMBERED = 500_000
+#: Words given to the tokenizer at once; its results take about a kilobyte each.
+WORDS = 10_000
 _WORD_START = re.compile(r" (?=\S)")
 _ODD_BLANK = re.compile(r" (?:\s|$)")
 
@@ -71,8 +73,10 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list(set().union(*rows).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
+        for start in range(0, len(new), WORDS):
+            part = new[start : start + WORDS]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[word] = np.array(found.ids, self.kind).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), self.kind) for row in rows]
 
 
