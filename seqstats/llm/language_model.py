@@ -4,7 +4,11 @@ The chance of a token is that of its class given the tokens before it, times
 its own within the class.  The most frequent tokens are classes of their own;
 the others share classes by how they end.  Class scores are a softmax over
 hashed features (each of the last four tokens by its distance, and the last two
-together); inside a class a token's share follows its add-one count.
+together).  Inside a shared class a token's share follows how often it came
+after the same tokens in the training texts: its add-one count is mixed with
+its counts after the last token, after the last and the third last, and after
+the last two.  These counts are kept for all training texts, so what is known
+of word order grows with them.
 
 Training reads all training texts: token counts are summed over the corpus,
 and every ``PART_BYTES`` of text run their own gradient updates, whose weights
@@ -13,6 +17,9 @@ are averaged by how often each feature was met.
 Scoring handles batches of texts as sparse lookups and matrix sums.  Counts of
 the ``HEAD`` most frequent tokens are sent to every task; rarer tokens are
 joined with the full count table, so that no vocabulary has to fit in memory.
+Counts after other tokens are divided into buckets by the last token and the
+class; each bucket counts its part of the training texts and then answers for
+its part of the scored ones.
 
 A token is a run of characters other than ASCII blanks, with A-Z in lower case;
 every text ends with an end token.  Rows: a NULL or empty text is the end token
@@ -28,10 +35,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqstats.llm.batches import Tokens, blank_separated, mixed, per_text, saved, ship, slices
+from seqstats.llm.batches import Tokens, blank_separated, mixed, per_text, saved, ship, slices, string_hashes
 
 ship(__name__)
 
@@ -51,6 +59,16 @@ OFTEN = 8
 #: Text bytes handled at once; a token takes a few hundred bytes while its features are made.
 SLICE_BYTES = 1 << 20
 CHUNKS = 16
+#: Distances of the earlier tokens that a token is counted after, from the loosest history to the closest.
+HISTORIES, FARTHEST = ((1,), (1, 3), (1, 2)), 3
+#: Weight of a looser history for each different token seen after the closer one.
+LOOSER = 2.0
+#: Training text bytes per bucket of these counts, the least number of buckets, and the text bytes cut into buckets at once.
+BUCKET_BYTES, BUCKETS, CUT_BYTES = 4 << 20, 64, 4 << 20
+#: Low bits of a count's key, which tell the token; the others tell its history and class.
+TOKEN_BITS = np.uint64((1 << 28) - 1)
+#: Keys that a bucket gathers before it adds them up.
+PENDING = 1 << 21
 
 
 class Model(NamedTuple):
@@ -61,6 +79,14 @@ class Model(NamedTuple):
     weights: np.ndarray  # (CELLS, CLASSES)
     tokens: int
     distinct: int
+    buckets: int
+
+
+class Followers(NamedTuple):
+    """Counts of tokens after one kind of history, sorted by key."""
+
+    keys: np.ndarray
+    counts: np.ndarray
 
 
 def _ending(token: str) -> int:
@@ -211,11 +237,97 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     weights = np.zeros((CHUNKS, CELLS // CHUNKS, CLASSES), np.float32)
     for chunk, mean, _ in parts.repartition(CHUNKS, "chunk").mapInArrow(average, kind).collect():
         weights[chunk] = np.frombuffer(bytes(mean), np.float32).reshape(weights[chunk].shape)
-    return Model(known, by_rank, bias, within, weights.reshape(CELLS, CLASSES), tokens or 0, distinct)
+    return Model(known, by_rank, bias, within, weights.reshape(CELLS, CLASSES), tokens or 0, distinct, max(-(-size // BUCKET_BYTES), BUCKETS))
+
+
+def _windows(tokens: Tokens, rank: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the tokens in shared classes, and for each (in columns) its code, class and the codes of the tokens before it."""
+    code, rare = rank + 1, np.flatnonzero(rank < 0)
+    code[rare] = (string_hashes([tokens.words[i] for i in rare]) >> np.uint64(33)).astype(np.int64) | 1 << 31
+    codes, groups = code.astype(np.uint32)[tokens.codes], group.astype(np.uint32)[tokens.codes]
+    at = np.flatnonzero(groups >= SINGLE)
+    place = at - np.repeat(tokens.starts[:-1], np.diff(tokens.starts))[at]
+    before = [np.where(place >= d, codes[np.maximum(at - d, 0)], np.uint32(0)) for d in range(1, FARTHEST + 1)]
+    return at, np.stack([codes[at], groups[at], *before])
+
+
+def _by_bucket(windows: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(bucket, columns that belong to it)."""
+    if windows.shape[1]:
+        bucket = (mixed(windows[2].astype(np.uint64) << np.uint64(8) | windows[1]) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        yield from zip(bucket[order][first].tolist(), np.split(order, first[1:]), strict=True)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, shape: tuple[int, ...]) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, int(np.prod(shape)) * 4, "zstd"), np.uint32).reshape(shape)
+
+
+def _keys(windows: np.ndarray) -> Iterator[np.ndarray]:
+    """Keys of the tokens after each kind of history."""
+    token, group, *before = windows.astype(np.uint64)
+    token = mixed(token) & TOKEN_BITS
+    for distances in HISTORIES:
+        history = group
+        for d in distances:
+            history = mixed(history * np.uint64(0x9E3779B97F4A7C15) + before[d - 1])
+        yield history & ~TOKEN_BITS | token
+
+
+def _added(counts: Followers, more: list[np.ndarray]) -> Followers:
+    keys = np.concatenate([counts.keys, *more])
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    n = np.concatenate([counts.counts, np.ones(len(keys) - len(counts.keys), np.int64)])
+    return Followers(keys[order][first], np.add.reduceat(n[order], first))
+
+
+def _mix(followers: list[Followers], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(seen, share): a token's share of its class is seen + share * its share by the add-one count."""
+    seen, share = np.zeros(windows.shape[1]), np.ones(windows.shape[1])
+    for (keys, counts), asked in zip(followers, _keys(windows), strict=True):
+        if not len(keys):
+            continue
+        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+        n = np.where(keys[at] == asked, counts[at], 0)
+        history = keys & ~TOKEN_BITS
+        first = np.flatnonzero(np.diff(history, prepend=~history[:1]))
+        which = np.minimum(np.searchsorted(history[first], asked & ~TOKEN_BITS), len(first) - 1)
+        met = history[first][which] == asked & ~TOKEN_BITS
+        total = np.where(met, np.add.reduceat(counts, first)[which], 0)
+        looser = np.where(met, LOOSER * np.diff(np.append(first, len(keys)))[which], 1.0)
+        seen, share = (n + looser * seen) / (total + looser), looser * share / (total + looser)
+    return seen, share
+
+
+def followers(texts: DataFrame, model: Model) -> DataFrame:
+    """(bucket, size, windows): every token of a shared class in the texts (text) with the tokens before it."""
+    shared = texts.sparkSession.sparkContext.broadcast((model.known, model.buckets))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, buckets = shared.value
+        for batch in slices(batches, most=CUT_BYTES):
+            tokens = _with_ends(blank_separated(batch.column("text")))
+            rank, _, group = _symbols(known, tokens.words)
+            windows = _windows(tokens, rank, group)[1]
+            rows = [(b, len(own), _pack(windows[:, own])) for b, own in _by_bucket(windows, buckets)]
+            yield pa.RecordBatch.from_pylist([dict(zip(("bucket", "size", "windows"), r, strict=True)) for r in rows], _block_schema(3))
+
+    return texts.select("text").mapInArrow(run, "bucket int, size int, windows binary")
+
+
+def _block_schema(columns: int) -> pa.Schema:
+    kinds = [("bucket", pa.int32()), ("size", pa.int32()), ("windows", pa.binary()), ("texts", pa.binary()), ("first", pa.int64()), ("rare", pa.list_(pa.string()))]
+    return pa.schema(kinds[:columns])
 
 
-def _score(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Per text: tokens, those known, sum of log10(count + 1), sum of log10 class shares, and the rarer tokens to look up."""
+def _score(model: Model, texts: pa.Array) -> tuple[list[np.ndarray], Tokens, np.ndarray, np.ndarray]:
+    """Per text: tokens, frequent ones, sum of their log10(count + 1), and sum of log10 class shares; the tokens, their ranks and classes."""
     tokens = _with_ends(blank_separated(texts))
     rank, symbol, group = _symbols(model.known, tokens.words)
     count = np.where(rank >= 0, model.counts[rank], 0)
@@ -226,38 +338,93 @@ def _score(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
         scores = _class_scores(model.bias, model.weights, cells[part])
         own = scores[np.arange(len(scores)), groups[part]]
         shares[part] = own - np.log(np.exp(scores, out=scores).sum(1))
-    shares = shares / np.log(10) - model.within[groups]
-    sums = np.diff(np.concatenate([[0], np.cumsum(shares)])[tokens.starts])
-    # A token with a class of its own is certain within it: its count cancels out.
-    single = np.where(group < SINGLE, np.log10(count + 1), 0)
-    return np.diff(tokens.starts), per_text(tokens, count > 0), per_text(tokens, np.log10(count + 1)), sums - per_text(tokens, single), tokens, rank < 0
-
-
-def score(docs: DataFrame, counts: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` without the text, with n_tokens, n_known, base_score and score (log10 chances of the text)."""
+    sums = np.diff(np.concatenate([[0], np.cumsum(shares / np.log(10))])[tokens.starts])
+    return [np.diff(tokens.starts), per_text(tokens, count > 0), per_text(tokens, np.log10(count + 1)), sums], tokens, rank, group
+
+
+def _answers(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Log10 shares inside classes, summed per text; rarer tokens come one by one, as their counts are looked up later.
+
+    Rows come sorted by bucket, in each the training texts' before those asked about.
+    """
+    bucket, counts, pending = None, [], []
+    nothing = Followers(np.empty(0, np.uint64), np.empty(0, np.int64))
+    for batch in batches:
+        for i in range(batch.num_rows):
+            at, size, packed, texts, first, rare = (c[i].as_py() for c in batch.columns)
+            if at != bucket:
+                bucket, counts, pending = at, [nothing] * len(HISTORIES), []
+            windows = _unpack(packed, (2 + FARTHEST, size))
+            if texts is None:
+                pending.append(list(_keys(windows)))
+            if pending and (texts is not None or sum(len(p[0]) for p in pending) > max(PENDING, len(counts[-1].keys))):
+                counts, pending = [_added(c, list(more)) for c, more in zip(counts, zip(*pending, strict=True), strict=True)], []
+            if texts is None:
+                continue
+            seen, share = _mix(counts, windows)
+            share /= 10 ** model.within[windows[1]]
+            text = _unpack(texts, (size,)).astype(np.int64)
+            unknown = windows[0] >> np.uint32(31) == 1
+            head = ~unknown
+            logs = np.log10(seen[head] + share[head] * (model.counts[windows[0][head].astype(np.int64) - 1] + 1))
+            own, place = np.unique(text[head], return_inverse=True)
+            gap = [None] * len(own)
+            yield pa.record_batch(
+                [
+                    pa.array(np.concatenate([own, text[unknown]]) + first), pa.array([*np.bincount(place, logs, len(own)), *[0.0] * len(rare)], pa.float64()),
+                    pa.array([*gap, *rare], pa.string()), pa.array([*gap, *seen[unknown]], pa.float64()), pa.array([*gap, *share[unknown]], pa.float64()),
+                ],
+                names=["_nth", "logs", "token", "seen", "share"],
+            )
+
+
+def score(docs: DataFrame, counts: DataFrame, learned: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """``docs`` without the text, with n_tokens, n_known, base_score and score (log10 chances of the text).
+
+    ``counts`` and ``learned`` are the token counts and the followers of the training texts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop(text)
-    names = ["n_tokens", "head_known", "head_logs", "class_logs", "rare"]
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("_row"), F.col(text).alias("_text"))
+    row_type = packed.schema["_row"].dataType.simpleString()
+    sums = "n_tokens bigint, head_known bigint, head_logs double, class_logs double"
+    block = "bucket int, size int, windows binary, texts binary, first bigint, rare array<string>"
+    names = ["_row", "_nth", "n_tokens", "head_known", "head_logs", "class_logs"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nth = TaskContext.get().partitionId() << 33
         for batch in slices(batches, "_text", most=SLICE_BYTES):
-            *sums, tokens, rare = _score(shared.value, batch.column("_text"))
-            looked_up = rare[tokens.codes]
-            ends = np.concatenate([[0], np.cumsum(looked_up)])[tokens.starts]
-            found = pa.array(tokens.words, pa.string()).take(pa.array(tokens.codes[looked_up]))
-            columns = [pa.array(s, t) for s, t in zip(sums, (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
+            found, tokens, rank, group = _score(shared.value, batch.column("_text"))
             row = batch.column("_row")
-            yield pa.record_batch([row, *columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)], names=["_row", *names])
-
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("_row"), F.col(text).alias("_text"))
-    row_type = packed.schema["_row"].dataType.simpleString()
-    scored = packed.mapInArrow(run, f"_row {row_type}, n_tokens bigint, head_known bigint, head_logs double, class_logs double, rare array<string>")
-    scored = saved(scored.withColumn("_nth", F.monotonically_increasing_id()), "scored-texts")
-    rare = scored.select("_nth", F.explode("rare").alias("token")).join(counts, "token")
-    rare = rare.groupBy("_nth").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+            at, windows = _windows(tokens, rank, group)
+            owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint32), np.diff(tokens.starts))[at]
+            blocks = []
+            for bucket, own in _by_bucket(windows, shared.value.buckets):
+                rare = own[windows[0][own] >> np.uint32(31) == 1]
+                blocks.append((bucket, len(own), _pack(windows[:, own]), _pack(owner[own]), nth, [tokens.words[c] for c in tokens.codes[at[rare]]]))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+            columns = [row, *(pa.array(c, t) for c, t in zip([np.arange(nth, nth + len(row)), *found], kinds, strict=True))]
+            asked = pa.RecordBatch.from_pylist([dict(zip(_block_schema(6).names, b, strict=True)) for b in blocks], _block_schema(6))
+            # Texts and blocks are rows of one table, each with the columns of the other empty.
+            yield pa.record_batch([*columns, *(pa.nulls(len(row), c.type) for c in asked.columns)], names=[*names, *asked.schema.names])
+            yield pa.record_batch([*(pa.nulls(len(blocks), c.type) for c in columns), *asked.columns], names=[*names, *asked.schema.names])
+            nth += len(row)
+
+    both = saved(packed.mapInArrow(run, f"_row {row_type}, _nth bigint, {sums}, {block}"), "scored-texts")
+    scored = both.filter("_nth IS NOT NULL").select(*names)
+    asked = both.filter("bucket IS NOT NULL").select(*_block_schema(6).names)
+    blocks = learned.unionByName(asked, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", F.col("texts").isNotNull())
+    found = blocks.mapInArrow(lambda batches: _answers(shared.value, batches), "_nth bigint, logs double, token string, seen double, share double")
+    found = saved(found, "class-shares")
+    inside = found.filter("token IS NULL").select("_nth", "logs", F.lit(0).alias("known"), F.lit(0.0).alias("rare_logs"))
+    n = F.coalesce("n", F.lit(0))
+    rare = found.filter("token IS NOT NULL").join(counts, "token", "left").select(
+        "_nth", F.log10(F.col("seen") + F.col("share") * (n + 1)).alias("logs"), (n > 0).cast("int").alias("known"), F.log10(n + 1).alias("rare_logs")
+    )
+    added = inside.union(rare).groupBy("_nth").agg(*[F.sum(c).alias(c) for c in ("logs", "known", "rare_logs")])
     logs = F.col("head_logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.join(rare, "_nth", "left").select(
-        "_row.*", "n_tokens", (F.col("head_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+    return scored.join(added, "_nth", "left").select(
+        "_row.*", "n_tokens", (F.col("head_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         (logs - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.distinct + 1)))).alias("base_score"),
-        (logs + F.col("class_logs")).alias("score"),
+        (F.col("class_logs") + F.coalesce("logs", F.lit(0.0))).alias("score"),
     )

@@ -89,7 +89,7 @@ def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     learned = docs.filter("not held_out")
     counts = saved(language_model.token_counts(learned), "token-counts")
     model = language_model.train(learned, counts)
-    found = language_model.score(docs, counts, model)
+    found = language_model.score(docs, counts, language_model.followers(learned, model), model)
     return found.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 

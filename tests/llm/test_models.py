@@ -54,7 +54,8 @@ def test_quality_of_odd_rows(spark):
 
 def model_scores(spark, learned, docs):
     counts = saved(language_model.token_counts(learned), "counts")
-    return language_model.score(docs, counts, language_model.train(learned, counts)).collect()
+    model = language_model.train(learned, counts)
+    return language_model.score(docs, counts, language_model.followers(learned, model), model).collect()
 
 
 def test_language_model_beats_token_counts_on_other_texts(spark, monkeypatch):
@@ -82,3 +83,26 @@ def test_language_model_on_odd_rows(spark):
     got = model_scores(spark, docs.limit(0), docs)
     assert {r.n_known for r in got} == {0} and all(np.isfinite(r.score) for r in got)
     assert model_scores(spark, docs, docs.limit(0)) == []
+
+
+@pytest.mark.parametrize("head", [1 << 18, 100])
+def test_language_model_tells_words_of_one_class_apart_by_the_words_before(spark, monkeypatch, head):
+    monkeypatch.setattr(language_model, "HEAD", head)
+    # Made-up words: all end alike, so they share a class, and each follows one other word only.
+    pairs = [(f"k{i}xx", f"v{i}xx") for i in range(200)]
+    learned = spark.createDataFrame([(" ".join(p),) for p in pairs] * 3, "text string")
+    docs = spark.createDataFrame([(i, f"{pairs[i][0]} {pairs[(i + wrong) % 200][1]}", wrong) for i in range(100, 200) for wrong in (0, 1)], "id int, text string, wrong int")
+    got = {(r.id, r.wrong): r.score for r in model_scores(spark, learned, docs)}
+    assert all(got[i, 0] > got[i, 1] + 1 for i in range(100, 200))
+
+
+def test_shares_inside_a_class_add_up_to_one():
+    rng = np.random.default_rng(5)
+    # One class of 30 tokens; codes 1 to 30, each with three tokens before it.
+    met = np.stack([rng.integers(1, 31, 500), np.full(500, 70), *rng.integers(0, 4, (3, 500))]).astype(np.uint32)
+    nothing = language_model.Followers(np.empty(0, np.uint64), np.empty(0, np.int64))
+    counts = [language_model._added(nothing, [k]) for k in language_model._keys(met)]
+    for before in ([1, 2, 3], [0, 0, 0], [1, 9, 9], [9, 9, 9]):
+        asked = np.array([[t, 70, *before] for t in range(1, 31)], np.uint32).T
+        seen, share = language_model._mix(counts, asked)
+        assert (seen + share / 30).sum() == pytest.approx(1)
