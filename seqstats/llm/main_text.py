@@ -18,7 +18,6 @@ returned as often as they occur.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,11 +38,16 @@ TEMPLATE_SHARE, TEMPLATE_PAGES = 0.3, 5
 DROPPED = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split()
 )
-#: Words in a class or id, and roles, that mark such elements.
+#: Whole class names and ids, and roles, that mark such elements.  One word of a longer name tells nothing: ``related-work``, ``category-social``.
 DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar "
-    "footer cookie cookies consent notice notices newsletter subscribe signup popup modal overlay share sharing social related "
-    "comment comments respond disqus search login".split()
+    "ad ads advert adverts advertisement ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle google-ad sponsored promo banner "
+    "nav navbar nav-bar nav-menu nav-links navigation main-nav main-navigation site-nav site-navigation post-navigation menu main-menu "
+    "breadcrumb breadcrumbs sidebar side-bar left-sidebar right-sidebar sidebar-left sidebar-right widget-area "
+    "footer site-footer page-footer footer-links cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice consent consent-banner notice notices "
+    "newsletter newsletter-signup newsletter-form subscribe subscribe-form signup sign-up signup-form popup pop-up modal overlay "
+    "share sharing share-bar share-buttons share-links sharedaddy social social-bar social-buttons social-icons social-links social-media social-share "
+    "related related-articles related-posts related-stories comment comments comment-list comment-form comments-area comments-section respond disqus disqus-thread "
+    "search search-bar search-box search-form login login-form".split()
 )
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -51,6 +55,10 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr img".split()
 )
 MAIN = frozenset(["article", "main"])
+#: Elements that are not dropped for their own name.
+NEVER_NAMED = MAIN | frozenset("html body h1 h2 h3 h4 h5 h6".split())
+#: An element around one of these is not dropped for its name, unless an article came before it, as with comments.
+CONTENT = MAIN | {"h1"}
 CONTAINERS = frozenset("div section ul ol dl table figure details center".split())
 #: An opening tag closes an open element of the first kind unless one of the second kind lies between.
 CLOSES = {
@@ -61,21 +69,19 @@ CLOSES = {
     )
 }
 _PARAGRAPH, _KEEPS_PARAGRAPH = frozenset(["p"]), frozenset(["table", "button", "object"]) | MAIN
-_NAME = re.compile(r"[A-Za-z]+")
 _BREAK = "\n\n"
 
 
 def _names(value: str) -> set[str]:
-    """Words of class names and ids, without those that only tell what the element goes with (``has-sidebar``)."""
-    words = [_NAME.findall(name.lower()) for name in value.split()]
-    return {w for name in words if name and name[0] not in ("has", "no", "with", "without", "not") for w in name}
+    return set(value.lower().replace("_", "-").split())
 
 
 class _Open:
-    __slots__ = ("tag", "start", "drop", "main", "label", "inner")
+    __slots__ = ("tag", "start", "drop", "named", "main", "label", "inner", "content", "after")
 
-    def __init__(self, tag: str, start: int, drop: bool, main: bool, label: str):
-        self.tag, self.start, self.drop, self.main, self.label = tag, start, drop, main, label
+    def __init__(self, tag: str, start: int, drop: bool, named: bool, main: bool, label: str, after: bool):
+        self.tag, self.start, self.drop, self.named, self.main, self.label, self.after = tag, start, drop, named, main, label, after
+        self.content = tag in CONTENT
         self.inner = xxhash.xxh3_64()
 
 
@@ -87,7 +93,8 @@ class PageText(HTMLParser):
         self.templates = templates
         self.subtrees: set[int] = set()
         self.parts: list[tuple[str, bool]] = []
-        self.stack = [_Open("", 0, False, False, "")]
+        self.stack = [_Open("", 0, False, False, False, "", False)]
+        self.after_article = False
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers are not needed, so lines are not counted."""
@@ -107,10 +114,11 @@ class PageText(HTMLParser):
         above = self.stack[-1]
         drop = (
             tag in DROPPED or (tag == "header" and not above.main) or given.get("role", "").lower() in DROPPED_ROLES
-            or "hidden" in given or (tag not in ("html", "body") and not names.isdisjoint(DROPPED_NAMES))
+            or "hidden" in given
         )
+        named = not names.isdisjoint(DROPPED_NAMES) and tag not in NEVER_NAMED
         label = f"<{tag} {given.get('class', '')}>"
-        self.stack.append(_Open(tag, len(self.parts), drop, above.main or tag in MAIN, label))
+        self.stack.append(_Open(tag, len(self.parts), drop, named, above.main or tag in MAIN, label, self.after_article))
         if tag not in INLINE:
             self.parts.append((_BREAK, self.stack[-1].main))
 
@@ -138,10 +146,14 @@ class PageText(HTMLParser):
             value = digest.intdigest()
             above.inner.update(value.to_bytes(8, "little"))
             free = ended.tag in CONTAINERS if above.main else ended.tag not in MAIN and ended.tag not in ("html", "body")
-            if ended.drop or (free and value in self.templates):
+            named = ended.named and (ended.after or not ended.content)
+            if ended.drop or named or (free and value in self.templates):
                 del self.parts[ended.start :]
+                self.after_article, ended.content = ended.after, False
             elif free and any(t.strip() for t, _ in self.parts[ended.start : ended.start + 50]):
                 self.subtrees.add(value)
+            above.content |= ended.content
+            self.after_article |= ended.tag == "article" and ended.content
             if ended.tag not in INLINE:
                 self.parts.append((_BREAK, above.main))
 

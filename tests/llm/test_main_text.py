@@ -23,6 +23,21 @@ def test_odd_markup():
     assert text("<article><div class='ad'>x</div></article><p>plain</p>") == "plain"
 
 
+def test_names_drop_no_article_text():
+    def text(html):
+        return main_text.page_text(html)[0]
+
+    assert text('<article><h2 id="search-methods">Search methods</h2><h2 id="search">Search</h2><p>a</p></article>') == "Search methods Search a"
+    assert text('<article><section id="related-work"><h2>Related work</h2><p>b</p></section></article>') == "Related work b"
+    assert text('<article class="post category-social"><p>c</p></article>') == text('<article class="social"><p>c</p></article>') == "c"
+    assert text('<div class="content-sidebar-wrap"><main><p>d</p></main><div class="sidebar"><h3>Links</h3></div></div>') == "d"
+    assert text('<div class="sidebar"><div><article><p>e</p></article></div></div>') == "e"
+    assert text('<aside><article>x</article></aside><div class="social"><article>f</article></div>') == "f"
+    comments = '<div id="comments" class="comments-area"><article class="comment"><p>First!</p></article></div>'
+    assert text(f"<main><article><p>g</p></article>{comments}</main>") == "g"
+    assert text('<p>h</p><div class="Site_Footer">x</div><div class="share-buttons"><h3>Share</h3></div>') == "h"
+
+
 def test_removes_templates_of_a_host(spark):
     # Made-up pages: the host's slogan and box are marked by nothing but their repetition.
     rows = []
