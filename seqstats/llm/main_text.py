@@ -4,7 +4,8 @@ Elements that are never article text (menus, forms, scripts, comment sections
 and the like) are recognized by tag, role, class or id.  Templates that no such
 rule names are found by repetition: every element subtree is hashed, hashes are
 counted per host over all pages, and subtrees that recur on many of a host's
-pages are deleted.
+pages are deleted: any on a large share of them, containers also on a fixed
+number, so that a box on one section of a large site is found too.
 
 Pages are counted by their text, so an article published at many addresses is
 one page and never becomes a template.  Inside an ``article`` or ``main``
@@ -33,6 +34,8 @@ ship(__name__)
 
 #: A subtree is a template from this share of a host's different pages on, if there are at least so many.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.3, 5
+#: A container is one from so many different pages on, whatever the share.  Short cells and sentences recur that often in real text.
+BOX_PAGES = 100
 
 #: Elements that hold no article text.
 DROPPED = frozenset(
@@ -143,7 +146,8 @@ class PageText(HTMLParser):
             above = self.stack[-1]
             digest = ended.inner.copy()
             digest.update(ended.label)
-            value = digest.intdigest()
+            # The lowest bit tells containers.
+            value = digest.intdigest() & ~1 | (ended.tag in CONTAINERS)
             above.inner.update(value.to_bytes(8, "little"))
             free = ended.tag in CONTAINERS if above.main else ended.tag not in MAIN and ended.tag not in ("html", "body")
             named = ended.named and (ended.after or not ended.content)
@@ -201,7 +205,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
     counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n"))
     sizes = counts.filter("subtree IS NULL").select("host", F.col("n").alias("pages"))
     often = (F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-    # Each template covers a fixed share of the host's pages, so a host has few.
+    often |= (F.col("n") >= BOX_PAGES) & (F.col("subtree").bitwiseAND(1) == 1)
+    # Each template covers many pages, so a host has far fewer templates than pages.
     return counts.filter("subtree IS NOT NULL").join(sizes, "host").filter(often).groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 
 

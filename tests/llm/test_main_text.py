@@ -53,3 +53,13 @@ def test_removes_templates_of_a_host(spark):
     assert {got[200 + i] for i in range(30)} == {"The same story everywhere"}
     assert got[300] == got[301] == got[302] == ""
     assert texts(spark, []) == {}
+
+
+def test_removes_boxes_of_a_part_of_a_large_host(spark):
+    # Made-up pages: 110 of 600 carry a box, and as many a sentence that is their text.
+    def page(i):
+        box, end = ("<div><p>News of the section</p></div>", "<p>Stir well.</p>") if i < 110 else ("", "")
+        return f"<body>{box}<p>Tale {i}</p>{end}</body>"
+
+    got = texts(spark, [(i, f"https://large.example/{i}", page(i), None) for i in range(600)])
+    assert got == {i: f"Tale {i} Stir well." if i < 110 else f"Tale {i}" for i in range(600)}
