@@ -41,6 +41,8 @@ KEPT, SHARE = 30_000, 0.2
 ROWS, PROBES = 1 << 20, 3
 #: N-grams taken as known in every text, so that a few strange letters don't count as a foreign language.
 DOUBT = 10
+#: A text is in a language if it knows at least so much of the text as usual, against the median of its labelled documents.
+USUAL = 0.75
 UNDETERMINED = "und"
 
 
@@ -95,12 +97,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["lang", "gram", "n"])
 
 
-def train(labelled: DataFrame) -> Model:
-    """Learn from a table (id, text, lang)."""
+def _sample(labelled: DataFrame) -> DataFrame:
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = labelled.groupBy("lang").count()
     rate = labelled.join(sizes, "lang").filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("count") < F.lit(SAMPLE << 20))
-    counts = rate.select("text", "lang").mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return rate.select("text", "lang")
+
+
+def train(labelled: DataFrame) -> Model:
+    """Learn from a table (id, text, lang)."""
+    counts = _sample(labelled).mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     sums = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     rates = counts.filter("n > 1").join(sums, "lang").withColumn("rate", F.col("n") / F.col("total"))
     most = F.max("rate").over(Window.partitionBy("gram"))
@@ -159,3 +165,9 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         return [pa.array(found, pa.string()), pa.array(score), pa.array(known)]
 
     return add_columns(docs, text, "lang_pred string, score double, known_share double", compute)
+
+
+def least_shares(labelled: DataFrame, model: Model) -> DataFrame:
+    """(lang_pred, least): the known share below which a text is in none of the languages, from a table (id, text, lang)."""
+    found = identify(_sample(labelled), model).filter(F.col("lang_pred") != UNDETERMINED)
+    return found.groupBy(F.col("lang").alias("lang_pred")).agg((USUAL * F.percentile_approx("known_share", 0.5)).alias("least"))
