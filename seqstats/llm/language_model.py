@@ -67,8 +67,9 @@ LOOSER = 2.0
 BUCKET_BYTES, BUCKETS, CUT_BYTES = 4 << 20, 64, 4 << 20
 #: Low bits of a count's key, which tell the token; the others tell its history and class.
 TOKEN_BITS = np.uint64((1 << 28) - 1)
-#: Keys that a bucket gathers before it adds them up.
+#: Keys, or shares of tokens, that are gathered before they are added up.
 PENDING = 1 << 21
+ANSWER = ["_nth", "logs", "token", "seen", "share"]
 
 
 class Model(NamedTuple):
@@ -261,11 +262,13 @@ def _by_bucket(windows: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndar
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Compressed with all first bytes first, then all second ones and so on, as the higher ones are mostly alike."""
+    return pa.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, shape: tuple[int, ...]) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, int(np.prod(shape)) * 4, "zstd"), np.uint32).reshape(shape)
+    planes = np.frombuffer(pa.decompress(packed, int(np.prod(shape)) * 4, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint32).reshape(shape)
 
 
 def _keys(windows: np.ndarray) -> Iterator[np.ndarray]:
@@ -342,12 +345,20 @@ def _score(model: Model, texts: pa.Array) -> tuple[list[np.ndarray], Tokens, np.
     return [np.diff(tokens.starts), per_text(tokens, count > 0), per_text(tokens, np.log10(count + 1)), sums], tokens, rank, group
 
 
+def _text_sums(texts: list[np.ndarray], logs: list[np.ndarray]) -> pa.RecordBatch:
+    own, place = np.unique(np.concatenate(texts), return_inverse=True)
+    sums = np.bincount(place, np.concatenate(logs), len(own)).astype(np.float64)
+    return pa.record_batch([pa.array(own), pa.array(sums), pa.nulls(len(own), pa.string()), *[pa.nulls(len(own), pa.float64())] * 2], names=ANSWER)
+
+
 def _answers(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Log10 shares inside classes, summed per text; rarer tokens come one by one, as their counts are looked up later.
 
     Rows come sorted by bucket, in each the training texts' before those asked about.
     """
     bucket, counts, pending = None, [], []
+    texts_met: list[np.ndarray] = []
+    logs_met: list[np.ndarray] = []
     nothing = Followers(np.empty(0, np.uint64), np.empty(0, np.int64))
     for batch in batches:
         for i in range(batch.num_rows):
@@ -367,15 +378,16 @@ def _answers(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             unknown = windows[0] >> np.uint32(31) == 1
             head = ~unknown
             logs = np.log10(seen[head] + share[head] * (model.counts[windows[0][head].astype(np.int64) - 1] + 1))
-            own, place = np.unique(text[head], return_inverse=True)
-            gap = [None] * len(own)
-            yield pa.record_batch(
-                [
-                    pa.array(np.concatenate([own, text[unknown]]) + first), pa.array([*np.bincount(place, logs, len(own)), *[0.0] * len(rare)], pa.float64()),
-                    pa.array([*gap, *rare], pa.string()), pa.array([*gap, *seen[unknown]], pa.float64()), pa.array([*gap, *share[unknown]], pa.float64()),
-                ],
-                names=["_nth", "logs", "token", "seen", "share"],
-            )
+            texts_met.append(text[head] + first)
+            logs_met.append(logs)
+            if rare:
+                columns = [text[unknown] + first, np.zeros(len(rare)), pa.array(rare, pa.string()), seen[unknown], share[unknown]]
+                yield pa.record_batch([pa.array(c) for c in columns], names=ANSWER)
+            if sum(map(len, logs_met)) > PENDING:
+                yield _text_sums(texts_met, logs_met)
+                texts_met, logs_met = [], []
+    if texts_met:
+        yield _text_sums(texts_met, logs_met)
 
 
 def score(docs: DataFrame, counts: DataFrame, learned: DataFrame, model: Model, text: str = "text") -> DataFrame:
