@@ -80,11 +80,12 @@ def _names(value: str) -> set[str]:
 
 
 class _Open:
-    __slots__ = ("tag", "start", "drop", "named", "main", "label", "inner", "content", "after")
+    __slots__ = ("tag", "start", "drop", "named", "main", "label", "inner", "content", "after", "filled")
 
     def __init__(self, tag: str, start: int, drop: bool, named: bool, main: bool, label: str, after: bool):
         self.tag, self.start, self.drop, self.named, self.main, self.label, self.after = tag, start, drop, named, main, label, after
         self.content = tag in CONTENT
+        self.filled = False
         self.inner = xxhash.xxh3_64()
 
 
@@ -154,15 +155,19 @@ class PageText(HTMLParser):
             if ended.drop or named or (free and value in self.templates):
                 del self.parts[ended.start :]
                 self.after_article, ended.content = ended.after, False
-            elif free and any(t.strip() for t, _ in self.parts[ended.start : ended.start + 50]):
-                self.subtrees.add(value)
+            elif ended.filled:
+                above.filled = True
+                if free:
+                    self.subtrees.add(value)
             above.content |= ended.content
             self.after_article |= ended.tag == "article" and ended.content
             if ended.tag not in INLINE:
                 self.parts.append((_BREAK, above.main))
 
     def handle_data(self, data: str) -> None:
-        self.stack[-1].inner.update(" ".join(data.split()))
+        words = " ".join(data.split())
+        self.stack[-1].inner.update(words)
+        self.stack[-1].filled |= words != ""
         self.parts.append((data.replace(_BREAK, " "), self.stack[-1].main))
 
     def text(self) -> str:

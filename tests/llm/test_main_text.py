@@ -55,6 +55,14 @@ def test_removes_templates_of_a_host(spark):
     assert texts(spark, []) == {}
 
 
+def test_finds_boxes_that_start_with_empty_blocks():
+    box = "<div>" + "<p></p>" * 60 + "<p>Follow us</p></div>"
+    first, second = (main_text.page_text(f"<article><p>{t}</p>{box}</article>")[1] for t in "ab")
+    assert len(first & second) == 1
+    assert main_text.page_text(f"<article><p>c</p>{box}</article>", frozenset(first))[0] == "c"
+    assert main_text.page_text("<div><p> </p></div>")[1] == set()
+
+
 def test_removes_boxes_of_a_part_of_a_large_host(spark):
     # Made-up pages: 110 of 600 carry a box, and as many a sentence that is their text.
     def page(i):
