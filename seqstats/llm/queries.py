@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqstats.llm import decontaminate, jaccard_join, language_id, language_model, main_text, pieces, quality, sharding, token_files, top_k
+from seqstats.llm import (
+    decontaminate, jaccard_join, language_id, language_model, lexical, main_text, pieces, quality, resample, secrets, sharding, token_files, top_k,
+)
 from seqstats.llm.batches import saved
 from seqstats.plans.tables import table
 from seqstats.sources.paths import new_scratch
@@ -103,3 +105,32 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to look like the benchmark texts, with the weights and ranks behind the choice."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = resample.resample(docs, table(spark, folder, "benchmark"), percent=10, seed=2024)
+    return found.select("row.doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    found = lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, with how many of their values look live and how many are copied examples.
+
+    A document's source is its repository; the part before the first slash names the owner.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    found = secrets.scan(docs, F.col("source"), F.substring_index("source", "/", 1)).select("columns.doc_id", "finds")
+    counts = [F.size(F.filter("finds", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
+    base = F.filter("finds", lambda f: f["kind"] != secrets.KINDS.index("loose"))
+    live = F.size(F.filter("finds", lambda f: f["live"])).cast("long")
+    return found.select(
+        "doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("finds")).alias("spans"),
+        live.alias("n_live"), (F.size("finds") - live).alias("n_examples"),
+    )
