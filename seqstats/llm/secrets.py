@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from seqstats.llm.batches import saved
 
-ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = {"assign": ASSIGNED, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}", "loose": r"[A-Za-z0-9_+/=-]{20,}"}
+# The letters looked for first only save time.
+ASSIGNED = r"""(?i)(?=[apst])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+PATTERNS = {"assign": ASSIGNED, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}", "loose": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+"}
 #: Kinds of finds, in the order in which those at the same place are listed.
 KINDS = list(PATTERNS)
 #: Shortest assigned value that counts.
@@ -35,10 +36,12 @@ OWNERS = 3
 
 def _matches(text: Column, kind: int, pattern: str) -> Column:
     """All leftmost, non-overlapping matches: (kind, gap, value); ``gap`` is the length of the text since the match before."""
-    zipped = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern), lambda value, gap: F.struct(
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    zipped = F.zip_with(found, F.split(text, pattern), lambda value, gap: F.struct(
         F.lit(kind).alias("kind"), F.length(gap).cast("long").alias("gap"), value.alias("value")
     ))
-    return F.filter(zipped, lambda m: m["value"].isNotNull())  # the text after the last match
+    # The last gap is the text after the last match.
+    return F.when(F.size(found) > 0, F.filter(zipped, lambda m: m["value"].isNotNull())).otherwise(F.array())
 
 
 def _looks_random(value: Column) -> Column:
