@@ -127,7 +127,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     found = secrets.scan(docs, F.col("source"), F.substring_index("source", "/", 1)).select("columns.doc_id", "finds")
-    counts = [F.size(F.filter("finds", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
+    counts = [F.size(F.filter("finds", lambda f: f["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
     base = F.filter("finds", lambda f: f["kind"] != secrets.KINDS.index("loose"))
     live = F.size(F.filter("finds", lambda f: f["live"])).cast("long")
     return found.select(
