@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqstats.functions.tokens import words
-from seqstats.operators import approx, averages, cooccurrence, insights, ordered, text
+from seqstats.operators import approx, asof, averages, cooccurrence, insights, ordered, paths, prediction, text
 from seqstats.sources import sinks
 from seqstats.sources.paths import new_scratch, scratch_root
 
@@ -303,3 +303,40 @@ def basket_association_rules(spark: SparkSession, folder: str) -> DataFrame:
 def customer_part_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten parts for every customer that share orders with the parts they bought."""
     return insights.part_recommendations(table(spark, folder, "orders"), table(spark, folder, "lineitem"))
+
+
+# Prediction and attribution -----------------------------------------------------
+
+
+def item_walk_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """The items that sequences lead to: how often an endless random walk along the follower shares visits each."""
+    scratch_root(spark)
+    return prediction.walk_rank(_seqs(spark, folder))
+
+
+def next_item_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the hidden last item of a sequence is among the first one to ten predictions."""
+    return prediction.holdout_hits(_seqs(spark, folder))
+
+
+def context_next_item(spark: SparkSession, folder: str) -> DataFrame:
+    """How each sequence is likely to go on, from the longest run of its last items seen ten times or more."""
+    scratch_root(spark)
+    return prediction.context_predictions(_seqs(spark, folder))
+
+
+def frequent_item_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered paths of items that at least one in a hundred sequences follows, with anything in between."""
+    return paths.frequent_paths(_seqs(spark, folder))
+
+
+def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase with the last other action of its user before it and the seconds in between."""
+    events = table(spark, folder, "events").select("event_id", "user_id", "ts", "event_type", "value")
+    purchases = events.filter("event_type = 'purchase'").drop("event_type")
+    others = events.filter("event_type <> 'purchase'").select("user_id", "ts", "event_id", "event_type")
+    found = asof.latest_earlier(purchases, others, "user_id", "ts", ["event_id", "event_type"])
+    return found.select(
+        "event_id", "user_id", "value", F.col("source.event_id").alias("source_event_id"), F.col("source.event_type").alias("source_type"),
+        asof.seconds_between(F.col("source.ts"), F.col("ts")).alias("wait_seconds"),
+    )
