@@ -16,15 +16,14 @@ def brute(docs, items, k):
     """Score every document for every item."""
     known = [(i, Counter(words(t))) for i, t in docs if words(t)]
     n_docs, length = len(known), sum(sum(c.values()) for _, c in known)
+    df = Counter(w for _, tf in known for w in tf)
+    weight = {w: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for w, n in df.items()}
+    lengths = [50 + 50 * sum(tf.values()) * n_docs // length for _, tf in known]
     out = []
     for item, text in set(items):
-        scores = []
-        for i, tf in known:
-            m = 50 + 50 * sum(tf.values()) * n_docs // length
-            score = 0
-            for w in set(words(text)):
-                df = sum(w in c for _, c in known)
-                score += math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) * (1_000_000_000 * tf[w] // (1000 * tf[w] + 20 * m))
+        asked, scores = set(words(text)) & weight.keys(), []
+        for (i, tf), m in zip(known, lengths, strict=True):
+            score = sum(weight[w] * (1_000_000_000 * tf[w] // (1000 * tf[w] + 20 * m)) for w in asked if w in tf)
             if score > 0:
                 scores.append((-score, i is None, i))
         out += [(item, rank, i, -s) for rank, (s, _, i) in enumerate(sorted(scores)[:k], 1)]
