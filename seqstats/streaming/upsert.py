@@ -28,27 +28,33 @@ Summarize = Callable[[DataFrame], DataFrame]
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def _latest(spark: SparkSession, store: str) -> tuple[int, str | None]:
+def latest_commit(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """(version, run) of the latest commit of ``store``, (-1, None) when nothing is committed."""
     if not exists(spark, f"{store}/commits"):
         return -1, None
     row = spark.read.parquet(f"{store}/commits").orderBy(F.col("v").desc(), F.col("run")).first()
     return (-1, None) if row is None else (int(row["v"]), row["run"])
 
 
+def commit(spark: SparkSession, store: str, version: int, run: str) -> None:
+    """Record, as the last step of a run, that its folders hold this version."""
+    spark.createDataFrame([(run,)], "run string").write.mode("append").parquet(f"{store}/commits/v={version}")
+
+
 def latest_version(spark: SparkSession, store: str) -> int:
     """Latest committed version of ``store``, -1 when nothing is committed."""
-    return _latest(spark, store)[0]
+    return latest_commit(spark, store)[0]
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     """The summary table of the latest committed version, or None."""
-    v, run = _latest(spark, store)
+    v, run = latest_commit(spark, store)
     return None if v < 0 else spark.read.parquet(f"{store}/data/v={v}/run={run}")
 
 
 def merged_files(spark: SparkSession, store: str) -> DataFrame | None:
     """Ledger of the files merged into the latest committed version: (file)."""
-    v, run = _latest(spark, store)
+    v, run = latest_commit(spark, store)
     return None if v < 0 else spark.read.parquet(f"{store}/files/v={v}/run={run}")
 
 
@@ -59,7 +65,7 @@ def fold_files(spark: SparkSession, rows: DataFrame, store: str, summarize: Summ
     keyed summary and ``merge`` combines a union of summaries by key.
     """
     scratch_root(spark)
-    v, run = _latest(spark, store)
+    v, run = latest_commit(spark, store)
     incoming = rows.select("file").distinct()
     if v >= 0:
         incoming = incoming.join(spark.read.parquet(f"{store}/files/v={v}/run={run}"), "file", "left_anti")
@@ -75,7 +81,7 @@ def fold_files(spark: SparkSession, rows: DataFrame, store: str, summarize: Summ
     nv, new_run = v + 1, uuid.uuid4().hex
     merge(batch).write.mode("errorifexists").parquet(f"{store}/data/v={nv}/run={new_run}")
     ledger.write.mode("errorifexists").parquet(f"{store}/files/v={nv}/run={new_run}")
-    spark.createDataFrame([(new_run,)], "run string").write.mode("append").parquet(f"{store}/commits/v={nv}")
+    commit(spark, store, nv, new_run)
     return nv
 
 
