@@ -155,14 +155,17 @@ def exact_float_ratio(num: Column, den: Column) -> Column:
 
     The numerator is scaled so that the whole quotient has at least 17 digits.
     One more digit tells whether a remainder is left, so that a quotient just
-    above the middle of two floats is not taken for the middle.
+    above the middle of two floats is not taken for the middle.  Numbers up to
+    2^24 need none of this: their double quotient rounds to the nearest float.
     """
     zeros = F.greatest(17 + F.length(den.cast("string")) - F.length(num.cast("string")), F.lit(0))
     scaled = F.concat(num.cast("string"), F.repeat(F.lit("0"), zeros)).cast("decimal(38,0)")
     whole = den.cast("decimal(38,0)")
     rest = scaled % whole
     digits = ((scaled - rest) / whole).cast("decimal(38,0)").cast("string")
-    return F.concat(digits, F.when(rest == 0, "0").otherwise("1"), F.lit("E-"), (zeros + 1).cast("string")).cast("float")
+    exact = F.concat(digits, F.when(rest == 0, "0").otherwise("1"), F.lit("E-"), (zeros + 1).cast("string")).cast("float")
+    small = (F.abs(num) <= 1 << 24) & (den <= 1 << 24)
+    return F.when(small, (num / den).cast("float")).otherwise(exact)
 
 
 def avg_temp_by_year(readings: DataFrame) -> DataFrame:

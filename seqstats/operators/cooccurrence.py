@@ -255,21 +255,32 @@ def count_stripes(counts: DataFrame, items: DataFrame | None = None) -> DataFram
     )
 
 
-def share_stripes(counts: DataFrame, items: DataFrame | None = None, precision: str = "double") -> DataFrame:
-    """One map of relative frequencies per item: (item, stripe map<string,double|float>).
+def share_entries(counts: DataFrame, items: DataFrame | None = None, precision: str = "double") -> DataFrame:
+    """One row per stripe entry: (item, neighbor, rel_freq double|float).
 
-    ``precision="float"`` rounds each exact share once to single precision.
+    Items without pairs, marked in ``counts`` or given by ``items``, have one row
+    without neighbor or share.  ``precision="float"`` rounds each exact share once
+    to single precision.
     """
-    stripes = count_stripes(counts, items)
     if precision not in ("double", "float"):
         raise ValueError("precision must be 'double' or 'float'")
+    rows = _with_all_items(counts, items)
+    real = F.col("neighbor").isNotNull()
+    shares = rows.join(marginals_from_counts(rows.filter(real)), "item", "left")
+    share = F.col("n") / F.col("total") if precision == "double" else exact_float_ratio(F.col("n"), F.col("total"))
+    alone = ~real & F.col("total").isNotNull()
+    return shares.filter(~alone).select("item", "neighbor", F.when(real, share).alias("rel_freq"))
+
+
+def collected(entries: DataFrame) -> DataFrame:
+    """Stripe entries as one map per item: (item, stripe)."""
+    entry = F.when(F.col("neighbor").isNotNull(), F.struct(F.col("neighbor").alias("key"), F.col("rel_freq").alias("value")))
+    return entries.groupBy("item").agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("stripe"))
 
-    def share(_key: Column, value: Column) -> Column:
-        if precision == "double":
-            return value / F.col("total")
-        return exact_float_ratio(value, F.col("total"))
 
-    return stripes.select("item", F.transform_values("stripe", share).alias("stripe"))
+def share_stripes(counts: DataFrame, items: DataFrame | None = None, precision: str = "double") -> DataFrame:
+    """One map of relative frequencies per item: (item, stripe map<string,double|float>)."""
+    return collected(share_entries(counts, items, precision))
 
 
 def merge_stripes(seqs: DataFrame, window: str = REST_OF_LINE, items: str = "items") -> DataFrame:
@@ -290,8 +301,8 @@ def stripe_relative_freq(seqs: DataFrame, window: str = REST_OF_LINE, items: str
     return share_stripes(pair_counts(seqs, window, items, with_items=True))
 
 
-def hybrid_relative_freq(seqs: DataFrame, items: str = "items") -> DataFrame:
-    """Until-repeat shares as single-precision maps, items with a pair only.
+def hybrid_entries(seqs: DataFrame, items: str = "items") -> DataFrame:
+    """Until-repeat shares in single precision as (item, neighbor, rel_freq), items with a pair only.
 
     Given a line table (a ``line`` column and no ``items``), the lines are
     first read as comma-stripped items (``clean_sequences``).  No pairs at all
@@ -301,7 +312,12 @@ def hybrid_relative_freq(seqs: DataFrame, items: str = "items") -> DataFrame:
         from seqstats.operators.text import clean_sequences
 
         seqs = clean_sequences(seqs)
-    return share_stripes(pair_counts(seqs, UNTIL_REPEAT, items), None, precision="float")
+    return share_entries(pair_counts(seqs, UNTIL_REPEAT, items), None, precision="float")
+
+
+def hybrid_relative_freq(seqs: DataFrame, items: str = "items") -> DataFrame:
+    """The shares of ``hybrid_entries`` as one single-precision map per item: (item, stripe)."""
+    return collected(hybrid_entries(seqs, items))
 
 
 def top_neighbors(counts: DataFrame, k: int = 3) -> DataFrame:

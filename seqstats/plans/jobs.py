@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seqstats.operators import averages, cooccurrence, text
 from seqstats.sources import sinks
-from seqstats.sources.paths import check_output_path, scratch_root
+from seqstats.sources.paths import scratch_root
 from seqstats.sources.text import scan_text_lines
 
 
@@ -25,7 +25,7 @@ def _lines(spark: SparkSession, input_path: str, with_file: bool = False) -> Dat
 
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Token counts, ``word<TAB>n``; fails without writing when the output exists."""
-    check_output_path(spark, output_path, [input_path])
+    sinks.check_target(spark, output_path, [input_path], replace=False)
     result = text.word_count(_lines(spark, input_path)).checkpoint()
     sinks.write_key_value_text(result, output_path, "word", "n", "int", replace=False, inputs=[input_path])
     return result
@@ -33,7 +33,7 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 def word_count_split_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Whitespace-split item counts (empty item kept), ``word<TAB>n``."""
-    check_output_path(spark, output_path, [input_path])
+    sinks.check_target(spark, output_path, [input_path], replace=True)
     result = text.word_count_split(_lines(spark, input_path)).checkpoint()
     sinks.write_key_value_text(result, output_path, "word", "n", "int", replace=True, inputs=[input_path])
     return result
@@ -41,7 +41,7 @@ def word_count_split_job(spark: SparkSession, input_path: str, output_path: str)
 
 def host_avg_bytes_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Mean response bytes per host, ``host<TAB>avg_bytes``."""
-    check_output_path(spark, output_path, [input_path])
+    sinks.check_target(spark, output_path, [input_path], replace=True)
     log = averages.access_log_table(_lines(spark, input_path))
     result = averages.avg_bytes_by_host(log).checkpoint()
     sinks.write_key_value_text(result, output_path, "host", "avg_bytes", "double", replace=True, inputs=[input_path])
@@ -50,7 +50,7 @@ def host_avg_bytes_job(spark: SparkSession, input_path: str, output_path: str) -
 
 def host_avg_bytes_combined_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The same means, merged from per-(file, host) (total, n) summaries."""
-    check_output_path(spark, output_path, [input_path])
+    sinks.check_target(spark, output_path, [input_path], replace=True)
     log = averages.access_log_table(_lines(spark, input_path, with_file=True))
     merged = averages.avg_from_partials(averages.bytes_partials(log, "file"), "host")
     result = merged.select("host", F.col("mean").alias("avg_bytes")).checkpoint()
@@ -60,7 +60,7 @@ def host_avg_bytes_combined_job(spark: SparkSession, input_path: str, output_pat
 
 def pair_relative_freq_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Rest-of-line shares as pairs, ``item,neighbor<TAB>rel_freq``."""
-    check_output_path(spark, output_path, [input_path])
+    sinks.check_target(spark, output_path, [input_path], replace=True)
     seqs = text.split_sequences(_lines(spark, input_path))
     result = cooccurrence.pair_relative_freq(seqs).checkpoint()
     sinks.write_pair_text(result, output_path, "rel_freq", "double", replace=True, inputs=[input_path])
@@ -69,20 +69,21 @@ def pair_relative_freq_job(spark: SparkSession, input_path: str, output_path: st
 
 def stripe_relative_freq_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Rest-of-line shares as one map per item, ``item<TAB>[k v,...]``; every item present."""
-    check_output_path(spark, output_path, [input_path])
+    sinks.check_target(spark, output_path, [input_path], replace=True)
     seqs = text.split_sequences(_lines(spark, input_path))
-    result = cooccurrence.stripe_relative_freq(seqs).checkpoint()
-    sinks.write_stripe_text(result, output_path, "double", replace=True, inputs=[input_path])
-    return result
+    entries = cooccurrence.share_entries(cooccurrence.pair_counts(seqs, with_items=True))
+    printed = sinks.printed_stripes(entries, "double").checkpoint()
+    sinks.write_printed_stripes(printed, output_path, replace=True, inputs=[input_path])
+    return printed.drop("line")
 
 
 def hybrid_relative_freq_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Comma-stripped items, until-repeat windows, single-precision stripes."""
-    check_output_path(spark, output_path, [input_path])
+    sinks.check_target(spark, output_path, [input_path], replace=True)
     seqs = text.clean_sequences(_lines(spark, input_path))
-    result = cooccurrence.hybrid_relative_freq(seqs).checkpoint()
-    sinks.write_stripe_text(result, output_path, "float", replace=True, inputs=[input_path])
-    return result
+    printed = sinks.printed_stripes(cooccurrence.hybrid_entries(seqs), "float").checkpoint()
+    sinks.write_printed_stripes(printed, output_path, replace=True, inputs=[input_path])
+    return printed.drop("line")
 
 
 def temperature_avg_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -91,7 +92,7 @@ def temperature_avg_job(spark: SparkSession, input_path: str, output_path: str)
     The result is computed (and a malformed line raises) before anything is
     written, so a failing run leaves the output path untouched.
     """
-    check_output_path(spark, output_path, [input_path])
+    sinks.check_target(spark, output_path, [input_path], replace=True)
     readings = averages.readings_table(_lines(spark, input_path))
     result = averages.avg_temp_by_year(readings).checkpoint()
     sinks.write_key_value_text(result, output_path, "year", "avg_temp", "float", replace=True, inputs=[input_path])

@@ -244,7 +244,8 @@ def pair_text_export(spark: SparkSession, folder: str, output: str | None = None
 def stripe_text_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rest-of-line stripes written as sorted ``item<TAB>[k v,...]`` lines, read back numbered."""
     out = output or new_scratch(spark, "stripe-shares")
-    sinks.write_stripe_text(cooccurrence.stripe_relative_freq(_seqs(spark, folder)), out, "double")
+    entries = cooccurrence.share_entries(cooccurrence.pair_counts(_seqs(spark, folder), with_items=True))
+    sinks.write_printed_stripes(sinks.printed_stripes(entries, "double"), out)
     return sinks.read_numbered_lines(spark, out)
 
 

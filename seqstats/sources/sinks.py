@@ -45,26 +45,42 @@ OUTPUT_MARK = "_seqstats_output"
 def publish(lines: DataFrame, path: str, inputs: list[str], replace: bool) -> None:
     """Write a one-column text table and its mark beside ``path``, then rename the finished folder to ``path``.
 
-    Readers see the previous output until the new one is complete, and a run
-    that stops early leaves ``path`` as it was.  A previous output is kept beside
-    ``path`` under a name ending in ``.replaced-<id>``; removing it is left to
-    the owner.  Refuses a ``path`` that overlaps one of ``inputs`` and an existing
-    ``path`` that is no earlier output of these writers or is not to be replaced.
+    Readers see the previous output until the new one is complete, but for the moment
+    between two renames: the previous output first becomes ``<path>.replaced-<id>``,
+    where it stays until its owner removes it.  A run that stops in that moment leaves
+    no output at ``path``; the next run first puts the previous one back.  Refuses a
+    ``path`` that overlaps one of ``inputs`` and an existing ``path`` that is no
+    earlier output of these writers or is not to be replaced.
     """
     spark = lines.sparkSession
-    check_output_path(spark, path, inputs)
+    check_target(spark, path, inputs, replace)
     path, run = path.rstrip("/"), uuid.uuid4().hex
+    fresh, moving = f"{path}.new-{run}", f"{path}.moving"
+    lines.write.mode("errorifexists").text(fresh)
+    spark.createDataFrame([("seqstats output",)], "value string").write.text(f"{fresh}/{OUTPUT_MARK}")
+    if replace and exists(spark, path):
+        rename(spark, path, moving)
+    rename(spark, fresh, path)
+    if exists(spark, moving):
+        rename(spark, moving, f"{path}.replaced-{run}")
+
+
+def check_target(spark: SparkSession, path: str, inputs: list[str], replace: bool) -> None:
+    """Refuse an output path as ``publish`` does, after repairing what a stopped run left behind.
+
+    Jobs call this before they compute anything.
+    """
+    check_output_path(spark, path, inputs)
+    path = path.rstrip("/")
+    moving = f"{path}.moving"
+    if exists(spark, moving):
+        # Stopped between the renames, or just after them.
+        rename(spark, moving, f"{path}.replaced-{uuid.uuid4().hex}" if exists(spark, path) else path)
     if exists(spark, path):
         if not replace:
             raise FileExistsError(f"output path {path!r} already exists")
         if not exists(spark, f"{path}/{OUTPUT_MARK}"):
             raise ValueError(f"refusing to replace {path!r}: it holds no earlier output of these jobs")
-    fresh = f"{path}.new-{run}"
-    lines.write.mode("errorifexists").text(fresh)
-    spark.createDataFrame([("seqstats output",)], "value string").write.text(f"{fresh}/{OUTPUT_MARK}")
-    if replace and exists(spark, path):
-        rename(spark, path, f"{path}.replaced-{run}")
-    rename(spark, fresh, path)
 
 
 def replace_output(lines: DataFrame, path: str, inputs: list[str]) -> None:
@@ -110,22 +126,29 @@ def write_pair_text(
     _write_lines(df, line, ["item", "neighbor"], path, replace, inputs)
 
 
-def stripe_lines(stripes: DataFrame, kind: str = "double") -> DataFrame:
-    """``item<TAB>[k v,k v]`` per item, entries ascending by key; an empty stripe is ``[]``: (item, line).
+def printed_stripes(entries: DataFrame, kind: str = "double") -> DataFrame:
+    """Stripe entries (item, neighbor, rel_freq) as maps and as text: (item, stripe, line).
 
-    Entries are exploded so that their numbers are formatted by generated code
-    (outside any conditional, where Spark shares the formatter's common
-    subexpressions) and regrouped per item; empty stripes take a separate branch.
+    ``line`` is ``item<TAB>[k v,k v]``, entries ascending by key; an item whose only
+    row has no neighbor is printed with ``[]``.  Numbers are formatted row by row
+    before the entries are collected, once, per item.
     """
-    entries = stripes.select("item", F.explode("stripe").alias("k", "v"))
-    texts = entries.select("item", "k", F.concat(F.col("k"), F.lit(" "), value_text(F.col("v"), kind)).alias("t"))
-    # Repartitioning by item is the shuffle the grouping needs anyway; it keeps the
-    # formatting in its own stage rather than inside the collecting aggregate.
-    grouped = texts.repartition("item").groupBy("item").agg(F.sort_array(F.collect_list(F.struct("k", "t"))).alias("es"))
-    body = F.array_join(F.transform("es", lambda e: e["t"]), ",")
-    full = grouped.select("item", F.concat(F.col("item"), F.lit("\t["), body, F.lit("]")).alias("line"))
-    empty = stripes.filter(F.size("stripe") == 0).select("item", F.concat(F.col("item"), F.lit("\t[]")).alias("line"))
-    return full.unionByName(empty)
+    text = F.concat(F.col("neighbor"), F.lit(" "), value_text(F.col("rel_freq"), kind))
+    # This is the shuffle that the grouping needs anyway; it keeps the formatting in
+    # generated code rather than inside the collecting aggregate.
+    rows = entries.select("item", "neighbor", "rel_freq", text.alias("text")).repartition("item")
+    entry = F.when(F.col("neighbor").isNotNull(), F.struct("neighbor", "rel_freq", "text"))
+    grouped = rows.groupBy("item").agg(F.sort_array(F.collect_list(entry)).alias("es"))
+    body = F.array_join("es.text", ",")
+    return grouped.select(
+        "item", F.map_from_arrays("es.neighbor", "es.rel_freq").alias("stripe"),
+        F.concat(F.col("item"), F.lit("\t["), body, F.lit("]")).alias("line"),
+    )
+
+
+def write_printed_stripes(printed: DataFrame, path: str, replace: bool = False, inputs: list[str] | None = None) -> None:
+    """Write the lines of ``printed_stripes`` ascending by item."""
+    _write_lines(printed, F.col("line"), ["item"], path, replace, inputs)
 
 
 def write_stripe_text(
@@ -135,8 +158,9 @@ def write_stripe_text(
     replace: bool = False,
     inputs: list[str] | None = None,
 ) -> None:
-    """Write ``item<TAB>[neighbor value,...]`` lines ascending by item."""
-    _write_lines(stripe_lines(df, kind), F.col("line"), ["item"], path, replace, inputs)
+    """Write finished stripes (item, stripe) as ``item<TAB>[neighbor value,...]`` lines ascending by item."""
+    entries = df.select("item", F.explode_outer("stripe").alias("neighbor", "rel_freq"))
+    write_printed_stripes(printed_stripes(entries, kind), path, replace, inputs)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -172,3 +172,36 @@ def test_refuses_an_output_inside_the_input(spark, scratch):
     for job in (jobs.word_count_job, jobs.word_count_split_job):
         with pytest.raises(ValueError, match="inside"):
             job(spark, src, os.path.join(src, "out"))
+
+
+def test_next_run_repairs_a_replacement_stopped_between_its_renames(spark, scratch, monkeypatch):
+    first = write_files(os.path.join(scratch, "one"), {"x": ["a"]})
+    second = write_files(os.path.join(scratch, "two"), {"x": ["b"]})
+    out = os.path.join(scratch, "out")
+    jobs.word_count_split_job(spark, first, out)
+    real = sinks.rename
+
+    def stop(spark, old, new):
+        if new == out:
+            raise KeyboardInterrupt
+        real(spark, old, new)
+
+    monkeypatch.setattr(sinks, "rename", stop)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.word_count_split_job(spark, second, out)
+    monkeypatch.undo()
+    assert not os.path.exists(out)
+    with pytest.raises(FileExistsError):  # this job replaces nothing, but finds the old output again
+        jobs.word_count_job(spark, second, out)
+    assert read_output(out) == ["a\t1"]
+    jobs.word_count_split_job(spark, second, out)
+    assert read_output(out) == ["b\t1"] and not os.path.exists(f"{out}.moving")
+
+
+def test_foreign_folders_are_refused_before_any_work(spark, scratch, monkeypatch):
+    src = write_files(os.path.join(scratch, "in"), {"x": ["a"]})
+    foreign = write_files(os.path.join(scratch, "foreign"), {"keep.txt": ["precious"]})
+    monkeypatch.setattr(jobs, "scan_text_lines", lambda *_, **__: pytest.fail("input was read"))
+    for job in jobs.JOBS.values():
+        with pytest.raises((ValueError, FileExistsError)):
+            job(spark, src, foreign)
