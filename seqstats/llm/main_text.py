@@ -7,6 +7,11 @@ counted per host over all pages, and subtrees that recur on many of a host's
 pages are deleted: any on a large share of them, containers also on a fixed
 number, so that a box on one section of a large site is found too.
 
+The main text is that of the ``article`` and ``main`` elements, if these hold a fair
+share of what is left, and otherwise all of it: a teaser or two in ``article``
+elements are not the story beside them.  Reader comments never count as articles,
+and a form is only a form if most of the text lies outside.
+
 Pages are counted by their text, so an article published at many addresses is
 one page and never becomes a template.  Inside an ``article`` or ``main``
 element only containers (``div``, lists, tables and so on) can be templates: a
@@ -19,7 +24,8 @@ returned as often as they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -34,12 +40,14 @@ ship(__name__)
 
 #: A subtree is a template from this share of a host's different pages on, if there are at least so many.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.3, 5
-#: A container is one from so many different pages on, whatever the share.  Short cells and sentences recur that often in real text.
+#: A container outside articles is one from so many different pages on, whatever the share.  Short cells and sentences recur that often in real text.
 BOX_PAGES = 100
+#: Articles are the main text from this share of the text on.
+MAIN_SHARE = 1 / 3
 
 #: Elements that hold no article text.
 DROPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split()
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split()
 )
 #: Whole class names and ids, and roles, that mark such elements.  One word of a longer name tells nothing: ``related-work``, ``category-social``.
 DROPPED_NAMES = frozenset(
@@ -49,17 +57,20 @@ DROPPED_NAMES = frozenset(
     "footer site-footer page-footer footer-links cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice consent consent-banner notice notices "
     "newsletter newsletter-signup newsletter-form subscribe subscribe-form signup sign-up signup-form popup pop-up modal overlay "
     "share sharing share-bar share-buttons share-links sharedaddy social social-bar social-buttons social-icons social-links social-media social-share "
-    "related related-articles related-posts related-stories comment comments comment-list comment-form comments-area comments-section respond disqus disqus-thread "
+    "related related-articles related-posts related-stories "
     "search search-bar search-box search-form login login-form".split()
 )
-DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
+#: Names of reader comments; these are dropped even if each comment is an ``article``.
+COMMENTS = frozenset("comment comments comment-list comment-form comments-area comments-section respond disqus disqus-thread".split())
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr img".split()
 )
 MAIN = frozenset(["article", "main"])
-#: Elements that are not dropped for their own name.
+#: Elements that are not dropped for their own name; an article can be a comment.
 NEVER_NAMED = MAIN | frozenset("html body h1 h2 h3 h4 h5 h6".split())
+NEVER_COMMENTS = NEVER_NAMED - {"article"}
 #: An element around one of these is not dropped for its name, unless an article came before it, as with comments.
 CONTENT = MAIN | {"h1"}
 CONTAINERS = frozenset("div section ul ol dl table figure details center".split())
@@ -96,7 +107,11 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.templates = templates
         self.subtrees: set[int] = set()
-        self.parts: list[tuple[str, bool]] = []
+        #: Text with whether it lies in an article or main element, and whether in a form.
+        self.parts: list[tuple[str, bool, bool]] = []
+        self.in_form = False
+        #: Places in the stack of the open elements of each tag, so that deep pages need no searching.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.stack = [_Open("", 0, False, False, False, "", False)]
         self.after_article = False
 
@@ -107,7 +122,7 @@ class PageText(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in EMPTY:
             if tag not in INLINE:
-                self.parts.append((" " if tag == "br" else _BREAK, self.stack[-1].main))
+                self.parts.append((" " if tag == "br" else _BREAK, self.stack[-1].main, self.in_form))
             return
         if tag in CLOSES:
             self._close_open(*CLOSES[tag])
@@ -118,37 +133,40 @@ class PageText(HTMLParser):
         above = self.stack[-1]
         drop = (
             tag in DROPPED or (tag == "header" and not above.main) or given.get("role", "").lower() in DROPPED_ROLES
-            or "hidden" in given
+            or "hidden" in given or (not names.isdisjoint(COMMENTS) and tag not in NEVER_COMMENTS)
         )
         named = not names.isdisjoint(DROPPED_NAMES) and tag not in NEVER_NAMED
         label = f"<{tag} {given.get('class', '')}>"
+        self.in_form |= tag == "form"
+        self.places[tag].append(len(self.stack))
         self.stack.append(_Open(tag, len(self.parts), drop, named, above.main or tag in MAIN, label, self.after_article))
         if tag not in INLINE:
-            self.parts.append((_BREAK, self.stack[-1].main))
+            self.parts.append((_BREAK, self.stack[-1].main, self.in_form))
+
+    def _innermost(self, tags: frozenset[str]) -> int:
+        """Place of the last opened of these elements that is still open, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def _close_open(self, kinds: frozenset[str], bounds: frozenset[str]) -> None:
-        for at in range(len(self.stack) - 1, 0, -1):
-            if self.stack[at].tag in kinds:
-                self._close(at)
-                return
-            if self.stack[at].tag in bounds:
-                return
+        at = self._innermost(kinds)
+        if at > self._innermost(bounds):
+            self._close(at)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.stack) - 1, 0, -1):
-            if self.stack[at].tag == tag:
-                self._close(at)
-                return
+        at = self._innermost(frozenset([tag]))
+        if at:
+            self._close(at)
 
     def _close(self, at: int) -> None:
         """Close the elements of the stack from place ``at`` on."""
         while len(self.stack) > at:
             ended = self.stack.pop()
+            self.places[ended.tag].pop()
             above = self.stack[-1]
             digest = ended.inner.copy()
             digest.update(ended.label)
-            # The lowest bit tells containers.
-            value = digest.intdigest() & ~1 | (ended.tag in CONTAINERS)
+            # The lowest bits tell containers and what lies in an article.
+            value = digest.intdigest() & ~3 | (ended.tag in CONTAINERS) | above.main << 1
             above.inner.update(value.to_bytes(8, "little"))
             free = ended.tag in CONTAINERS if above.main else ended.tag not in MAIN and ended.tag not in ("html", "body")
             named = ended.named and (ended.after or not ended.content)
@@ -162,19 +180,29 @@ class PageText(HTMLParser):
             above.content |= ended.content
             self.after_article |= ended.tag == "article" and ended.content
             if ended.tag not in INLINE:
-                self.parts.append((_BREAK, above.main))
+                self.parts.append((_BREAK, above.main, self.in_form))
+            if ended.tag == "form":
+                self.in_form = bool(self.places["form"])
 
     def handle_data(self, data: str) -> None:
         words = " ".join(data.split())
         self.stack[-1].inner.update(words)
         self.stack[-1].filled |= words != ""
-        self.parts.append((data.replace(_BREAK, " "), self.stack[-1].main))
+        self.parts.append((data.replace(_BREAK, " "), self.stack[-1].main, self.in_form))
 
     def text(self) -> str:
-        """Blocks in page order, joined by a blank; those of articles only if there are any."""
+        """Blocks in page order, joined by a blank."""
         self._close(1)
-        main = "".join(t for t, inside in self.parts if inside)
-        return " ".join((main if main.strip() else "".join(t for t, _ in self.parts)).split())
+        plain = _joined(t for t, _, form in self.parts if not form)
+        text = _joined(t for t, _, _ in self.parts)
+        forms = 2 * len(plain) < len(text)
+        main = _joined(t for t, inside, form in self.parts if inside and (forms or not form))
+        text = text if forms else plain
+        return main if main and len(main) >= MAIN_SHARE * len(text) else text
+
+
+def _joined(parts: Iterable[str]) -> str:
+    return " ".join("".join(parts).split())
 
 
 def page_text(html: str, templates: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
@@ -210,7 +238,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n"))
     sizes = counts.filter("subtree IS NULL").select("host", F.col("n").alias("pages"))
     often = (F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-    often |= (F.col("n") >= BOX_PAGES) & (F.col("subtree").bitwiseAND(1) == 1)
+    often |= (F.col("n") >= BOX_PAGES) & (F.col("subtree").bitwiseAND(3) == 1)
     # Each template covers many pages, so a host has far fewer templates than pages.
     return counts.filter("subtree IS NOT NULL").join(sizes, "host").filter(often).groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 

@@ -16,7 +16,7 @@ table count.  Paths are opened by Arrow (``file:``, ``hdfs:``, ``s3:`` and
 others).
 
 Rows: a NULL or empty text has the end id only.  Repeated ids are all written.
-Special-token strings inside a text are ordinary text.
+Special-token strings inside a text get the ids of these tokens, as the tokenizer does by itself.
 """
 
 from __future__ import annotations
@@ -50,6 +50,11 @@ _WORD_START = re.compile(r" (?=\S)")
 _ODD_BLANK = re.compile(r" (?:\s|$)")
 
 
+def _words(text: str) -> list[str]:
+    first, *rest = _WORD_START.split(text) if _ODD_BLANK.search(text) else text.split(" ")
+    return [first, *[" " + w for w in rest]]
+
+
 class Encoder:
     """A byte-level tokenizer that remembers the ids of words.
 
@@ -61,15 +66,19 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        special = sorted((re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(f"({'|'.join(special)})") if special else None
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         rows = []
         for text in texts:
-            first, *rest = _WORD_START.split(text) if _ODD_BLANK.search(text) else text.split(" ")
-            rows.append([first, *[" " + w for w in rest]])
+            if self.special and self.special.search(text):
+                # Every second part is a special token, which has an id of its own.
+                rows.append([w for i, part in enumerate(self.special.split(text)) for w in ([part] if i % 2 else _words(part))])
+            else:
+                rows.append(_words(text))
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list(set().union(*rows).difference(self.known))

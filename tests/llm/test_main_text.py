@@ -1,3 +1,5 @@
+import time
+
 from seqstats.llm import main_text
 
 
@@ -38,6 +40,28 @@ def test_names_drop_no_article_text():
     assert text('<p>h</p><div class="Site_Footer">x</div><div class="share-buttons"><h3>Share</h3></div>') == "h"
 
 
+def test_keeps_the_story_wherever_it_lies():
+    def text(html):
+        return main_text.page_text(html)[0]
+
+    story = "<div><p>" + "A long story is told here. " * 9 + "</p></div>"
+    told = ("A long story is told here. " * 9).strip()
+    remark = '<article class="comment"><p>First! And what a long remark this is.</p></article>'
+    assert text(f"<body>{story}{remark}{remark}</body>") == told
+    assert text(f'<body>{story}<section id="comments"><article><p>Nice.</p></article></section></body>') == told
+    assert text(f"<body>{story}<article><h3>Read on</h3></article></body>") == f"{told} Read on"
+    assert text(f'<body><form id="page"><nav>menu</nav>{story}<button>Go</button></form></body>') == told
+    assert text(f'<body><form id="page"><p>About us</p><main>{story}</main></form></body>') == told
+    assert text(f"<body>{story}<form><p>Your name</p><input></form></body>") == told
+    assert text(f"<article>{story}<form><p>Your name</p><input></form></article>") == told
+
+
+def test_deep_pages_take_linear_time():
+    started = time.process_time()
+    assert main_text.page_text("<p>a<table><tr><td>" + "<div>" * 100_000 + "deep" + "</span>" * 100_000)[0] == "a deep"
+    assert time.process_time() - started < 10
+
+
 def test_removes_templates_of_a_host(spark):
     # Made-up pages: the host's slogan and box are marked by nothing but their repetition.
     rows = []
@@ -63,6 +87,13 @@ def test_finds_boxes_that_start_with_empty_blocks():
     assert main_text.page_text("<div><p> </p></div>")[1] == set()
 
 
+def test_keeps_lists_that_many_articles_share(spark):
+    # Made-up recipes of a large site: 110 of 600 need the same two things.
+    needs = "<ul><li>salt</li><li>water</li></ul>"
+    pages = [(i, f"https://recipes.example/{i}", f"<article><p>Recipe {i}</p>{needs if i < 110 else ''}</article>", None) for i in range(600)]
+    assert texts(spark, pages) == {i: f"Recipe {i} salt water" if i < 110 else f"Recipe {i}" for i in range(600)}
+
+
 def test_removes_boxes_of_a_part_of_a_large_host(spark):
     # Made-up pages: 110 of 600 carry a box, and as many a sentence that is their text.
     def page(i):

@@ -15,7 +15,7 @@ def test_files_hold_the_ids_of_the_library(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "SEQUENCES", 4)
     monkeypatch.setattr(token_files, "FILE_BYTES", 200_000)
     rng = random.Random(8)
-    texts = [None, "", " ", "  two  blanks  ", "<|endoftext|> x", "word " * 3000, "   x \x1c y \x85z"]
+    texts = [None, "", " ", "  two  blanks  ", "<|endoftext|> x", "a  <|endoftext|><|endoftext|>  b <|endoftext|>", "<|endoftext|", "word " * 3000, "   x \x1c y \x85z"]
     texts += ["".join(rng.choices("ab  \n\té日'ls9! ", k=rng.randrange(60))) for _ in range(300)]
     texts += [r.text for r in table(spark, data_dir("odd"), "documents").select("text").limit(150).collect()]
     rows = list(enumerate(texts))
@@ -24,7 +24,6 @@ def test_files_hold_the_ids_of_the_library(spark, scratch, monkeypatch):
     files = token_files.write(spark.createDataFrame(rows, "doc_id bigint, text string"), f"{scratch}/ids", tokenizer, 0)
     got = {r.doc_id: r for r in token_files.index(files).collect()}
     library = Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True
     start = 0
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids + [0]
