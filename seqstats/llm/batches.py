@@ -60,8 +60,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", keep_null: boo
             start = stop
 
 
-def add_columns(docs: DataFrame, text: str, added: str, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
-    """``docs`` with columns of the schema text ``added``, computed from an array of texts (NULL: empty).
+def add_columns(docs: DataFrame, text: str, added: str, compute: Callable[[pa.Array], list[pa.Array]], most: int = BATCH_BYTES) -> DataFrame:
+    """``docs`` with columns of the schema text ``added``, computed from arrays of texts of ``most`` bytes or one text (NULL: empty).
 
     Columns of ``docs`` with the same names are replaced.
     """
@@ -70,7 +70,7 @@ def add_columns(docs: DataFrame, text: str, added: str, compute: Callable[[pa.Ar
     names = [*kept.columns, *schema.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, keep_null=True):
+        for batch in slices(batches, text, keep_null=True, most=most):
             yield pa.record_batch([*batch.columns, *compute(pc.fill_null(batch.column(text), ""))], names=names)
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields, *schema.fields]))

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqstats.llm.batches import add_columns, encoded, mixed, per_text, ship, slices
+from seqstats.llm.batches import add_columns, encoded, mixed, per_text, saved, ship, slices, small
 
 ship(__name__)
 
@@ -99,8 +99,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sample(labelled: DataFrame) -> DataFrame:
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").count()
-    rate = labelled.join(sizes, "lang").filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("count") < F.lit(SAMPLE << 20))
+    # One row per language, sent to every task, so that rows are drawn where they are read.
+    sizes = saved(labelled.groupBy("lang").count(), "language-sizes")
+    rate = labelled.join(small(sizes, sizes.count()), "lang").filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("count") < F.lit(SAMPLE << 20))
     return rate.select("text", "lang")
 
 

@@ -36,6 +36,8 @@ from seqstats.llm.batches import add_columns, ship
 ship(__name__)
 
 MARK = "▁"
+#: Text bytes encoded at once: their words, as Python strings, take some twenty times as much.
+TEXT_BYTES = 1 << 20
 #: Encoded words that a worker remembers between batches (about 100 bytes each).
 REMEMBERED = 500_000
 
@@ -161,4 +163,4 @@ def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
         same = [vocabulary.decode(ids[a:b]) == t for a, b, t in zip(ends[:-1], ends[1:], given, strict=True)]
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(same)]
 
-    return add_columns(docs, text, "pieces array<int>, round_trip boolean", compute)
+    return add_columns(docs, text, "pieces array<int>, round_trip boolean", compute, TEXT_BYTES)
