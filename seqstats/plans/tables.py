@@ -1,7 +1,7 @@
 """Queries over stored line and event tables.
 
 Each function takes a SparkSession and the folder holding the Parquet tables
-(``access_log``, ``corpus``, ``sequences``, ``readings``: one text line per row
+(``access_log``, ``corpus``, ``sequences``, ``readings``, ``readings_valid``: one text line per row
 with its ``file`` and ``offset``; ``events``, ``lineitem``, ``documents``) and
 returns a DataFrame.  Functions that must write (exports, summaries,
 quarantine) take an optional output folder and otherwise use a fresh folder
@@ -47,7 +47,8 @@ def access_log_invalid_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return averages.readings_table(_lines(spark, folder, "readings"))
+    """Checked readings as year and temperature; a malformed line fails the query."""
+    return averages.readings_table(_lines(spark, folder, "readings_valid"))
 
 
 def readings_validate(spark: SparkSession, folder: str) -> DataFrame:
