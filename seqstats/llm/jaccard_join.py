@@ -44,6 +44,8 @@ FRAGMENTS = 8
 STAR_TURNS = 2
 #: A hub is tried if it shares at least one in WEAK of a document's grams within the prefixes.
 WEAK = 50
+#: Grams before each one that tell whether two documents have already met shortly before.
+EARLIER = 8
 #: Counters of gram frequency: 4 MB, whatever the size of the corpus.
 COUNTERS, PARTS = 1 << 20, 64
 
@@ -176,20 +178,28 @@ def _hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
     return strong.withColumn("nth", F.row_number().over(best)).filter("nth = 1").drop("nth", "count")
 
 
-def _remaining_pairs(placed: DataFrame) -> DataFrame:
+def _remaining_pairs(placed: DataFrame, prefixes: DataFrame) -> DataFrame:
     """All pairs in different groups that can still be similar enough.
 
-    Of two prefixes, the one that ends first in the global order lies wholly within the
-    range of the other, so its grams that are not shared here are not shared at all.
+    A pair is met at the first gram it shares, where the positions bound its
+    overlap, and hardly ever again: grams shortly after another shared one
+    are passed over, and so are grams that only one group has.  Then all shared
+    grams of the two ``prefixes`` (id, prefix) are counted.  Of two prefixes, the
+    one that ends first in the global order lies wholly within the range of the
+    other, so its grams that are not shared here are not shared at all.
     """
+    split = placed.groupBy("gram").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most").select("gram")
+    earlier = F.slice("prefix", F.greatest(F.col("at") - EARLIER, F.lit(0)) + 1, F.least("at", F.lit(EARLIER)))
+    placed = placed.join(split, "gram").join(prefixes, "id").select("id", "n", "group", "at", "gram", earlier.alias("earlier"))
     x, y = placed.alias("x"), placed.alias("y")
-    sizes = _possible(F.col("x.n"), F.lit(0), F.col("y.n"), F.lit(0))
-    apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group")) & sizes
-    first = _possible(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))
-    shared = x.join(y, apart).groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
-    pairs = shared.agg(F.count("*").alias("shared"), F.max(first).alias("first")).filter("first")
+    apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group"))
+    possible = _possible(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))
+    met = x.join(y, apart & possible & ~F.arrays_overlap("x.earlier", "y.earlier"))
+    pairs = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct().checkpoint()
+    one, two = (prefixes.select(F.col("id").alias(i), F.col("prefix").alias(f"prefix_{i}")) for i in ("a", "b"))
+    shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
     beyond = F.greatest(*[F.col(n) - _prefix(F.col(n)) for n in ("n_a", "n_b")])
-    return pairs.filter((SHARED + WHOLE) * (F.col("shared") + beyond) >= SHARED * (F.col("n_a") + F.col("n_b"))).drop("shared", "first")
+    return pairs.join(one, "a").join(two, "b").filter((SHARED + WHOLE) * (shared + beyond) >= SHARED * (F.col("n_a") + F.col("n_b"))).select(*pairs.columns)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,7 +219,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = None
     for turn in range(STAR_TURNS + 1):
         placed = grams.join(groups, "id")
-        pairs = (_hub_pairs(placed, turn) if turn < STAR_TURNS else _remaining_pairs(placed)).checkpoint()
+        pairs = (_hub_pairs(placed, turn) if turn < STAR_TURNS else _remaining_pairs(placed, heads.select("id", "prefix"))).checkpoint()
         if pairs.isEmpty():
             continue
         found = _links(pairs, texts).checkpoint()
