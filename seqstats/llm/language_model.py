@@ -2,7 +2,8 @@
 
 The chance of a token is that of its class given the tokens before it, times
 its own within the class.  The most frequent tokens are classes of their own;
-the others share classes by how they end.  Class scores are a softmax over
+the others share classes by how they end.  A class is found by two choices, one
+of ``WIDE`` groups and one of the ``WIDE`` classes in it; each is a softmax over
 hashed features (each of the last four tokens by its distance, and the last two
 together).  Inside a shared class a token's share follows how often it came
 after the same tokens in the training texts: its add-one count is mixed with
@@ -19,7 +20,9 @@ the ``HEAD`` most frequent tokens are sent to every task; rarer tokens are
 joined with the full count table, so that no vocabulary has to fit in memory.
 Counts after other tokens are divided into buckets by the last token and the
 class; each bucket counts its part of the training texts and then answers for
-its part of the scored ones.
+its part of the scored ones.  After a very frequent token the one before it
+decides too, so that no bucket grows with the corpus; such a token is then
+counted separately for several groups of tokens before it.
 
 A token is a run of characters other than ASCII blanks, with A-Z in lower case;
 every text ends with an end token.  Rows: a NULL or empty text is the end token
@@ -30,10 +33,13 @@ equally likely and no token is known.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -46,38 +52,45 @@ ship(__name__)
 END = "\n"
 #: Tokens whose counts every task holds (about 100 bytes each).
 HEAD = 1 << 18
+#: Groups of classes, and classes in each; a choice among the groups and one inside each are the model's ``CHOICES``.
+WIDE = 12
+CHOICES = 1 + WIDE
 #: Tokens with a class of their own (the end among them), and classes of all others.
-SINGLE, SHARED = 64, 64
+SINGLE, SHARED = WIDE * WIDE // 2, WIDE * WIDE // 2
 CLASSES = SINGLE + SHARED
 #: Tokens told apart as context; the others are known by their ending.
 CONTEXT, ENDINGS = 2048, 512
 CELLS, FEATURES = 1 << 14, 5
 #: Text bytes that one run of gradient updates reads, its tokens per update, and its step size.
 PART_BYTES, STEP_TOKENS, RATE = 32 << 20, 1024, 0.1
-#: Times that a cell is met in an update before its slopes are summed by a matrix product.
-OFTEN = 8
 #: Text bytes handled at once; a token takes a few hundred bytes while its features are made.
 SLICE_BYTES = 1 << 20
-CHUNKS = 16
+#: Pieces that weights are averaged in, and the runs whose weights one task averages.
+CHUNKS, FAN = 16, 32
 #: Distances of the earlier tokens that a token is counted after, from the loosest history to the closest.
 HISTORIES, FARTHEST = ((1,), (1, 3), (1, 2)), 3
 #: Weight of a looser history for each different token seen after the closer one.
 LOOSER = 2.0
 #: Training text bytes per bucket of these counts, the least number of buckets, and the text bytes cut into buckets at once.
 BUCKET_BYTES, BUCKETS, CUT_BYTES = 4 << 20, 64, 4 << 20
+#: Occurrences of a token in the training texts for each group of the tokens before it.
+SPLIT = 1 << 20
 #: Low bits of a count's key, which tell the token; the others tell its history and class.
 TOKEN_BITS = np.uint64((1 << 28) - 1)
 #: Keys, or shares of tokens, that are gathered before they are added up.
 PENDING = 1 << 21
-ANSWER = ["_nth", "logs", "token", "seen", "share"]
+ANSWER = {"_nth": pa.int64(), "logs": pa.float64(), "token": pa.string(), "seen": pa.float64(), "share": pa.float64()}
+#: Tokens of one bucket with those before them: whether they are counted, and the texts that ask for their chances, if any.
+BLOCK = {"bucket": pa.int32(), "counted": pa.bool_(), "size": pa.int32(), "windows": pa.binary(), "texts": pa.binary(), "first": pa.int64(), "rare": pa.list_(pa.string())}
+BLOCK_TYPE = "bucket int, counted boolean, size int, windows binary, texts binary, first bigint, rare array<string>"
 
 
 class Model(NamedTuple):
     known: dict[str, int]  # the most frequent tokens by rank
     counts: np.ndarray  # their counts
-    bias: np.ndarray  # log share of each class
+    bias: np.ndarray  # (CHOICES, WIDE) log share of each group, and of each class in its group
     within: np.ndarray  # log10 of the total weight inside each class
-    weights: np.ndarray  # (CELLS, CLASSES)
+    weights: np.ndarray  # (CELLS * CHOICES, WIDE)
     tokens: int
     distinct: int
     buckets: int
@@ -124,11 +137,17 @@ def _cells(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (mixed(np.stack(keys, 1)) % np.uint64(CELLS)).astype(np.int64)
 
 
-def _class_scores(bias: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Scores of all classes for each token, the highest being 0."""
-    scores = bias + weights[cells[:, 0]]
-    for k in range(1, FEATURES):
-        scores += weights[cells[:, k]]
+def _choices(cells: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two choices that lead to each token's class, first those of groups: (rows of the weights, choice, what was chosen)."""
+    choice = np.concatenate([np.zeros_like(groups), 1 + groups // WIDE])
+    return np.concatenate([cells, cells]) * CHOICES + choice[:, None], choice, np.concatenate([groups // WIDE, groups % WIDE])
+
+
+def _scores(bias: np.ndarray, weights: np.ndarray, rows: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    """Scores of all that can be chosen, the highest being 0."""
+    scores = bias.take(choice, 0)
+    for k in range(FEATURES):
+        scores += weights.take(rows[:, k], 0)
     scores -= scores.max(1, keepdims=True)
     return scores
 
@@ -146,42 +165,26 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(_count, "token string, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _slopes_by_cell(cells: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(distinct cells, sum of the slopes of the tokens that met each)."""
-    flat = cells.reshape(-1)
-    order = np.argsort(flat, kind="stable")
-    first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    times = np.diff(np.append(first, len(flat)))
-    token = order // FEATURES
-    sums = slope[token[first]]
-    for nth in range(1, OFTEN):
-        again = np.flatnonzero((times > nth) & (times <= OFTEN))
-        sums[again] += slope[token[first[again] + nth]]
-    # The few cells met more often: one product of their counts per token and all slopes.
-    often = np.flatnonzero(times > OFTEN)
-    at = np.repeat(np.arange(len(often)), times[often]) * len(cells) + token[np.repeat(times > OFTEN, times)]
-    counts = np.bincount(at, minlength=len(often) * len(cells)).reshape(len(often), len(cells))
-    sums[often] = counts.astype(slope.dtype) @ slope
-    return flat[order][first], sums
-
-
 def _updates(bias: np.ndarray, known: dict[str, int], texts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """Weights after one pass of gradient updates, and how often each cell was met."""
-    weights, steps = np.zeros((CELLS, CLASSES), np.float32), np.full(CELLS, 1e-3, np.float32)
-    met = np.zeros(CELLS, np.int64)
+    """Weights after one pass of gradient updates, and how often each row of them was met."""
+    weights, steps = np.zeros((CELLS * CHOICES, WIDE), np.float32), np.full(CELLS * CHOICES, 1e-3, np.float32)
+    met = np.zeros(CELLS * CHOICES, np.int64)
     for batch in slices(texts, most=SLICE_BYTES):
         tokens = _with_ends(blank_separated(batch.column("text")))
         _, symbol, group = _symbols(known, tokens.words)
         cells, groups = _cells(symbol[tokens.codes], tokens.starts), group[tokens.codes]
-        met += np.bincount(cells.reshape(-1), minlength=CELLS)
         for start in range(0, len(groups), STEP_TOKENS):
-            at = cells[start : start + STEP_TOKENS]
-            slope = _class_scores(bias, weights, at)
+            rows, choice, chosen = _choices(cells[start : start + STEP_TOKENS], groups[start : start + STEP_TOKENS])
+            slope = _scores(bias, weights, rows, choice)
             np.exp(slope, out=slope)
             slope /= slope.sum(1, keepdims=True)
-            slope[np.arange(len(at)), groups[start : start + STEP_TOKENS]] -= 1
-            used, sums = _slopes_by_cell(at, slope)
-            steps[used] += np.einsum("ij,ij->i", sums, sums) / CLASSES
+            slope[np.arange(len(slope)), chosen] -= 1
+            flat = rows.reshape(-1)
+            order = np.argsort(flat)
+            first = np.flatnonzero(np.diff(flat[order], prepend=-1))
+            used, sums = flat[order[first]], np.add.reduceat(slope.take(order // FEATURES, 0), first, axis=0)
+            met[used] += np.diff(np.append(first, len(flat)))
+            steps[used] += np.einsum("ij,ij->i", sums, sums) / WIDE
             weights[used] -= RATE * sums / np.sqrt(steps[used])[:, None]
     return weights, met
 
@@ -211,34 +214,44 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     sizes = counts.mapInArrow(weigh, "class int, n bigint, kinds bigint").groupBy("class").agg(F.sum("n"), F.sum("kinds")).toPandas().to_numpy()
     totals, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     totals[sizes[:, 0].astype(int)], kinds[sizes[:, 0].astype(int)] = sizes[:, 1], sizes[:, 2]
-    bias = np.log((totals + 1) / (totals + 1).sum()).astype(np.float32)
+    by_group = (totals + 1).reshape(WIDE, WIDE)
+    groups = by_group.sum(1)
+    bias = np.log(np.vstack([groups / groups.sum(), by_group / groups[:, None]])).astype(np.float32)
     # Each shared class keeps one place for tokens never seen.
     within = np.where(np.arange(CLASSES) < SINGLE, 0, np.log10(totals + kinds + 1))
 
+    def packed(part: int, chunk: int, weights: np.ndarray, met: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"part": part, "chunk": chunk, "weights": weights.tobytes(), "met": met.tobytes()}], schema)
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, met = _updates(bias, shared.value, batches)
         if met.any():
             for chunk, (w, m) in enumerate(zip(np.split(weights, CHUNKS), np.split(met, CHUNKS), strict=True)):
-                yield pa.record_batch([pa.array([chunk], pa.int32()), pa.array([w.tobytes()]), pa.array([m.tobytes()])], names=["chunk", "weights", "met"])
+                yield packed(TaskContext.get().partitionId(), chunk, w, m)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        sums: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for chunk, w, m in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for part, chunk, w, m in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 m = np.frombuffer(m, np.int64)
-                w = np.frombuffer(w, np.float32).reshape(len(m), CLASSES) * m[:, None]
-                sums[chunk] = (sums[chunk][0] + w, sums[chunk][1] + m) if chunk in sums else (w, m)
-        for chunk, (w, m) in sums.items():
-            mean = (w / np.maximum(m, 1)[:, None]).astype(np.float32)
-            yield pa.record_batch([pa.array([chunk], pa.int32()), pa.array([mean.tobytes()]), pa.array([m.tobytes()])], names=["chunk", "weights", "met"])
-
+                w = np.frombuffer(w, np.float32).reshape(len(m), WIDE) * m[:, None]
+                at = part, chunk
+                sums[at] = (sums[at][0] + w, sums[at][1] + m) if at in sums else (w, m)
+        for at, (w, m) in sums.items():
+            yield packed(*at, (w / np.maximum(m, 1)[:, None]).astype(np.float32), m)
+
+    schema = pa.schema({"part": pa.int32(), "chunk": pa.int32(), "weights": pa.binary(), "met": pa.binary()})
+    kind = "part int, chunk int, weights binary, met binary"
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    kind = "chunk int, weights binary, met binary"
-    parts = texts.select("text").coalesce(-(-size // PART_BYTES) or 1).mapInArrow(learn, kind)
-    weights = np.zeros((CHUNKS, CELLS // CHUNKS, CLASSES), np.float32)
-    for chunk, mean, _ in parts.repartition(CHUNKS, "chunk").mapInArrow(average, kind).collect():
+    runs = -(-size // PART_BYTES) or 1
+    means = texts.select("text").coalesce(runs).mapInArrow(learn, kind)
+    while runs > 1:
+        runs = -(-runs // FAN)
+        means = means.withColumn("part", F.expr(f"part div {FAN}").cast("int")).repartition("part", "chunk").mapInArrow(average, kind)
+    weights = np.zeros((CHUNKS, CELLS * CHOICES // CHUNKS, WIDE), np.float32)
+    for _, chunk, mean, _ in means.collect():
         weights[chunk] = np.frombuffer(bytes(mean), np.float32).reshape(weights[chunk].shape)
-    return Model(known, by_rank, bias, within, weights.reshape(CELLS, CLASSES), tokens or 0, distinct, max(-(-size // BUCKET_BYTES), BUCKETS))
+    return Model(known, by_rank, bias, within, weights.reshape(-1, WIDE), tokens or 0, distinct, max(-(-size // BUCKET_BYTES), BUCKETS))
 
 
 def _windows(tokens: Tokens, rank: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -252,13 +265,18 @@ def _windows(tokens: Tokens, rank: np.ndarray, group: np.ndarray) -> tuple[np.nd
     return at, np.stack([codes[at], groups[at], *before])
 
 
-def _by_bucket(windows: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(bucket, columns that belong to it)."""
+def _by_bucket(windows: np.ndarray, model: Model, counted: np.ndarray) -> Iterator[tuple[int, bool, np.ndarray]]:
+    """(bucket, whether counted, columns that belong to it)."""
     if windows.shape[1]:
-        bucket = (mixed(windows[2].astype(np.uint64) << np.uint64(8) | windows[1]) % np.uint64(buckets)).astype(np.int64)
+        _, group, last, second, *_ = windows.astype(np.uint64)
+        frequent = (last > 0) & (last <= len(model.counts))
+        parts = np.where(frequent, model.counts[np.where(frequent, last, 1).astype(np.int64) - 1] // SPLIT + 1, 1).astype(np.uint64)
+        context = mixed(last << np.uint64(8) | group) + mixed(second) % parts
+        bucket = (mixed(context) % np.uint64(model.buckets)).astype(np.int64) * 2 + counted
         order = np.argsort(bucket, kind="stable")
         first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        yield from zip(bucket[order][first].tolist(), np.split(order, first[1:]), strict=True)
+        for b, own in zip(bucket[order][first].tolist(), np.split(order, first[1:]), strict=True):
+            yield b // 2, b % 2 == 1, own
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -309,24 +327,22 @@ def _mix(followers: list[Followers], windows: np.ndarray) -> tuple[np.ndarray, n
 
 
 def followers(texts: DataFrame, model: Model) -> DataFrame:
-    """(bucket, size, windows): every token of a shared class in the texts (text) with the tokens before it."""
-    shared = texts.sparkSession.sparkContext.broadcast((model.known, model.buckets))
+    """Every token of a shared class in the texts (text) with the tokens before it, to be counted when other texts are scored."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, buckets = shared.value
         for batch in slices(batches, most=CUT_BYTES):
             tokens = _with_ends(blank_separated(batch.column("text")))
-            rank, _, group = _symbols(known, tokens.words)
+            rank, _, group = _symbols(shared.value.known, tokens.words)
             windows = _windows(tokens, rank, group)[1]
-            rows = [(b, len(own), _pack(windows[:, own])) for b, own in _by_bucket(windows, buckets)]
-            yield pa.RecordBatch.from_pylist([dict(zip(("bucket", "size", "windows"), r, strict=True)) for r in rows], _block_schema(3))
+            every = np.ones(windows.shape[1], bool)
+            yield _blocks([(b, c, len(own), _pack(windows[:, own]), None, None, None) for b, c, own in _by_bucket(windows, shared.value, every)])
 
-    return texts.select("text").mapInArrow(run, "bucket int, size int, windows binary")
+    return texts.select("text").mapInArrow(run, BLOCK_TYPE)
 
 
-def _block_schema(columns: int) -> pa.Schema:
-    kinds = [("bucket", pa.int32()), ("size", pa.int32()), ("windows", pa.binary()), ("texts", pa.binary()), ("first", pa.int64()), ("rare", pa.list_(pa.string()))]
-    return pa.schema(kinds[:columns])
+def _blocks(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(BLOCK, r, strict=True)) for r in rows], pa.schema(BLOCK))
 
 
 def _score(model: Model, texts: pa.Array) -> tuple[list[np.ndarray], Tokens, np.ndarray, np.ndarray]:
@@ -338,51 +354,54 @@ def _score(model: Model, texts: pa.Array) -> tuple[list[np.ndarray], Tokens, np.
     shares = np.empty(len(groups))
     for start in range(0, len(groups), STEP_TOKENS):
         part = slice(start, start + STEP_TOKENS)
-        scores = _class_scores(model.bias, model.weights, cells[part])
-        own = scores[np.arange(len(scores)), groups[part]]
-        shares[part] = own - np.log(np.exp(scores, out=scores).sum(1))
+        rows, choice, chosen = _choices(cells[part], groups[part])
+        scores = _scores(model.bias, model.weights, rows, choice)
+        own = scores[np.arange(len(scores)), chosen]
+        shares[part] = (own - np.log(np.exp(scores, out=scores).sum(1))).reshape(2, -1).sum(0)
     sums = np.diff(np.concatenate([[0], np.cumsum(shares / np.log(10))])[tokens.starts])
     return [np.diff(tokens.starts), per_text(tokens, count > 0), per_text(tokens, np.log10(count + 1)), sums], tokens, rank, group
 
 
-def _text_sums(texts: list[np.ndarray], logs: list[np.ndarray]) -> pa.RecordBatch:
+def _text_sums(texts: list[np.ndarray], logs: list[np.ndarray]) -> dict:
     own, place = np.unique(np.concatenate(texts), return_inverse=True)
-    sums = np.bincount(place, np.concatenate(logs), len(own)).astype(np.float64)
-    return pa.record_batch([pa.array(own), pa.array(sums), pa.nulls(len(own), pa.string()), *[pa.nulls(len(own), pa.float64())] * 2], names=ANSWER)
+    return {"_nth": own, "logs": np.bincount(place, np.concatenate(logs), len(own)).astype(np.float64)}
+
 
+def _count_followers(blocks: list[tuple]) -> list[Followers]:
+    """Counts of the tokens in a bucket's counted blocks after each kind of history."""
+    counts = [Followers(np.empty(0, np.uint64), np.empty(0, np.int64))] * len(HISTORIES)
+    pending: list[list[np.ndarray]] = []
+    for counted, size, packed, *_ in blocks:
+        if counted:
+            pending.append(list(_keys(_unpack(packed, (2 + FARTHEST, size)))))
+        if sum(len(p[0]) for p in pending) > max(PENDING, len(counts[-1].keys)):
+            counts, pending = [_added(c, list(more)) for c, more in zip(counts, zip(*pending, strict=True), strict=True)], []
+    return [_added(c, list(more)) for c, more in zip(counts, zip(*pending, strict=True), strict=True)] if pending else counts
 
-def _answers(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _answers(model: Model, blocks: Iterator[tuple]) -> Iterator[dict]:
     """Log10 shares inside classes, summed per text; rarer tokens come one by one, as their counts are looked up later.
 
-    Rows come sorted by bucket, in each the training texts' before those asked about.
+    ``blocks`` come bucket by bucket; each bucket is counted before it answers.
     """
-    bucket, counts, pending = None, [], []
     texts_met: list[np.ndarray] = []
     logs_met: list[np.ndarray] = []
-    nothing = Followers(np.empty(0, np.uint64), np.empty(0, np.int64))
-    for batch in batches:
-        for i in range(batch.num_rows):
-            at, size, packed, texts, first, rare = (c[i].as_py() for c in batch.columns)
-            if at != bucket:
-                bucket, counts, pending = at, [nothing] * len(HISTORIES), []
-            windows = _unpack(packed, (2 + FARTHEST, size))
-            if texts is None:
-                pending.append(list(_keys(windows)))
-            if pending and (texts is not None or sum(len(p[0]) for p in pending) > max(PENDING, len(counts[-1].keys))):
-                counts, pending = [_added(c, list(more)) for c, more in zip(counts, zip(*pending, strict=True), strict=True)], []
+    for _, rows in groupby(blocks, itemgetter(0)):
+        bucket = [r[1:] for r in rows]
+        counts = _count_followers(bucket)
+        for _, size, packed, texts, first, rare in bucket:
             if texts is None:
                 continue
+            windows = _unpack(packed, (2 + FARTHEST, size))
             seen, share = _mix(counts, windows)
             share /= 10 ** model.within[windows[1]]
             text = _unpack(texts, (size,)).astype(np.int64)
             unknown = windows[0] >> np.uint32(31) == 1
             head = ~unknown
-            logs = np.log10(seen[head] + share[head] * (model.counts[windows[0][head].astype(np.int64) - 1] + 1))
             texts_met.append(text[head] + first)
-            logs_met.append(logs)
+            logs_met.append(np.log10(seen[head] + share[head] * (model.counts[windows[0][head].astype(np.int64) - 1] + 1)))
             if rare:
-                columns = [text[unknown] + first, np.zeros(len(rare)), pa.array(rare, pa.string()), seen[unknown], share[unknown]]
-                yield pa.record_batch([pa.array(c) for c in columns], names=ANSWER)
+                yield {"_nth": text[unknown] + first, "token": rare, "seen": seen[unknown], "share": share[unknown]}
             if sum(map(len, logs_met)) > PENDING:
                 yield _text_sums(texts_met, logs_met)
                 texts_met, logs_met = [], []
@@ -390,45 +409,70 @@ def _answers(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield _text_sums(texts_met, logs_met)
 
 
-def score(docs: DataFrame, counts: DataFrame, learned: DataFrame, model: Model, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, counts: DataFrame, model: Model, learned: DataFrame | None = None, text: str = "text", counted: str | None = None) -> DataFrame:
     """``docs`` without the text, with n_tokens, n_known, base_score and score (log10 chances of the text).
 
-    ``counts`` and ``learned`` are the token counts and the followers of the training texts.
+    ``counts`` are the token counts of the training texts.  Those that are
+    among ``docs`` are marked by the boolean column ``counted``; ``learned``
+    holds the ``followers`` of others.  Columns of ``docs`` named like the
+    results are replaced.  Read ``docs`` from a stored table: a task that runs
+    again must meet the texts in the same order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop(text)
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("_row"), F.col(text).alias("_text"))
+    kept = docs.drop(text, "n_tokens", "n_known", "base_score", "score")
+    mark = F.coalesce(F.col(f"`{counted}`"), F.lit(False)) if counted else F.lit(False)
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("_row"), F.col(f"`{text}`").alias("_text"), mark.alias("_counted"))
     row_type = packed.schema["_row"].dataType.simpleString()
-    sums = "n_tokens bigint, head_known bigint, head_logs double, class_logs double"
-    block = "bucket int, size int, windows binary, texts binary, first bigint, rare array<string>"
-    names = ["_row", "_nth", "n_tokens", "head_known", "head_logs", "class_logs"]
+    own = {"_nth": pa.int64(), "n_tokens": pa.int64(), "head_known": pa.int64(), "head_logs": pa.float64(), "class_logs": pa.float64()}
+    own_type = f"_row {row_type}, _nth bigint, n_tokens bigint, head_known bigint, head_logs double, class_logs double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nth = TaskContext.get().partitionId() << 33
+        nth, model = TaskContext.get().partitionId() << 33, shared.value
         for batch in slices(batches, "_text", most=SLICE_BYTES):
-            found, tokens, rank, group = _score(shared.value, batch.column("_text"))
-            row = batch.column("_row")
+            found, tokens, rank, group = _score(model, batch.column("_text"))
             at, windows = _windows(tokens, rank, group)
             owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint32), np.diff(tokens.starts))[at]
             blocks = []
-            for bucket, own in _by_bucket(windows, shared.value.buckets):
-                rare = own[windows[0][own] >> np.uint32(31) == 1]
-                blocks.append((bucket, len(own), _pack(windows[:, own]), _pack(owner[own]), nth, [tokens.words[c] for c in tokens.codes[at[rare]]]))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            columns = [row, *(pa.array(c, t) for c, t in zip([np.arange(nth, nth + len(row)), *found], kinds, strict=True))]
-            asked = pa.RecordBatch.from_pylist([dict(zip(_block_schema(6).names, b, strict=True)) for b in blocks], _block_schema(6))
+            for bucket, learn, part in _by_bucket(windows, model, batch.column("_counted").to_numpy(zero_copy_only=False)[owner]):
+                rare = part[windows[0][part] >> np.uint32(31) == 1]
+                blocks.append((bucket, learn, len(part), _pack(windows[:, part]), _pack(owner[part]), nth, [tokens.words[c] for c in tokens.codes[at[rare]]]))
             # Texts and blocks are rows of one table, each with the columns of the other empty.
-            yield pa.record_batch([*columns, *(pa.nulls(len(row), c.type) for c in asked.columns)], names=[*names, *asked.schema.names])
-            yield pa.record_batch([*(pa.nulls(len(blocks), c.type) for c in columns), *asked.columns], names=[*names, *asked.schema.names])
-            nth += len(row)
-
-    both = saved(packed.mapInArrow(run, f"_row {row_type}, _nth bigint, {sums}, {block}"), "scored-texts")
-    scored = both.filter("_nth IS NOT NULL").select(*names)
-    asked = both.filter("bucket IS NOT NULL").select(*_block_schema(6).names)
-    blocks = learned.unionByName(asked, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", F.col("texts").isNotNull())
-    found = blocks.mapInArrow(lambda batches: _answers(shared.value, batches), "_nth bigint, logs double, token string, seen double, share double")
+            row, ids = batch.column("_row"), np.arange(nth, nth + batch.num_rows)
+            texts = {"_row": row} | {n: pa.array(c, t) for (n, t), c in zip(own.items(), [ids, *found], strict=True)} | {"bucket": pa.array(ids % model.buckets, pa.int32())}
+            asked = _blocks(blocks)
+            types = {"_row": row.type} | own | BLOCK
+            yield _filled(types, texts)
+            yield _filled(types, dict(zip(asked.schema.names, asked.columns, strict=True)))
+            nth += batch.num_rows
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: list[pa.RecordBatch] = []
+
+        def blocks() -> Iterator[tuple]:
+            for batch in batches:
+                is_text = pc.is_null(batch.column("size"))
+                texts.append(batch.filter(is_text).select(["_row", *own]))
+                yield from zip(*(c.to_pylist() for c in batch.filter(pc.invert(is_text)).select(list(BLOCK)).columns), strict=True)
+
+        types: dict[str, pa.DataType] = {}
+        found = _answers(shared.value, blocks())
+        while True:
+            part = next(found, None)
+            for batch in texts:
+                types = types or {"_row": batch.column("_row").type} | own | ANSWER
+                yield _filled(types, dict(zip(batch.schema.names, batch.columns, strict=True)))
+            texts.clear()
+            if part is None:
+                break
+            yield _filled(types, {n: pa.array(c, ANSWER[n]) for n, c in part.items()})
+
+    both = packed.mapInArrow(run, f"{own_type}, {BLOCK_TYPE}")
+    if learned is not None:
+        both = both.unionByName(learned, allowMissingColumns=True)
+    found = both.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer, f"{own_type}, logs double, token string, seen double, share double")
     found = saved(found, "class-shares")
-    inside = found.filter("token IS NULL").select("_nth", "logs", F.lit(0).alias("known"), F.lit(0.0).alias("rare_logs"))
+    scored = found.filter("n_tokens IS NOT NULL").select("_row", *own)
+    inside = found.filter("n_tokens IS NULL AND token IS NULL").select("_nth", "logs", F.lit(0).alias("known"), F.lit(0.0).alias("rare_logs"))
     n = F.coalesce("n", F.lit(0))
     rare = found.filter("token IS NOT NULL").join(counts, "token", "left").select(
         "_nth", F.log10(F.col("seen") + F.col("share") * (n + 1)).alias("logs"), (n > 0).cast("int").alias("known"), F.log10(n + 1).alias("rare_logs")
@@ -440,3 +484,9 @@ def score(docs: DataFrame, counts: DataFrame, learned: DataFrame, model: Model,
         (logs - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.distinct + 1)))).alias("base_score"),
         (F.col("class_logs") + F.coalesce("logs", F.lit(0.0))).alias("score"),
     )
+
+
+def _filled(types: dict[str, pa.DataType], columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """A batch with all columns of ``types``, NULL where not given."""
+    rows = len(next(iter(columns.values())))
+    return pa.record_batch([columns[n] if n in columns else pa.nulls(rows, t) for n, t in types.items()], names=list(types))

@@ -87,11 +87,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 chance of every document under a language model learned from six sevenths of them, and under token counts alone."""
-    docs = table(spark, folder, "documents").select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "text")
-    learned = docs.filter("not held_out")
+    held_out = in_fold("doc_id", 7, 2)
+    docs = table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), (~held_out).alias("learned"), "text")
+    learned = docs.filter("learned")
     counts = saved(language_model.token_counts(learned), "token-counts")
     model = language_model.train(learned, counts)
-    found = language_model.score(docs, counts, language_model.followers(learned, model), model)
+    found = language_model.score(docs, counts, model, counted="learned").drop("learned")
     return found.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 

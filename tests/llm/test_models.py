@@ -55,7 +55,7 @@ def test_quality_of_odd_rows(spark):
 def model_scores(spark, learned, docs):
     counts = saved(language_model.token_counts(learned), "counts")
     model = language_model.train(learned, counts)
-    return language_model.score(docs, counts, language_model.followers(learned, model), model).collect()
+    return language_model.score(docs, counts, model, language_model.followers(learned, model)).collect()
 
 
 def test_language_model_beats_token_counts_on_other_texts(spark, monkeypatch):
@@ -96,6 +96,27 @@ def test_language_model_tells_words_of_one_class_apart_by_the_words_before(spark
     assert all(got[i, 0] > got[i, 1] + 1 for i in range(100, 200))
 
 
+def test_language_model_counts_marked_texts_like_others(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SPLIT", 500)  # frequent tokens are counted in several groups
+    docs = table(spark, data_dir("sf0.001"), "documents").select("doc_id", "text", (F.col("doc_id") % 5 > 0).alias("learn"), F.lit("old").alias("score"))
+    learned = docs.filter("learn")
+    counts = saved(language_model.token_counts(learned), "counts")
+    model = language_model.train(learned, counts)
+    apart = language_model.score(docs, counts, model, language_model.followers(learned, model)).collect()
+    marked = {r.doc_id: r.score for r in language_model.score(docs, counts, model, counted="learn").collect()}
+    assert len(apart) == len(marked) and all(marked[r.doc_id] == pytest.approx(r.score) for r in apart)
+
+
+def test_choices_of_groups_and_classes_add_up_to_one():
+    rng = np.random.default_rng(3)
+    bias, weights = (rng.normal(size=(n, language_model.WIDE)) for n in (language_model.CHOICES, 40 * language_model.CHOICES))
+    every = np.arange(language_model.CLASSES)
+    rows, choice, chosen = language_model._choices(np.tile(rng.integers(0, 40, language_model.FEATURES), (len(every), 1)), every)
+    chances = np.exp(language_model._scores(bias, weights, rows, choice))
+    own = (chances / chances.sum(1, keepdims=True))[np.arange(len(chances)), chosen].reshape(2, -1)
+    assert (own[0] * own[1]).sum() == pytest.approx(1)
+
+
 def test_shares_inside_a_class_add_up_to_one():
     rng = np.random.default_rng(5)
     # One class of 30 tokens; codes 1 to 30, each with three tokens before it.
