@@ -40,7 +40,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +61,7 @@ CLASSES = SINGLE + SHARED
 CONTEXT, ENDINGS = 2048, 512
 CELLS, FEATURES = 1 << 14, 5
 #: Text bytes that one run of gradient updates reads, its tokens per update, and its step size.
-PART_BYTES, STEP_TOKENS, RATE = 32 << 20, 1024, 0.1
+PART_BYTES, STEP_TOKENS, RATE = 32 << 20, 4096, 0.1
 #: Text bytes handled at once; a token takes a few hundred bytes while its features are made.
 SLICE_BYTES = 1 << 20
 #: Pieces that weights are averaged in, and the runs whose weights one task averages.
@@ -79,6 +78,8 @@ SPLIT = 1 << 20
 TOKEN_BITS = np.uint64((1 << 28) - 1)
 #: Keys, or shares of tokens, that are gathered before they are added up.
 PENDING = 1 << 21
+#: Tokens whose shares are looked up at once.
+ASKED = 1 << 18
 ANSWER = {"_nth": pa.int64(), "logs": pa.float64(), "token": pa.string(), "seen": pa.float64(), "share": pa.float64()}
 #: Tokens of one bucket with those before them: whether they are counted, and the texts that ask for their chances, if any.
 BLOCK = {"bucket": pa.int32(), "counted": pa.bool_(), "size": pa.int32(), "windows": pa.binary(), "texts": pa.binary(), "first": pa.int64(), "rare": pa.list_(pa.string())}
@@ -103,16 +104,29 @@ class Followers(NamedTuple):
     counts: np.ndarray
 
 
-def _ending(token: str) -> int:
-    """Hash of a token's last letters and of the sign after them."""
-    core = token.rstrip(".,;:!?\"')]}*$%&#|")
-    return xxhash.xxh3_64_intdigest(f"{core[-2:]}{token[len(core):][:1]}")
+class Histories(NamedTuple):
+    """``Followers`` with the histories among them, and for each the number of tokens and of different ones after it."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    histories: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
+
+
+def _endings(words: list[str]) -> np.ndarray:
+    """Hashes of the tokens' last letters and of the sign at their end."""
+    tokens = pa.array(words, pa.string())
+    core = pc.utf8_rtrim(tokens, ".,;:!?\"')]}*$%&#|")
+    sign = pc.if_else(pc.equal(core, tokens), "", pc.utf8_slice_codeunits(tokens, -1))
+    ends = pc.binary_join_element_wise(pc.utf8_slice_codeunits(core, -2), sign, "\n").dictionary_encode()
+    return string_hashes(ends.dictionary.to_pylist())[ends.indices.to_numpy()]
 
 
 def _symbols(known: dict[str, int], words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(rank or -1, context symbol, class) of tokens."""
     rank = np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
-    ending = np.fromiter(map(_ending, words), np.uint64, len(words))
+    ending = _endings(words)
     symbol = np.where((rank >= 0) & (rank < CONTEXT), rank, CONTEXT + (ending % np.uint64(ENDINGS)).astype(np.int64))
     group = np.where((rank >= 0) & (rank < SINGLE), rank, SINGLE + (ending // np.uint64(ENDINGS) % np.uint64(SHARED)).astype(np.int64))
     return rank, symbol, group
@@ -308,20 +322,26 @@ def _added(counts: Followers, more: list[np.ndarray]) -> Followers:
     return Followers(keys[order][first], np.add.reduceat(n[order], first))
 
 
-def _mix(followers: list[Followers], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _by_history(followers: Followers) -> Histories:
+    history = followers.keys & ~TOKEN_BITS
+    first = np.flatnonzero(np.diff(history, prepend=~history[:1]))
+    totals = np.add.reduceat(followers.counts, first) if len(first) else first
+    return Histories(*followers, history[first], totals, np.diff(np.append(first, len(history))))
+
+
+def _mix(followers: list[Histories], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(seen, share): a token's share of its class is seen + share * its share by the add-one count."""
     seen, share = np.zeros(windows.shape[1]), np.ones(windows.shape[1])
-    for (keys, counts), asked in zip(followers, _keys(windows), strict=True):
+    for (keys, counts, histories, totals, kinds), asked in zip(followers, _keys(windows), strict=True):
         if not len(keys):
             continue
         at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
         n = np.where(keys[at] == asked, counts[at], 0)
-        history = keys & ~TOKEN_BITS
-        first = np.flatnonzero(np.diff(history, prepend=~history[:1]))
-        which = np.minimum(np.searchsorted(history[first], asked & ~TOKEN_BITS), len(first) - 1)
-        met = history[first][which] == asked & ~TOKEN_BITS
-        total = np.where(met, np.add.reduceat(counts, first)[which], 0)
-        looser = np.where(met, LOOSER * np.diff(np.append(first, len(keys)))[which], 1.0)
+        asked = asked & ~TOKEN_BITS
+        which = np.minimum(np.searchsorted(histories, asked), len(histories) - 1)
+        met = histories[which] == asked
+        total = np.where(met, totals[which], 0)
+        looser = np.where(met, LOOSER * kinds[which], 1.0)
         seen, share = (n + looser * seen) / (total + looser), looser * share / (total + looser)
     return seen, share
 
@@ -379,6 +399,16 @@ def _count_followers(blocks: list[tuple]) -> list[Followers]:
     return [_added(c, list(more)) for c, more in zip(counts, zip(*pending, strict=True), strict=True)] if pending else counts
 
 
+def _together(blocks: list[tuple]) -> Iterator[list[tuple]]:
+    """Blocks (size first) in lists of at least ``ASKED`` tokens, but for the last."""
+    start = size = 0
+    for i, block in enumerate(blocks, 1):
+        size += block[0]
+        if size >= ASKED or i == len(blocks):
+            yield blocks[start:i]
+            start, size = i, 0
+
+
 def _answers(model: Model, blocks: Iterator[tuple]) -> Iterator[dict]:
     """Log10 shares inside classes, summed per text; rarer tokens come one by one, as their counts are looked up later.
 
@@ -388,20 +418,19 @@ def _answers(model: Model, blocks: Iterator[tuple]) -> Iterator[dict]:
     logs_met: list[np.ndarray] = []
     for _, rows in groupby(blocks, itemgetter(0)):
         bucket = [r[1:] for r in rows]
-        counts = _count_followers(bucket)
-        for _, size, packed, texts, first, rare in bucket:
-            if texts is None:
-                continue
-            windows = _unpack(packed, (2 + FARTHEST, size))
+        counts = [_by_history(c) for c in _count_followers(bucket)]
+        for asked in _together([b[1:] for b in bucket if b[3] is not None]):
+            windows = np.concatenate([_unpack(packed, (2 + FARTHEST, size)) for size, packed, *_ in asked], axis=1)
+            text = np.concatenate([_unpack(texts, (size,)) + np.int64(first) for size, _, texts, first, _ in asked])
+            rare = [token for *_, tokens in asked for token in tokens]
             seen, share = _mix(counts, windows)
             share /= 10 ** model.within[windows[1]]
-            text = _unpack(texts, (size,)).astype(np.int64)
             unknown = windows[0] >> np.uint32(31) == 1
             head = ~unknown
-            texts_met.append(text[head] + first)
+            texts_met.append(text[head])
             logs_met.append(np.log10(seen[head] + share[head] * (model.counts[windows[0][head].astype(np.int64) - 1] + 1)))
             if rare:
-                yield {"_nth": text[unknown] + first, "token": rare, "seen": seen[unknown], "share": share[unknown]}
+                yield {"_nth": text[unknown], "token": rare, "seen": seen[unknown], "share": share[unknown]}
             if sum(map(len, logs_met)) > PENDING:
                 yield _text_sums(texts_met, logs_met)
                 texts_met, logs_met = [], []

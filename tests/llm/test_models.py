@@ -122,7 +122,7 @@ def test_shares_inside_a_class_add_up_to_one():
     # One class of 30 tokens; codes 1 to 30, each with three tokens before it.
     met = np.stack([rng.integers(1, 31, 500), np.full(500, 70), *rng.integers(0, 4, (3, 500))]).astype(np.uint32)
     nothing = language_model.Followers(np.empty(0, np.uint64), np.empty(0, np.int64))
-    counts = [language_model._added(nothing, [k]) for k in language_model._keys(met)]
+    counts = [language_model._by_history(language_model._added(nothing, [k])) for k in language_model._keys(met)]
     for before in ([1, 2, 3], [0, 0, 0], [1, 9, 9], [9, 9, 9]):
         asked = np.array([[t, 70, *before] for t in range(1, 31)], np.uint32).T
         seen, share = language_model._mix(counts, asked)
