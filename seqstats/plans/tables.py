@@ -291,6 +291,16 @@ def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return insights.file_keywords(_lines(spark, folder, "corpus"))
 
 
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that follow each other more often than chance would have it, with the strength of the evidence."""
+    return insights.word_collocations(_lines(spark, folder, "corpus"))
+
+
+def station_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The year in which each station's temperature level shifted most, as after a move or a new instrument."""
+    return insights.station_breaks(_lines(spark, folder, "readings"))
+
+
 def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature of each year relative to each station's own mean."""
     return insights.temperature_anomalies(_lines(spark, folder, "readings"))
