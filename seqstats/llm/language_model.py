@@ -70,7 +70,7 @@ CHUNKS, FAN = 16, 32
 HISTORIES, FARTHEST = ((1,), (1, 3), (1, 2)), 3
 #: Weight of a looser history for each different token seen after the closer one.
 LOOSER = 2.0
-#: Training text bytes per bucket of these counts, the least number of buckets, and the text bytes cut into buckets at once.
+#: Training text bytes per bucket of these counts, the least number of buckets, and the text bytes read at once where no scores are kept.
 BUCKET_BYTES, BUCKETS, CUT_BYTES = 4 << 20, 64, 4 << 20
 #: Occurrences of a token in the training texts for each group of the tokens before it.
 SPLIT = 1 << 20
@@ -183,23 +183,27 @@ def _updates(bias: np.ndarray, known: dict[str, int], texts: Iterator[pa.RecordB
     """Weights after one pass of gradient updates, and how often each row of them was met."""
     weights, steps = np.zeros((CELLS * CHOICES, WIDE), np.float32), np.full(CELLS * CHOICES, 1e-3, np.float32)
     met = np.zeros(CELLS * CHOICES, np.int64)
-    for batch in slices(texts, most=SLICE_BYTES):
+    for batch in slices(texts, most=CUT_BYTES):
         tokens = _with_ends(blank_separated(batch.column("text")))
         _, symbol, group = _symbols(known, tokens.words)
         cells, groups = _cells(symbol[tokens.codes], tokens.starts), group[tokens.codes]
         for start in range(0, len(groups), STEP_TOKENS):
             rows, choice, chosen = _choices(cells[start : start + STEP_TOKENS], groups[start : start + STEP_TOKENS])
-            slope = _scores(bias, weights, rows, choice)
-            np.exp(slope, out=slope)
-            slope /= slope.sum(1, keepdims=True)
-            slope[np.arange(len(slope)), chosen] -= 1
             flat = rows.reshape(-1)
             order = np.argsort(flat)
             first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            used, sums = flat[order[first]], np.add.reduceat(slope.take(order // FEATURES, 0), first, axis=0)
-            met[used] += np.diff(np.append(first, len(flat)))
+            used, times = flat[order[first]], np.diff(np.append(first, len(flat)))
+            # The rows that this step needs, copied once; they fit the processor's cache.
+            own, place = weights.take(used, 0), np.empty_like(order)
+            place[order] = np.repeat(np.arange(len(used)), times)
+            slope = _scores(bias, own, place.reshape(rows.shape), choice)
+            np.exp(slope, out=slope)
+            slope /= slope.sum(1, keepdims=True)
+            slope[np.arange(len(slope)), chosen] -= 1
+            sums = np.add.reduceat(slope.take(order // FEATURES, 0), first, axis=0)
+            met[used] += times
             steps[used] += np.einsum("ij,ij->i", sums, sums) / WIDE
-            weights[used] -= RATE * sums / np.sqrt(steps[used])[:, None]
+            weights[used] = own - RATE * sums / np.sqrt(steps[used])[:, None]
     return weights, met
 
 
