@@ -127,3 +127,16 @@ def test_shares_inside_a_class_add_up_to_one():
         asked = np.array([[t, 70, *before] for t in range(1, 31)], np.uint32).T
         seen, share = language_model._mix(counts, asked)
         assert (seen + share / 30).sum() == pytest.approx(1)
+
+
+def test_frequent_tokens_are_found_without_sorting_all_of_them(spark, monkeypatch, capsys):
+    monkeypatch.setattr(language_model, "HEAD", 30)
+    monkeypatch.setattr(language_model, "CONTEXT", 5)
+    counts = spark.createDataFrame([(f"t{i}", 100 // (i + 1)) for i in range(100)], "token string, n long")
+    frequent = language_model._frequent(counts)
+    # 100 // 25 = 4 is the count of the tokens up to t24; with those counted 3 times there would be 33.
+    assert {r.token for r in frequent.collect()} == {f"t{i}" for i in range(25)}
+    frequent.explain()
+    assert "TakeOrdered" not in capsys.readouterr().out
+    alike = counts.withColumn("n", F.lit(7).cast("long"))
+    assert language_model._frequent(alike).count() == 5
