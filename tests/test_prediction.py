@@ -103,3 +103,19 @@ def test_latest_earlier_equals_brute_force(spark):
             earlier = [(t, k, j) for j, u, t, k in events if k != "a" and None not in (user, at, t) and u == user and t < at]
             want[i] = max(earlier)[1:] if earlier else None
     assert got == want and sum(v is not None for v in want.values()) > 50
+
+
+def test_walk_scores_are_not_gathered_on_the_driver(spark, folder, monkeypatch):
+    plans = []
+
+    def noted(df, *args, **kwargs):
+        done = checkpoint(df, *args, **kwargs)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    seqs = seqs_df(spark, made_up(1, 60, 25, 9))
+    checkpoint = type(seqs).checkpoint
+    monkeypatch.setattr(type(seqs), "checkpoint", noted)
+    prediction.walk_rank(seqs)
+    turns = [p for p in plans if "last_but_one" in p and "Join" in p]
+    assert turns and not any("BroadcastHashJoin" in p for p in turns)
