@@ -140,3 +140,15 @@ def test_frequent_tokens_are_found_without_sorting_all_of_them(spark, monkeypatc
     assert "TakeOrdered" not in capsys.readouterr().out
     alike = counts.withColumn("n", F.lit(7).cast("long"))
     assert language_model._frequent(alike).count() == 5
+
+
+def test_languages_are_learned_from_all_labelled_texts(spark):
+    # Made-up words; the later texts, more than half of them, know fewer of the common ones.
+    rng = np.random.default_rng(4)
+    letters = np.array(list("abcdefghijklmnop"))
+    rows = [(i, " ".join(["common words here"] * int(rng.integers(1, 9)) + ["".join(rng.choice(letters, 30 + i // 100))]), "en") for i in range(9000)]
+    labelled = spark.createDataFrame(rows, "id long, text string, lang string")
+    model = language_id.train(labelled)
+    shares = [r.known_share for r in language_id.identify(labelled, model).collect()]
+    least = language_id.least_shares(labelled, model).first().least
+    assert least == pytest.approx(language_id.USUAL * np.sort(shares)[4499], abs=1e-12)
