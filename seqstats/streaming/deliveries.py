@@ -44,13 +44,14 @@ def _summaries(spark: SparkSession, store: str, files: DataFrame) -> DataFrame |
 
 
 def deliver(
-    spark: SparkSession, rows: DataFrame, store: str, summarize: Callable[[DataFrame], DataFrame], total_by: list[str] | None = None
+    spark: SparkSession, rows: DataFrame, store: str, summarize: Callable[[DataFrame], DataFrame],
+    count: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Take in the files of ``rows`` (file, version, ...) whose versions are newer than the recorded ones.
 
     ``summarize`` turns rows into summaries with a ``file`` column.  With
-    ``total_by`` the sums of their column ``n`` by these columns are kept current;
-    sums of 0 are dropped.
+    ``count``, which turns summaries into rows of keys and a number ``n``, the sums
+    of ``n`` by key are kept current; sums of 0 are dropped.
     """
     scratch_root(spark)
     ledger = _ledger(spark, store)
@@ -62,14 +63,15 @@ def deliver(
     run, (version, _) = uuid.uuid4().hex, latest_commit(spark, store)
     fresh = summarize(rows.join(taken.select("file", "version"), ["file", "version"], "left_semi"))
     fresh.withColumn("part", F.lit(run)).write.parquet(f"{store}/parts/{run}")
-    if total_by:
-        changes = spark.read.parquet(f"{store}/parts/{run}").select(*total_by, "n")
+    if count:
+        changes = count(spark.read.parquet(f"{store}/parts/{run}"))
+        keys = [c for c in changes.columns if c != "n"]
         former = _summaries(spark, store, taken.filter("part is not null"))
         if former is not None:
-            changes = changes.unionByName(former.select(*total_by, (-F.col("n")).alias("n")))
+            changes = changes.unionByName(count(former).withColumn("n", -F.col("n")))
         if version >= 0:
             changes = changes.unionByName(read_store(spark, store))
-        totals = changes.groupBy(*total_by).agg(F.sum("n").alias("n")).filter("n <> 0")
+        totals = changes.groupBy(*keys).agg(F.sum("n").alias("n")).filter("n <> 0")
         totals.write.parquet(f"{store}/data/v={version + 1}/run={run}")
     current = ledger.join(taken.select("file"), "file", "left_anti").unionByName(taken.select("file", "version", F.lit(run).alias("part")))
     current.write.parquet(f"{store}/files/v={version + 1}/run={run}")
@@ -77,13 +79,16 @@ def deliver(
 
 
 def pair_counts_corrections(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
-    """Take in (new or corrected) files of sequence lines; return the pair counts over the current files: (item, neighbor, n)."""
+    """Take in (new or corrected) files of sequence lines; return the pair counts over the current files: (item, neighbor, n).
 
-    def counts(lines: DataFrame) -> DataFrame:
-        pairs = cooccurrence.pair_rows(text.split_sequences(lines), keep=("file",))
-        return pairs.groupBy("file", "item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    The summary of a file is its sequences, which take far less room than their
+    pairs; those of a replaced version are counted once more to be subtracted.
+    """
+
+    def sequences(lines: DataFrame) -> DataFrame:
+        return text.split_sequences(lines).select("file", "items")
 
-    deliver(spark, rows, store, counts, ["item", "neighbor"])
+    deliver(spark, rows, store, sequences, cooccurrence.pair_counts)
     stored = read_store(spark, store)
     return spark.createDataFrame([], "item string, neighbor string, n long") if stored is None else stored
 

@@ -90,6 +90,14 @@ def test_corrected_files_replace_their_counts(spark, scratch):
     check(1, first, first | corrected)
 
 
+def test_stored_files_take_no_more_rows_than_lines(spark, scratch):
+    line = " ".join(f"i{k}" for k in range(60))
+    store = os.path.join(scratch, "store")
+    got = deliveries.pair_counts_corrections(spark, delivered(spark, 1, {"f1": [line, line], "f2": ["a b"]}), store)
+    assert got.count() == 60 * 59 // 2 + 1
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/parts").count() == 3
+
+
 def test_corrections_stopped_before_their_commit_are_repeated(spark, scratch, monkeypatch):
     store = os.path.join(scratch, "store")
     deliveries.pair_counts_corrections(spark, delivered(spark, 1, {"f": ["a b"], "g": ["a b"]}), store)
