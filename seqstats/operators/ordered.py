@@ -227,10 +227,10 @@ def ordered_pair_counts(
         _partition_counter,
         schema=f"kind int, g {gtype}, seg int, item string, neighbor string, n bigint",
     )
-    # Several joins below read this, so it is summed and kept in the shared checkpoint folder.
+    # Several joins below read this, so it is kept in the shared checkpoint folder.  Every partition
+    # has added up its pairs; all are summed once, at the end.
     scratch_root(spark)
-    whole = F.when(F.col("kind") == 1, F.col("seg"))
-    out = out.groupBy("kind", "g", whole.alias("seg"), "item", "neighbor").agg(F.sum("n").alias("n")).checkpoint()
+    out = out.checkpoint()
     inner = out.filter(F.col("kind") == 0).select("item", "neighbor", "n")
     bounds = out.filter(F.col("kind") == 1).select("g", "seg", "item", "n")
     spanning = bounds.groupBy("g").agg(F.countDistinct("seg").alias("_s")).filter(F.col("_s") > 1).select("g")

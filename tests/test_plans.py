@@ -1,5 +1,7 @@
 """Physical-plan properties: pruned scans, no row-at-a-time Python, no cartesian products."""
 
+import re
+
 import pytest
 
 from seqstats.operators import averages, cooccurrence, text
@@ -49,3 +51,11 @@ def test_results_do_not_depend_on_partition_count(spark, parts):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert again == base
     assert means == {"h": 1.5, "g": 0.0}
+
+
+def test_items_join_stripes_without_a_shuffle_of_all_pairs(spark, scratch):
+    spark.createDataFrame([("a", "b", 1), ("a", "c", 3)], "item string, neighbor string, n long").write.parquet(f"{scratch}/counts")
+    items = spark.createDataFrame([("a",), ("c",), ("c",)], "item string")
+    stripes = cooccurrence.share_stripes(spark.read.parquet(f"{scratch}/counts"), items)
+    assert not re.search(r"hashpartitioning\(item#\d+, neighbor#", plan_text(stripes))
+    assert {r.item: r.stripe for r in stripes.collect()} == {"a": {"b": 0.25, "c": 0.75}, "c": {}}
