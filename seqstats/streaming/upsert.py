@@ -108,9 +108,9 @@ def stripe_counts_summary(lines: DataFrame) -> DataFrame:
 
 def stripe_counts_merge(summaries: DataFrame) -> DataFrame:
     """Element-wise sum of count stripes per item; items without neighbors keep an empty map."""
+    # An empty map gives one row without neighbor, which keeps the item; so the summaries are worked out once only.
     entries = summaries.select("item", F.explode_outer("stripe").alias("neighbor", "n"))
-    counts = entries.filter(F.col("neighbor").isNotNull()).groupBy("item", "neighbor").agg(F.sum("n").alias("n"))
-    return cooccurrence.count_stripes(counts, summaries.select("item").distinct())
+    return cooccurrence.count_stripes(entries.groupBy("item", "neighbor").agg(F.sum("n").alias("n")))
 
 
 def _folded(spark: SparkSession, rows: DataFrame, store: str, summarize: Summarize, merge: Merge) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from seqstats.operators import averages, cooccurrence, text
 from seqstats.plans import tables as t
+from seqstats.streaming import upsert
 from tests.conftest import data_dir, lines_df
 
 FORBIDDEN = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -59,3 +60,11 @@ def test_items_join_stripes_without_a_shuffle_of_all_pairs(spark, scratch):
     stripes = cooccurrence.share_stripes(spark.read.parquet(f"{scratch}/counts"), items)
     assert not re.search(r"hashpartitioning\(item#\d+, neighbor#", plan_text(stripes))
     assert {r.item: r.stripe for r in stripes.collect()} == {"a": {"b": 0.25, "c": 0.75}, "c": {}}
+
+
+def test_merging_stripes_reads_the_summaries_once(spark, scratch):
+    rows = [("a", {"b": 1}, 1), ("a", {"b": 2, "c": 1}, 3), ("c", {}, 0)]
+    spark.createDataFrame(rows, "item string, stripe map<string,long>, total long").write.parquet(f"{scratch}/summaries")
+    merged = upsert.stripe_counts_merge(spark.read.parquet(f"{scratch}/summaries"))
+    assert plan_text(merged).count("FileScan parquet") == 1
+    assert {r.item: (r.stripe, r.total) for r in merged.collect()} == {"a": ({"b": 3, "c": 1}, 4), "c": ({}, 0)}
