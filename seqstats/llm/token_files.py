@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -48,6 +49,14 @@ REMEMBERED = 500_000
 WORDS = 10_000
 _WORD_START = re.compile(r" (?=\S)")
 _ODD_BLANK = re.compile(r" (?:\s|$)")
+#: A row of Latin, Greek or Cyrillic letters that ends before another ASCII character or the end of the text.
+_LETTERS = r" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+(?![^\x00-@\[-`{-\x7F])"
+_ROW = re.compile(_LETTERS)
+#: Such a row, or all up to the next blank that a visible character follows.
+_UNITS = re.compile(_LETTERS + r"|(?s:.)(?:[^ ]| (?!\S))*")
+#: Characters by which byte-level vocabularies spell the 256 bytes: Latin-1 if visible there, else those from 256 on.
+_SPELLED = np.arange(256, dtype="<u2")
+_SPELLED[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
 
 
 def _words(text: str) -> list[str]:
@@ -59,33 +68,48 @@ class Encoder:
     """A byte-level tokenizer that remembers the ids of words.
 
     These tokenizers always cut a text before a blank that a visible character
-    follows, so the words between such cuts are encoded one by one.
+    follows, so the words between such cuts are encoded one by one.  The plain
+    byte-level kind also cuts after a row of letters and leaves the row whole,
+    so that it goes straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         special = sorted((re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(special)})") if special else None
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        cuts = self.tokenizer.pre_tokenizer
+        plain = isinstance(cuts, ByteLevel) and cuts.use_regex and not cuts.add_prefix_space and self.tokenizer.normalizer is None
+        self.model = self.tokenizer.model if plain else None
+        self.cut = _UNITS.findall if plain else _words
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: set[str]) -> None:
+        rows = list(filter(_ROW.fullmatch, words)) if self.model else []
+        # All rows are spelled together, with line ends between them.
+        spelled = _SPELLED[np.frombuffer("\n".join(rows).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        for word, letters in zip(rows, spelled.split(chr(_SPELLED[10])), strict=False):
+            self.known[word] = array(self.kind.char, [t.id for t in self.model.tokenize(letters)]).tobytes()
+        rest = list(words.difference(rows))
+        for start in range(0, len(rest), WORDS):
+            part = rest[start : start + WORDS]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[word] = array(self.kind.char, found.ids).tobytes()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         rows = []
         for text in texts:
             if self.special and self.special.search(text):
                 # Every second part is a special token, which has an id of its own.
-                rows.append([w for i, part in enumerate(self.special.split(text)) for w in ([part] if i % 2 else _words(part))])
+                rows.append([w for i, part in enumerate(self.special.split(text)) for w in ([part] if i % 2 else self.cut(part))])
             else:
-                rows.append(_words(text))
+                rows.append(self.cut(text))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*rows).difference(self.known))
-        for start in range(0, len(new), WORDS):
-            part = new[start : start + WORDS]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, self.kind).tobytes()
+        self._learn(set().union(*rows).difference(self.known))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), self.kind) for row in rows]
 
 

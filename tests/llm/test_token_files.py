@@ -37,3 +37,11 @@ def test_no_rows(spark, scratch):
     tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
     files = token_files.write(spark.createDataFrame([], "doc_id bigint, text string"), f"{scratch}/ids", tokenizer, 0)
     assert token_files.index(files).collect() == []
+
+
+def test_words_are_encoded_once_whatever_follows_them():
+    encoder = token_files.Encoder(tokenizer_file("byte_bpe_50k.json").decode())
+    texts = ["word, word. élan's", "word; word\nслово, don't2 abcд ab中"]
+    library = [found.ids for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == library
+    assert {w for w in encoder.known if "word" in w} == {"word", " word"}
