@@ -152,3 +152,9 @@ def test_languages_are_learned_from_all_labelled_texts(spark):
     shares = [r.known_share for r in language_id.identify(labelled, model).collect()]
     least = language_id.least_shares(labelled, model).first().least
     assert least == pytest.approx(language_id.USUAL * np.sort(shares)[4499], abs=1e-12)
+
+
+def test_quality_reads_little_text_at_once(spark, monkeypatch):
+    monkeypatch.setattr(quality, "scores", lambda weights, texts: np.full(len(texts), float(texts.nbytes)))
+    docs = spark.createDataFrame([("word " * 20_000,)] * 60, "text string").coalesce(1)
+    assert quality.rate(docs, np.zeros(1)).agg({"score": "max"}).first()[0] < 3 << 20

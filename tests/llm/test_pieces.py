@@ -42,3 +42,12 @@ def test_unigram_pass_finds_the_best_sum():
     for word in words:
         got = sum(value[i] for i in np.frombuffer(vocabulary.known[word], np.int32).tolist())
         assert abs(got - best(word)) < 1e-9
+
+
+def test_a_task_leaves_no_remembered_words():
+    vocabulary = pieces.load(tokenizer_file("piece_bpe_32k.model"))
+    first = vocabulary.encode(["some words, some more"])
+    assert vocabulary.known
+    vocabulary.forget()
+    assert not vocabulary.known and not vocabulary.beside
+    assert vocabulary.encode(["some words, some more"]) == first
