@@ -41,6 +41,11 @@ def commit(spark: SparkSession, store: str, version: int, run: str) -> None:
     spark.createDataFrame([(run,)], "run string").write.mode("append").parquet(f"{store}/commits/v={version}")
 
 
+def committed_runs(spark: SparkSession, store: str) -> dict[int, str]:
+    """The run that wrote each committed version or batch."""
+    return {row.v: row.run for row in spark.read.parquet(f"{store}/commits").collect()} if exists(spark, f"{store}/commits") else {}
+
+
 def latest_version(spark: SparkSession, store: str) -> int:
     """Latest committed version of ``store``, -1 when nothing is committed."""
     return latest_commit(spark, store)[0]

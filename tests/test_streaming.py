@@ -88,3 +88,17 @@ def test_upsert_stopped_before_its_commit_is_repeated(spark, scratch, monkeypatc
     monkeypatch.undo()
     assert {r.word: r.n for r in upsert.read_store(spark, store).collect()} == {"a": 1, "b": 1}
     assert {r.word: r.n for r in upsert.word_count_upsert(spark, rows, store).collect()} == {"a": 1, "b": 2}
+
+
+def test_pair_counts_keep_no_state_and_count_a_repeated_batch_once(spark, scratch):
+    src, store, ckpt = (os.path.join(scratch, n) for n in ("src", "store", "ckpt"))
+    lines_df(spark, ["a b a"], "x").coalesce(1).write.parquet(src)
+    counts.pair_counts_stream(spark, src, store, ckpt)
+    lines_df(spark, ["a b", "c"], "y").coalesce(1).write.mode("append").parquet(src)
+    counts.pair_counts_stream(spark, src, store, ckpt)
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+    # As if the last run had stopped before the checkpoint recorded its batch.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    got = {(r.item, r.neighbor): r.n for r in counts.pair_counts_stream(spark, src, store, ckpt).collect()}
+    assert got == {("a", "b"): 2, ("a", "a"): 1, ("b", "a"): 1}
