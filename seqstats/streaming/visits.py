@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from seqstats.functions.dates import log_time
 from seqstats.operators.insights import VISIT_GAP, slot_sums, timed_requests, visits_from_slots
-from seqstats.sources.paths import exists, scratch_root
-from seqstats.streaming.counts import read_latest, read_line_stream, run_to_store
-from seqstats.streaming.upsert import commit
+from seqstats.sources.paths import scratch_root
+from seqstats.streaming.counts import read_latest, read_line_stream, read_sums, run_to_store, sums_to_store
+from seqstats.streaming.upsert import commit, committed_runs
 
 
 def host_visits_stream(
@@ -19,17 +19,26 @@ def host_visits_stream(
 ) -> DataFrame:
     """Process newly arrived files and return the visits so far: (host, visit_start, visit_end, requests, total_bytes).
 
-    Spark keeps sums per host and half hour, from which visits follow; a late line
+    The store keeps sums per host and half hour, from which visits follow; a late line
     changes its half hour and so may extend or join visits.  With ``lateness`` (such
-    as ``"4 days"``) half hours older than that against the latest line are closed and
-    leave the state, and lines that arrive even later are left out.
+    as ``"4 days"``) half hours older than that against the latest line are closed, and
+    lines that arrive even later are left out; Spark then keeps the open ones as its state.
     """
-    requests = timed_requests(read_line_stream(spark, source, files_per_batch)).withColumn("_at", F.timestamp_seconds("_time"))
+    def sums(lines: DataFrame) -> DataFrame:
+        requests = timed_requests(lines).withColumn("_at", F.timestamp_seconds("_time"))
+        if lateness:
+            requests = requests.withWatermark("_at", lateness)
+        found = requests.groupBy("host", F.window("_at", f"{VISIT_GAP} seconds").alias("_window")).agg(*slot_sums())
+        return found.withColumn("slot", F.unix_seconds("_window.start").cast("string")).drop("_window")
+
+    lines = read_line_stream(spark, source, files_per_batch)
+    keys, values = ["host", "slot"], {"first": F.min, "last": F.max, "n": F.sum, "bytes": F.sum}
     if lateness:
-        requests = requests.withWatermark("_at", lateness)
-    sums = requests.groupBy("host", F.window("_at", f"{VISIT_GAP} seconds").alias("_window")).agg(*slot_sums())
-    run_to_store(sums.withColumn("slot", F.unix_seconds("_window.start").cast("string")).drop("_window"), store, checkpoint)
-    slots = read_latest(spark, store, ["host", "slot"], ["first", "last", "n", "bytes"])
+        run_to_store(sums(lines), store, checkpoint)
+        slots = read_latest(spark, store, keys, list(values))
+    else:
+        sums_to_store(lines, sums, store, checkpoint)
+        slots = read_sums(spark, store, keys, values)
     return visits_from_slots(slots.withColumn("slot", F.col("slot").cast("long")))
 
 
@@ -60,11 +69,6 @@ def transitions(requests: DataFrame, wanted: DataFrame) -> DataFrame:
     return steps.groupBy("host", "slot", F.col("before.page").alias("page"), F.col("r.page").alias("next_page")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _committed(spark: SparkSession, store: str) -> dict[int, str]:
-    """The run that wrote each finished batch."""
-    return {row.v: row.run for row in spark.read.parquet(f"{store}/commits").collect()} if exists(spark, f"{store}/commits") else {}
-
-
 def _read_requests(spark: SparkSession, store: str, runs: list[str]) -> DataFrame:
     kind = "host string, time long, file string, offset long, page string, slot long, run string, day long"
     paths = [f"{store}/requests/run={run}" for run in runs]
@@ -82,7 +86,7 @@ def page_transitions_stream(spark: SparkSession, source: str, store: str, checkp
     scratch_root(spark)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        done = _committed(spark, store)
+        done = committed_runs(spark, store)
         if batch_id in done:
             return
         run = uuid.uuid4().hex
@@ -100,7 +104,7 @@ def page_transitions_stream(spark: SparkSession, source: str, store: str, checkp
     lines = read_line_stream(spark, source, files_per_batch)
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_batch)
     writer.trigger(availableNow=True).start().awaitTermination()
-    runs = list(_committed(spark, store).values())
+    runs = list(committed_runs(spark, store).values())
     if not runs:
         return spark.createDataFrame([], "page string, next_page string, n long, share double")
     latest = spark.read.parquet(*[f"{store}/slots/{run}" for run in runs]).groupBy("host", "slot").agg(F.max("batch").alias("batch"))
