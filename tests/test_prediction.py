@@ -80,6 +80,9 @@ def test_context_predictions_equal_a_count_of_all_runs(spark, folder):
     got = prediction.context_predictions(seqs_df(spark, seqs), 4).collect()
     assert sorted((r.offset, r.context, r.next_item, r.share) for r in got) == want
     assert max(len(w[1]) for w in want) >= 3
+    # Runs are looked up by a shuffle if too many are wanted to send them to every task.
+    got = prediction.context_predictions(seqs_df(spark, seqs), 4, most_wanted=3).collect()
+    assert sorted((r.offset, r.context, r.next_item, r.share) for r in got) == want
 
 
 def test_frequent_paths_equal_a_count_of_all_subsequences(spark):
