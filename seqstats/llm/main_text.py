@@ -128,15 +128,18 @@ class PageText(HTMLParser):
             self._close_open(*CLOSES[tag])
         if tag not in INLINE:
             self._close_open(_PARAGRAPH, _KEEPS_PARAGRAPH)
-        given = {k: v or "" for k, v in attrs}
-        names = _names(f"{given.get('class', '')} {given.get('id', '')}") if "class" in given or "id" in given else set()
         above = self.stack[-1]
-        drop = (
-            tag in DROPPED or (tag == "header" and not above.main) or given.get("role", "").lower() in DROPPED_ROLES
-            or "hidden" in given or (not names.isdisjoint(COMMENTS) and tag not in NEVER_COMMENTS)
-        )
-        named = not names.isdisjoint(DROPPED_NAMES) and tag not in NEVER_NAMED
-        label = f"<{tag} {given.get('class', '')}>"
+        drop, named, kind = tag in DROPPED or (tag == "header" and not above.main), False, ""
+        if attrs:
+            given = {k: v or "" for k, v in attrs}
+            kind = given.get("class", "")
+            names = _names(f"{kind} {given.get('id', '')}")
+            drop = (
+                drop or given.get("role", "").lower() in DROPPED_ROLES
+                or "hidden" in given or (not names.isdisjoint(COMMENTS) and tag not in NEVER_COMMENTS)
+            )
+            named = not names.isdisjoint(DROPPED_NAMES) and tag not in NEVER_NAMED
+        label = f"<{tag} {kind}>"
         self.in_form |= tag == "form"
         self.places[tag].append(len(self.stack))
         self.stack.append(_Open(tag, len(self.parts), drop, named, above.main or tag in MAIN, label, self.after_article))
@@ -145,17 +148,22 @@ class PageText(HTMLParser):
 
     def _innermost(self, tags: frozenset[str]) -> int:
         """Place of the last opened of these elements that is still open, or 0."""
-        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+        last = 0
+        for tag in tags:
+            places = self.places.get(tag)
+            if places and places[-1] > last:
+                last = places[-1]
+        return last
 
     def _close_open(self, kinds: frozenset[str], bounds: frozenset[str]) -> None:
         at = self._innermost(kinds)
-        if at > self._innermost(bounds):
+        if at and at > self._innermost(bounds):
             self._close(at)
 
     def handle_endtag(self, tag: str) -> None:
-        at = self._innermost(frozenset([tag]))
-        if at:
-            self._close(at)
+        places = self.places.get(tag)
+        if places:
+            self._close(places[-1])
 
     def _close(self, at: int) -> None:
         """Close the elements of the stack from place ``at`` on."""
@@ -235,7 +243,8 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def site_templates(pages: DataFrame) -> DataFrame:
     """(host, templates) of pages (host, html): hashes of the subtrees that recur on many different pages of the host."""
     seen = pages.select("host", "html").mapInArrow(_subtrees, "host string, page bigint, subtree bigint").distinct()
-    counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    # Read twice below; without the checkpoint all pages would be parsed twice.
+    counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).checkpoint()
     sizes = counts.filter("subtree IS NULL").select("host", F.col("n").alias("pages"))
     often = (F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
     often |= (F.col("n") >= BOX_PAGES) & (F.col("subtree").bitwiseAND(3) == 1)

@@ -1,6 +1,9 @@
 import time
 
+from pyspark.sql import functions as F
+
 from seqstats.llm import main_text
+from seqstats.sources.paths import scratch_root
 
 
 def texts(spark, rows):
@@ -102,3 +105,17 @@ def test_removes_boxes_of_a_part_of_a_large_host(spark):
 
     got = texts(spark, [(i, f"https://large.example/{i}", page(i), None) for i in range(600)])
     assert got == {i: f"Tale {i} Stir well." if i < 110 else f"Tale {i}" for i in range(600)}
+
+
+def test_templates_are_found_in_one_pass(spark):
+    scratch_root(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(html):
+        read.add(1)
+        return html
+
+    pages = spark.range(8).select(F.lit("a.example").alias("host"), F.concat(F.lit("<div>Top</div><p>Story "), "id", F.lit("</p>")).alias("html"))
+    found = main_text.site_templates(pages.select("host", counted("html").alias("html"))).collect()
+    assert len(found) == 1 and len(found[0].templates) == 1 and read.value == 8
