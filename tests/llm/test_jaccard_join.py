@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from seqstats.llm import jaccard_join
 from seqstats.plans.tables import table
 from tests.conftest import data_dir
@@ -58,3 +60,11 @@ def test_table_equals_brute_force(spark):
     got = run(spark, rows)
     assert got == brute(rows)
     assert len({c for *_, c in got}) < len(got)
+
+
+def test_long_batches_are_handled_in_small_parts():
+    text = " ".join(f"w{i}" for i in range(20_000))
+    batch = pa.record_batch({"id": pa.array(range(40)), "text": pa.array([text] * 40)})
+    parts = list(jaccard_join._fragments(iter([batch])))
+    assert sum(part.num_rows for part in parts) == 40 * jaccard_join.FRAGMENTS
+    assert max(part.num_rows for part in parts) * len(text) <= jaccard_join.FRAGMENTS << 20
