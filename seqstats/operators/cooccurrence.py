stripe_text_export: count pairs and print stripes once

Symptom: stripe_text_export shuffled 751 MB and used 123 CPU seconds for 301,500 lines (10 MB of Parquet).
Evidence: The filter for the items' totals moved below the counting, so both sides of the join expanded and shuffled all pairs. The range sort then joined and printed all stripes twice, once to sample them.
Fix: Totals leave out markers without a filter, so the join shares one shuffle of the pairs. The export writes the printed lines as a checkpoint before it sorts them.
Effect: at 1 GB of input CPU 2078 -> 1176 s, shuffle 7.38 -> 4.54 GB, spill 0.02 -> 0.01 GB, read 1.99 -> 1.99 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 371 -> 371 MB; at 6 GB of input CPU 8993 -> 5206 s, shuffle 31.23 -> 18.84 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 6.02 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2057 -> 1375 s, shuffle 7.38 -> 4.54 GB, spill 0.02 -> 0.01 GB, read 1.99 -> 1.99 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -261,7 +261,9 @@ def share_entries(counts: DataFrame, items: DataFrame | None = None, precision:
         raise ValueError("precision must be 'double' or 'float'")
     rows = _with_all_items(counts, items)
     real = F.col("neighbor").isNotNull()
-    shares = rows.join(marginals_from_counts(rows.filter(real)), "item", "left")
+    # Markers lose their count but stay: a filter would move down into the counting, which then runs once per side of the join.
+    totals = marginals_from_counts(rows.withColumn("n", F.when(real, F.col("n"))))
+    shares = rows.join(totals, "item", "left")
     share = F.col("n") / F.col("total") if precision == "double" else exact_float_ratio(F.col("n"), F.col("total"))
     alone = ~real & F.col("total").isNotNull()
     return shares.filter(~alone).select("item", "neighbor", F.when(real, share).alias("rel_freq"))

@@ -246,7 +246,8 @@ def stripe_text_export(spark: SparkSession, folder: str, output: str | None = No
     """Rest-of-line stripes written as sorted ``item<TAB>[k v,...]`` lines, read back numbered."""
     out = output or new_scratch(spark, "stripe-shares")
     entries = cooccurrence.share_entries(cooccurrence.pair_counts(_seqs(spark, folder), with_items=True))
-    sinks.write_printed_stripes(sinks.printed_stripes(entries, "double"), out)
+    # Sorting reads its input twice; the checkpoint keeps it from printing all stripes twice.
+    sinks.write_printed_stripes(sinks.printed_stripes(entries, "double").select("item", "line").checkpoint(), out)
     return sinks.read_numbered_lines(spark, out)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from seqstats.operators import averages, cooccurrence, text
 from seqstats.plans import tables as t
+from seqstats.sources import sinks
 from seqstats.streaming import upsert
 from tests.conftest import data_dir, lines_df
 
@@ -68,3 +69,24 @@ def test_merging_stripes_reads_the_summaries_once(spark, scratch):
     merged = upsert.stripe_counts_merge(spark.read.parquet(f"{scratch}/summaries"))
     assert plan_text(merged).count("FileScan parquet") == 1
     assert {r.item: (r.stripe, r.total) for r in merged.collect()} == {"a": ({"b": 3, "c": 1}, 4), "c": ({}, 0)}
+
+
+def final_plan(df):
+    """The plan as it ran, after an action on ``df``."""
+    return plan_text(df).split("Initial Plan")[0]
+
+
+def test_shares_count_the_pairs_once(spark):
+    rows = [(["a", "b", "a", None],), (["z"],), (["z", "a"],), (["q"],), (["b"],), ([],), (None,)]
+    seqs = spark.createDataFrame(rows, "items array<string>")
+    entries = cooccurrence.share_entries(cooccurrence.pair_counts(seqs, with_items=True))
+    got = sorted(((r.item, r.neighbor or "", r.rel_freq) for r in entries.collect()))
+    assert got == [("a", "a", 0.5), ("a", "b", 0.5), ("b", "a", 1.0), ("q", "", None), ("z", "a", 1.0)]
+    assert final_plan(entries).count("Generate posexplode(") == 1
+
+
+def test_stripe_export_prints_before_it_sorts(spark, monkeypatch):
+    written, write = [], sinks.write_printed_stripes
+    monkeypatch.setattr(sinks, "write_printed_stripes", lambda printed, path: (written.append(plan_text(printed)), write(printed, path)))
+    assert t.stripe_text_export(spark, data_dir("sf0.001")).count() > 0
+    assert "Aggregate" not in written[0]
