@@ -50,8 +50,9 @@ def deliver(
     """Take in the files of ``rows`` (file, version, ...) whose versions are newer than the recorded ones.
 
     ``summarize`` turns rows into summaries with a ``file`` column.  With
-    ``count``, which turns summaries into rows of keys and a number ``n``, the sums
-    of ``n`` by key are kept current; sums of 0 are dropped.
+    ``count``, the sums of a number ``n`` by key are kept current; sums of 0 are
+    dropped.  ``count`` turns summaries without their file into one row per key
+    without NULLs, to which each summary adds by itself.
     """
     scratch_root(spark)
     ledger = _ledger(spark, store)
@@ -64,14 +65,23 @@ def deliver(
     fresh = summarize(rows.join(taken.select("file", "version"), ["file", "version"], "left_semi"))
     fresh.withColumn("part", F.lit(run)).write.parquet(f"{store}/parts/{run}")
     if count:
-        changes = count(spark.read.parquet(f"{store}/parts/{run}"))
-        keys = [c for c in changes.columns if c != "n"]
+        added = spark.read.parquet(f"{store}/parts/{run}").drop("file", "part")
         former = _summaries(spark, store, taken.filter("part is not null"))
-        if former is not None:
-            changes = changes.unionByName(count(former).withColumn("n", -F.col("n")))
+        if former is None:
+            changes = count(added)
+            keys = [c for c in changes.columns if c != "n"]
+        else:
+            # A corrected file mostly repeats its former version; what both hold cancels out before it is counted.
+            former = former.drop("file")
+            gone = count(former.exceptAll(added)).withColumn("n", -F.col("n"))
+            keys = [c for c in gone.columns if c != "n"]
+            changes = count(added.exceptAll(former)).unionByName(gone).groupBy(*keys).agg(F.sum("n").alias("n"))
         if version >= 0:
-            changes = changes.unionByName(read_store(spark, store))
-        totals = changes.groupBy(*keys).agg(F.sum("n").alias("n")).filter("n <> 0")
+            # Changes are dealt by their keys already, so the join shuffles the stored totals only.
+            stored = read_store(spark, store).withColumnRenamed("n", "stored")
+            n = F.coalesce("stored", F.lit(0)) + F.coalesce("n", F.lit(0))
+            changes = stored.join(changes, keys, "full").select(*keys, n.alias("n"))
+        totals = changes.filter("n <> 0")
         totals.write.parquet(f"{store}/data/v={version + 1}/run={run}")
     current = ledger.join(taken.select("file"), "file", "left_anti").unionByName(taken.select("file", "version", F.lit(run).alias("part")))
     current.write.parquet(f"{store}/files/v={version + 1}/run={run}")

@@ -90,6 +90,17 @@ def test_corrected_files_replace_their_counts(spark, scratch):
     check(1, first, first | corrected)
 
 
+def test_corrections_count_only_lines_that_differ(spark, scratch, monkeypatch):
+    store, counted, count = os.path.join(scratch, "store"), [], deliveries.cooccurrence.pair_counts
+    monkeypatch.setattr(deliveries.cooccurrence, "pair_counts", lambda seqs: (counted.append(seqs.count()), count(seqs))[1])
+    first = {"f": ["a b", "a b", None, "", "c d", "e"], "g": ["x y", "a b"], "h": ["a b"]}
+    corrected = {"f": ["a b", None, "", "c d", "e", "x y"], "g": ["a b", "d c"]}
+    deliveries.pair_counts_corrections(spark, delivered(spark, 1, first), store)
+    got = deliveries.pair_counts_corrections(spark, delivered(spark, 2, corrected), store).collect()
+    assert sorted(((r.item, r.neighbor, r.n) for r in got)) == [("a", "b", 3), ("c", "d", 1), ("d", "c", 1), ("x", "y", 1)]
+    assert counted[0] == 9 and sorted(counted[1:]) == [1, 1]
+
+
 def test_stored_files_take_no_more_rows_than_lines(spark, scratch):
     line = " ".join(f"i{k}" for k in range(60))
     store = os.path.join(scratch, "store")
